@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.exprs import (
@@ -168,8 +168,9 @@ def stg_config_model_region_availability(src: DataFrame) -> DataFrame:
         STG_CONFIG_MODEL_REGION_AVAILABILITY)
 
 
-def stg_token_usage(src: DataFrame, as_of, model_type: str) -> DataFrame:
-    """Clean one request log; ``model_type`` labels which log it is."""
+def stg_token_usage(src: DataFrame, as_of, model_type: str | Column) -> DataFrame:
+    """Clean one request log; ``model_type`` labels which log it is (a text,
+    or a column when one stream carries both logs)."""
     kept = retention_filter(src, "event_timestamp", as_of).dropna(
         how="any", subset=list(REQUIRED_REQUEST_COLUMNS))
     cache_read = F.coalesce(F.col("cache_read_token"), F.lit(0))
@@ -177,7 +178,7 @@ def stg_token_usage(src: DataFrame, as_of, model_type: str) -> DataFrame:
     return conform(kept.select(
         "request_id", "account_id",
         F.col("api_name").alias("api_endpoint"),
-        F.lit(model_type).alias("model_type"),
+        (F.lit(model_type) if isinstance(model_type, str) else model_type).alias("model_type"),
         "model_variant",
         F.col("input_token").alias("input_tokens"),
         F.col("output_token").alias("output_tokens"),
@@ -321,3 +322,32 @@ def stg_quota_customer_rate_limit_requests(src: DataFrame, as_of) -> DataFrame:
         age_hours(created, run_time).alias("request_age_hours"),
         "loaded_at", "source_file",
     ), STG_QUOTA_REQUESTS)
+
+
+def stage_all(bronze, as_of, allocation: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every staged table by model name, from a :class:`Bronze` folder.
+    Allocation readings are staged when passed in."""
+    b = bronze
+    out = {
+        "stg_customer_details": stg_customer_details(b.customer_details),
+        "stg_config_model_dimensions": stg_config_model_dimensions(b.config_model_dimensions),
+        "stg_config_model_region_availability": stg_config_model_region_availability(
+            b.config_model_region_availability),
+        "stg_token_usage_proprietary": stg_token_usage_proprietary(
+            b.inference_user_token_usage_proprietary, as_of),
+        "stg_token_usage_open_source": stg_token_usage_open_source(
+            b.inference_user_token_usage_open_source, as_of),
+        "stg_revenue_account_daily": stg_revenue_account_daily(b.revenue_account_daily, as_of),
+        "stg_accelerator_inventory": stg_accelerator_inventory(
+            b.resource_accelerator_inventory, as_of),
+        "stg_model_utilization": stg_model_utilization(b.resource_model_utilization, as_of),
+        "stg_quota_default_rate_limits": stg_quota_default_rate_limits(
+            b.quota_default_rate_limits),
+        "stg_quota_customer_rate_limit_adjustments": stg_quota_customer_rate_limit_adjustments(
+            b.quota_customer_rate_limit_adjustments, as_of),
+        "stg_quota_customer_rate_limit_requests": stg_quota_customer_rate_limit_requests(
+            b.quota_customer_rate_limit_requests, as_of),
+    }
+    if allocation is not None:
+        out["stg_model_instance_allocation"] = stg_model_instance_allocation(allocation, as_of)
+    return out

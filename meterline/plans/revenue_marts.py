@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.exprs import (
     as_datetime, conform, date_lit, month_end, month_start, monday_of, round_ratio,
+    schema_of,
 )
 from meterline.session import materialize
 from meterline.operators.windows import (
@@ -104,28 +105,39 @@ def _daily_stats() -> list:
     ]
 
 
-def revenue_by_period(fact: DataFrame, level: str, period: Period) -> DataFrame:
-    """Periodic revenue mart by customer (``level='customer'``) or by model
-    and source region (``level='model'``).
-
-    Averages, maxima and minima are over fact rows, not day totals. Prior
-    values come from the series' previous period with data.
-    """
-    n, x = period.name, period.change
+def aggregate_by_period(fact: DataFrame, level: str, period: Period) -> DataFrame:
+    """Period totals and daily statistics per customer or per model and
+    region, before any prior-period columns."""
+    n = period.name
     start, end = f"{n}_start_date", f"{n}_end_date"
     dims = CUSTOMER_DIMS if level == "customer" else MODEL_DIMS
-    series = ["account_id"] if level == "customer" else ["model_variant", "source_region"]
     aggs = _daily_stats()
     if level == "model":
         aggs.append(F.count_distinct("account_id").alias("unique_customers"))
-    grouped = (fact.withColumn(start, period.start("revenue_date"))
-               .groupBy(*dims, start).agg(*aggs)
-               .withColumn(end, period.end(start)))
+    return (fact.withColumn(start, period.start("revenue_date"))
+            .groupBy(*dims, start).agg(*aggs)
+            .withColumn(end, period.end(start)))
+
+
+def series_key(level: str) -> list[str]:
+    return ["account_id"] if level == "customer" else ["model_variant", "source_region"]
+
+
+def lagged_metrics(level: str, period: Period) -> dict[str, str]:
+    n = period.name
     lags = {f"prior_{n}_gross_revenue": "total_gross_revenue",
             f"prior_{n}_net_revenue": "total_net_revenue"}
     if level == "model":
         lags[f"prior_{n}_unique_customers"] = "unique_customers"
-    out = prior_period(grouped, lags, series, [F.col(start)])
+    return lags
+
+
+def with_period_changes(grouped: DataFrame, level: str, period: Period) -> DataFrame:
+    """Prior-period values (previous period with data in the series),
+    changes and percentage changes."""
+    n, x = period.name, period.change
+    start = f"{n}_start_date"
+    out = prior_period(grouped, lagged_metrics(level, period), series_key(level), [F.col(start)])
     changes = {
         f"{x}_gross_revenue_change": period_change("total_gross_revenue", f"prior_{n}_gross_revenue"),
         f"{x}_net_revenue_change": period_change("total_net_revenue", f"prior_{n}_net_revenue"),
@@ -133,13 +145,23 @@ def revenue_by_period(fact: DataFrame, level: str, period: Period) -> DataFrame:
     if level == "model":
         changes[f"{x}_customer_change"] = period_change(
             "unique_customers", f"prior_{n}_unique_customers")
-    out = out.withColumns(changes).withColumns({
+    return out.withColumns(changes).withColumns({
         f"{x}_gross_revenue_pct_change": period_pct_change(
             f"{x}_gross_revenue_change", f"prior_{n}_gross_revenue", MONEY_SCALE),
         f"{x}_net_revenue_pct_change": period_pct_change(
             f"{x}_net_revenue_change", f"prior_{n}_net_revenue", MONEY_SCALE),
     })
-    return conform(out, _periodic_ddl(level, period))
+
+
+def revenue_by_period(fact: DataFrame, level: str, period: Period) -> DataFrame:
+    """Periodic revenue mart by customer (``level='customer'``) or by model
+    and source region (``level='model'``).
+
+    Averages, maxima and minima are over fact rows, not day totals. Prior
+    values come from the series' previous period with data.
+    """
+    grouped = aggregate_by_period(fact, level, period)
+    return conform(with_period_changes(grouped, level, period), _periodic_ddl(level, period))
 
 
 def customer_revenue_weekly(fact: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ never falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -60,14 +61,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder.
 
-    Raises when the session names no checkpoint folder: stored tables must
-    live where every executor can read them.
+    On a cluster the session must name one (``spark.checkpoint.dir``):
+    stored tables must live where every executor can read them. A
+    single-machine session (``local`` master) that names none gets a fresh
+    scratch folder, since its only executor is the local process.
     """
     root = checkpoint_dir(spark)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; stored tables need a folder "
-            "shared by all executors")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; stored tables need a folder "
+                "shared by all executors")
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = checkpoint_dir(spark) or root
     return os.path.join(root.rstrip("/"), *parts) if parts else root
 
 
