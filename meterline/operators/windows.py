@@ -83,12 +83,17 @@ def bucketed_rank(df: DataFrame, metric: str, partition: Sequence[str], out: str
     before = Window.partitionBy(*partition).orderBy(bucket).rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *partition, bucket,
+        *[F.col(c).alias(f"_o_{c}") for c in [*partition, bucket]],
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"))
     if not partition:
         offsets = F.broadcast(offsets)  # at most one row per bucket
-    joined = ranked.join(offsets, on=[*partition, bucket], how="left") if partition else \
-        ranked.join(offsets, on=[bucket], how="left")
+    # NULL partition values form their own partition, so match NULL-safely.
+    cond = None
+    for c in [*partition, bucket]:
+        eq = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+        cond = eq if cond is None else cond & eq
+    joined = ranked.join(offsets, on=cond, how="left").drop(
+        *[f"_o_{c}" for c in [*partition, bucket]])
     return (joined.withColumn(out, (F.col("_rows_before") + F.col("_local_rank")).cast("bigint"))
             .drop("_local_rank", "_rows_before"))
 
@@ -103,7 +108,7 @@ def bucketed_running_share(df: DataFrame, metric: str, tiebreak: Sequence[str],
     """
     m = F.col(metric)
     local = (Window.partitionBy(bucket)
-             .orderBy(m.desc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak])
+             .orderBy(m.desc_nulls_first(), *[F.col(c).asc_nulls_last() for c in tiebreak])
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     summed = df.withColumn("_local_sum", F.sum(m).over(local))
     per_bucket = df.groupBy(bucket).agg(F.sum(m).alias("_s"))
