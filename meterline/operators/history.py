@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.exprs import conform, ts_lit
-from meterline.operators.joins import broadcast_if_bounded
 
 CUSTOMER_TRACKED = ("account_id", "company_id", "company_name", "segment", "vertical",
                     "account_size", "is_active", "date_updated")
@@ -134,7 +133,6 @@ def replay_availability_history(availability: DataFrame,
         .orderBy(F.col("loaded_at").desc_nulls_last()))).where("_rn = 1").drop("_rn"))
     loads = (availability.select("snapshot_date").distinct()
              .withColumn("_load", F.dense_rank().over(Window.orderBy("snapshot_date"))))
-    loads = broadcast_if_bounded(loads, 100_000)
     keyed = rows.join(loads, on="snapshot_date", how="inner")
     w = Window.partitionBy(*AVAILABILITY_KEY).orderBy("_load")
     changed = F.lit(False)

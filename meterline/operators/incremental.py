@@ -158,7 +158,7 @@ def replace_partitions(spark: SparkSession, next_state: DataFrame, path: str,
     """
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
     write_table(next_state, staging, partition_by, files_per_partition)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(next_state.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
     remove_own_folder(spark, staging)

@@ -1,11 +1,14 @@
 """Dimension lookups and the star join that enriches facts.
 
 Facts (requests, revenue rows) grow without bound; the model configuration
-and the region seed are small lookups whose row count is checked before they
-are broadcast. The customer dimension grows with the business, so it is never
-hinted: adaptive execution broadcasts it at run time only if its measured
-size is below the broadcast threshold, and otherwise uses a shuffle join with
-skew splitting.
+and the region seed are small lookups, and the customer dimension grows with
+the business. None of the joins carries a broadcast hint: the optimizer
+broadcasts a side only when its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
+the measured size at run time, so a lookup that outgrows the threshold falls
+back to a shuffle join (with skew splitting) instead of being shipped to
+every executor. ``broadcast_if_bounded`` is the explicit form, for callers
+that want the row bound proven before hinting.
 """
 
 from __future__ import annotations
@@ -82,10 +85,8 @@ def enrich_dimensions(fact: DataFrame, customers: DataFrame | None, models: Data
         if customer_default is not None:
             out = out.withColumns({
                 c: F.coalesce(F.col(c), F.lit(customer_default)) for c in customer_cols})
-    model_dim = broadcast_if_bounded(
-        models.select("model_variant", "model_family", "model_publisher"))
-    region_dim = broadcast_if_bounded(
-        regions.select("source_region", "territory", "govcloud"))
+    model_dim = models.select("model_variant", "model_family", "model_publisher")
+    region_dim = regions.select("source_region", "territory", "govcloud")
     return (out.join(model_dim, on="model_variant", how="left")
             .join(region_dim, on="source_region", how="left"))
 

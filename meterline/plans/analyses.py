@@ -16,7 +16,7 @@ from meterline.functions.exprs import (
     truncate_ts, ts_lit, usage_week_start,
 )
 from meterline.operators.joins import (
-    active_adjustment_filter, broadcast_if_bounded, current_customers, latest_per_key,
+    active_adjustment_filter, current_customers, latest_per_key,
     segment_history_join,
 )
 from meterline.plans.usage_marts import CUSTOMER_KEY
@@ -46,7 +46,7 @@ def effective_rate_limits(requests: DataFrame, defaults: DataFrame, adjustments:
     default_key = ["model_variant", "inference_scope", "source_region"]
     latest_default = latest_per_key(defaults, default_key, [
         F.col("snapshot_date").desc_nulls_last(), F.col("loaded_at").desc_nulls_last()])
-    default_dim = broadcast_if_bounded(latest_default.select(
+    default_dim = (latest_default.select(
         *default_key,
         F.col("requests_per_minute").alias("_d_rpm"),
         F.col("tokens_per_minute").alias("_d_tpm"),
@@ -187,8 +187,7 @@ def active_model_regions(availability: DataFrame, regions: DataFrame) -> DataFra
               .withColumn("_latest", F.max("snapshot_date").over(
                   Window.partitionBy("model_variant")))
               .where(F.col("snapshot_date") == F.col("_latest")))
-    region_dim = broadcast_if_bounded(regions.select(
-        "source_region", "govcloud", F.lit(True).alias("_mapped")))
+    region_dim = regions.select("source_region", "govcloud", F.lit(True).alias("_mapped"))
     joined = latest.join(region_dim, on="source_region", how="left")
     active = F.col("is_region_active").eqNullSafe(True)
     region = F.col("source_region")

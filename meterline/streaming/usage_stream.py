@@ -58,7 +58,13 @@ def staged_request_stream(raw: DataFrame, as_of) -> DataFrame:
 
 def _upsert(spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_delete_insert(spark, path, batch, keys, partition_by)
+        # The merge reads the batch several times; compute it once.
+        rows = batch.persist()
+        try:
+            if not rows.isEmpty():
+                apply_delete_insert(spark, path, rows, keys, partition_by)
+        finally:
+            rows.unpersist()
     return write
 
 
@@ -149,8 +155,8 @@ def start_rate_limit_breach_stream(spark: SparkSession, source: str, limits: Dat
     def write(batch: DataFrame, batch_id: int) -> None:
         # Counts only grow, so a breach stays a breach; other updated
         # route-minutes are dropped from the batch.
-        apply_delete_insert(spark, table_path, batch.where(F.col("excess") > 0), keys,
-                            ["event_date"])
+        _upsert(spark, table_path, keys, ["event_date"])(
+            batch.where(F.col("excess") > 0), batch_id)
     writer = (rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -175,6 +181,7 @@ def start_dedup_stream(spark: SparkSession, source: str, table_path: str, checkp
 
     def write(batch: DataFrame, batch_id: int) -> None:
         from pyspark.sql import Window
+        batch = batch.persist()
         with_id = batch.where(F.col("request_id").isNotNull())
         first = (with_id.withColumn("_rn", F.row_number().over(
             Window.partitionBy("request_id").orderBy(F.col("loaded_at").asc_nulls_last())))
@@ -192,6 +199,7 @@ def start_dedup_stream(spark: SparkSession, source: str, table_path: str, checkp
             .withColumn("batch_id", F.lit(batch_id))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(table_path))
+        batch.unpersist()
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -224,7 +232,7 @@ def start_revenue_refresh_stream(spark: SparkSession, source: str, customers: Da
         fact = revenue_daily_fact(staging.stg_revenue_account_daily(batch, as_of),
                                   customers, models, regions)
         fact = fact.withColumn("revenue_month", F.trunc("revenue_date", "month"))
-        apply_delete_insert(spark, table_path, fact, REVENUE_FULL_GRAIN, ["revenue_month"])
+        _upsert(spark, table_path, REVENUE_FULL_GRAIN, ["revenue_month"])(fact, batch_id)
 
     writer = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
