@@ -5,11 +5,14 @@ declared schema, stages them with the batch staging functions, and keeps its
 progress in a checkpoint folder, so a stopped query resumes where it left off.
 
 Windowed aggregates use event-time watermarks to bound state and run in
-update mode: each micro-batch emits the windows it changed and
-``foreachBatch`` replaces those rows in the stored table on the full grain,
-so the stored table always holds the latest value of every window, windows
-still open when the input ends included. Replaying a micro-batch after a
-failure replaces the same rows again, so no request is counted twice.
+update mode: each micro-batch emits the windows it changed. ``foreachBatch``
+appends those rows to the stored table under the micro-batch id (an
+append-only change log, one partition per batch, overwritten when a batch is
+replayed after a failure, so nothing is written twice). Readers resolve the
+log with :func:`read_latest`: for every key, the rows of the latest batch
+that wrote it. The write cost of a micro-batch is its own output, whatever
+the size of the table, and windows still open when the input ends are in the
+table too.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterline.functions.exprs import conform, round_ratio
 from meterline.operators import staging
-from meterline.operators.incremental import apply_delete_insert, read_table
+from meterline.operators.incremental import path_exists, read_table
 from meterline.plans.facts import USAGE_MINUTE_KEY, revenue_daily_fact
 from meterline.sources.schemas import bronze_schema
 
@@ -56,15 +59,32 @@ def staged_request_stream(raw: DataFrame, as_of) -> DataFrame:
         "event_time", F.col("event_timestamp").cast("timestamp"))
 
 
-def _upsert(spark: SparkSession, path: str, keys: Sequence[str], partition_by: Sequence[str]):
+BATCH = "batch_id"
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows as partition ``batch_id`` of the log;
+    a replayed batch overwrites its own partition."""
+    (rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
+
+
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
+                ddl: str) -> DataFrame | None:
+    """The current table of a change log with columns ``ddl``: for every key
+    (NULL parts equal), the rows written by the latest batch that wrote it."""
+    if not path_exists(spark, path):
+        return None
+    log = spark.read.schema(f"{ddl}, {BATCH} int").parquet(path)
+    from pyspark.sql import Window
+    latest = F.max(BATCH).over(Window.partitionBy(*keys))
+    return log.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")) \
+        .drop("_latest", BATCH)
+
+
+def _log_to(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # The merge reads the batch several times; compute it once.
-        rows = batch.persist()
-        try:
-            if not rows.isEmpty():
-                apply_delete_insert(spark, path, rows, keys, partition_by)
-        finally:
-            rows.unpersist()
+        append_batch(batch, path, batch_id)
     return write
 
 
@@ -84,11 +104,10 @@ def start_usage_minute_stream(spark: SparkSession, source: str, table_path: str,
                    F.count_if(F.col("is_error")).alias("error_count"))
               .withColumn("minute_timestamp", F.col("w.start").cast("timestamp_ntz"))
               .drop("w"))
-    rows = conform(counts, STREAM_USAGE_MINUTE).withColumn(
-        "event_date", F.to_date("minute_timestamp"))
+    rows = conform(counts, STREAM_USAGE_MINUTE)
     writer = (rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert(spark, table_path, USAGE_MINUTE_KEY, ["event_date"])))
+              .foreachBatch(_log_to(table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -113,11 +132,10 @@ def start_hourly_error_rate_stream(spark: SparkSession, source: str, table_path:
     rows = conform(hourly.withColumns({
         "error_rate_pct": round_ratio("errors", "requests", 2, factor=100),
         "is_hot": F.col("errors") * 100 > F.col("requests") * threshold_pct,
-    }), STREAM_HOURLY_ERROR_RATES).withColumn("window_date", F.to_date("window_start"))
+    }), STREAM_HOURLY_ERROR_RATES)
     writer = (rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert(spark, table_path, ["model_variant", "window_start"],
-                                    ["window_date"])))
+              .foreachBatch(_log_to(table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -148,15 +166,12 @@ def start_rate_limit_breach_stream(spark: SparkSession, source: str, limits: Dat
               .agg(F.count(F.lit(1)).alias("requests"))
               .withColumn("minute_timestamp", F.col("w.start").cast("timestamp_ntz")).drop("w"))
     rows = conform(counts.withColumn("excess", F.col("requests") - F.col("rpm_limit")),
-                   STREAM_RATE_LIMIT_BREACHES).withColumn(
-        "event_date", F.to_date("minute_timestamp"))
-    keys = [*RATE_ROUTE, "minute_timestamp"]
+                   STREAM_RATE_LIMIT_BREACHES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Counts only grow, so a breach stays a breach; other updated
         # route-minutes are dropped from the batch.
-        _upsert(spark, table_path, keys, ["event_date"])(
-            batch.where(F.col("excess") > 0), batch_id)
+        append_batch(batch.where(F.col("excess") > 0), table_path, batch_id)
     writer = (rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -216,8 +231,8 @@ def start_revenue_refresh_stream(spark: SparkSession, source: str, customers: Da
                                  checkpoint: str, as_of, available_now: bool = True,
                                  max_files_per_trigger: int = 100) -> StreamingQuery:
     """Apply arriving revenue files, in arrival order, to the stored daily
-    revenue fact, replacing rows on the full grain (NULL parts equal). The
-    fact is partitioned by revenue month."""
+    revenue fact: read through :func:`read_latest` on the full grain (NULL
+    parts equal), each grain holds the rows of the last file containing it."""
     raw = (spark.readStream.schema(bronze_schema("revenue_account_daily"))
            .option("maxFilesPerTrigger", max_files_per_trigger)
            .option("recursiveFileLookup", "true").parquet(source))
@@ -231,8 +246,7 @@ def start_revenue_refresh_stream(spark: SparkSession, source: str, customers: Da
             F.col("source_file").eqNullSafe(F.col("_latest"))).drop("_latest")
         fact = revenue_daily_fact(staging.stg_revenue_account_daily(batch, as_of),
                                   customers, models, regions)
-        fact = fact.withColumn("revenue_month", F.trunc("revenue_date", "month"))
-        _upsert(spark, table_path, REVENUE_FULL_GRAIN, ["revenue_month"])(fact, batch_id)
+        append_batch(fact, table_path, batch_id)
 
     writer = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
