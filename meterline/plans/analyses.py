@@ -361,15 +361,23 @@ def segment_as_of(fact: DataFrame, history: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Usage analyses
 
+def top_k(df: DataFrame, order: list, k: int, position: str = "position") -> DataFrame:
+    """The first ``k`` rows in ``order`` with their 1-based position.
+
+    ``orderBy().limit()`` plans a distributed top-k (each task keeps its own
+    best ``k``), so only ``k`` rows per task reach the final sort.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias(position), *df.columns)
+
+
 def top_accounts_by_tokens(requests: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` accounts with the most tokens (ties by account id)."""
     order = [F.col("total_tokens").desc_nulls_last(), F.col("account_id").asc_nulls_last()]
-    top = (requests.groupBy("account_id").agg(
+    totals = requests.groupBy("account_id").agg(
         F.sum("total_tokens").alias("total_tokens"),
         F.count(F.lit(1)).alias("total_requests"))
-        .orderBy(*order).limit(k))
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
-                      "account_id", "total_tokens", "total_requests")
+    return top_k(totals, order, k)
 
 
 def recent_requests(requests: DataFrame, as_of, days: int = 30) -> DataFrame:

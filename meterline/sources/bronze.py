@@ -39,3 +39,9 @@ class Bronze:
 
     def table(self, name: str) -> DataFrame:
         return scan_source(self.spark, self.root, name)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a transform to SQL under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
