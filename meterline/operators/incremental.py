@@ -123,33 +123,23 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return reader.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                files_per_partition: int | None = None) -> None:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Full rebuild of a table (also the full refresh of an incremental one).
 
-    With ``partition_by``, rows are first hash-partitioned on the partition
-    columns plus a bounded spread, so each output partition is written by at
-    most ``files_per_partition`` tasks instead of one (a large day is not one
-    task) or all of them (no flood of small files).
+    With ``partition_by``, rows are rebalanced on the partition columns
+    first: adaptive execution groups each partition value's rows together but
+    splits a large value (a big month) over several tasks and merges small
+    ones, so no single task writes a whole period and no period becomes a
+    flood of tiny files.
     """
-    out = _spread(df, partition_by, files_per_partition)
-    writer = out.write.mode("overwrite")
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def _spread(df: DataFrame, partition_by: Sequence[str], files_per_partition: int | None):
-    if not partition_by:
-        return df
-    if files_per_partition and files_per_partition > 1:
-        spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-        return df.repartition(*[F.col(c) for c in partition_by], spread)
-    return df.repartition(*[F.col(c) for c in partition_by])
-
-
 def replace_partitions(spark: SparkSession, next_state: DataFrame, path: str,
-                       partition_by: Sequence[str], files_per_partition: int | None = None) -> None:
+                       partition_by: Sequence[str]) -> None:
     """Overwrite exactly the partitions present in ``next_state``.
 
     ``next_state`` may read the table at ``path``; it is staged in a fresh
@@ -157,7 +147,7 @@ def replace_partitions(spark: SparkSession, next_state: DataFrame, path: str,
     Partitions absent from ``next_state`` are left untouched.
     """
     staging = f"{path.rstrip('/')}_staging_{uuid.uuid4().hex}"
-    write_table(next_state, staging, partition_by, files_per_partition)
+    write_table(next_state, staging, partition_by)
     staged = spark.read.schema(next_state.schema).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
@@ -173,24 +163,23 @@ def touched_partition_rows(stored: DataFrame, batch: DataFrame,
 
 
 def apply_delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-                        partition_by: Sequence[str], files_per_partition: int | None = None) -> None:
+                        partition_by: Sequence[str]) -> None:
     """Delete+insert ``batch`` into the partitioned table at ``path``,
     rewriting only the partitions the batch touches (all keys of one
     partition value live in that partition)."""
     stored = read_table(spark, path)
     if stored is None:
-        write_table(batch, path, partition_by, files_per_partition)
+        write_table(batch, path, partition_by)
         return
     stored = stored.select(*batch.columns)
     current = touched_partition_rows(stored, batch, partition_by)
-    replace_partitions(spark, delete_insert(current, batch, keys), path, partition_by,
-                       files_per_partition)
+    replace_partitions(spark, delete_insert(current, batch, keys), path, partition_by)
 
 
 def overwrite_partitions(spark: SparkSession, path: str, batch: DataFrame,
-                         partition_by: Sequence[str], files_per_partition: int | None = None) -> None:
+                         partition_by: Sequence[str]) -> None:
     """Replace whole partitions present in the batch with the batch rows."""
-    if read_table(spark, path) is None:
-        write_table(batch, path, partition_by, files_per_partition)
+    if not path_exists(spark, path):
+        write_table(batch, path, partition_by)
         return
-    replace_partitions(spark, batch, path, partition_by, files_per_partition)
+    replace_partitions(spark, batch, path, partition_by)
