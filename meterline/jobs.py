@@ -25,8 +25,7 @@ from meterline.sources.bronze import Bronze
 from meterline.sources.schemas import GROWING_TABLES
 
 AS_OF_SETTING = "meterline.as_of"
-# Reporting date used when the session names none: the close of the first
-# half of 2026, the last complete period of the bundled business calendar.
+# Reporting date used when the session names none.
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 
 
