@@ -239,11 +239,14 @@ def start_revenue_refresh_stream(spark: SparkSession, source: str, customers: Da
 
     def write(batch: DataFrame, batch_id: int) -> None:
         from pyspark.sql import Window
-        # Files arrive in ascending source_file order; of several files in
-        # one batch, the last file holding a grain wins.
-        latest = F.max("source_file").over(Window.partitionBy(*RAW_FULL_GRAIN))
+        # Files arrive in ascending source_file order (rows without a file name
+        # last); of several files in one batch, the last file holding a grain
+        # wins.
+        order = F.struct(F.col("source_file").isNull().alias("n"),
+                         F.col("source_file").alias("f"))
+        latest = F.max(order).over(Window.partitionBy(*RAW_FULL_GRAIN))
         batch = batch.withColumn("_latest", latest).where(
-            F.col("source_file").eqNullSafe(F.col("_latest"))).drop("_latest")
+            order.eqNullSafe(F.col("_latest"))).drop("_latest")
         fact = revenue_daily_fact(staging.stg_revenue_account_daily(batch, as_of),
                                   customers, models, regions)
         append_batch(fact, table_path, batch_id)
