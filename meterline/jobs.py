@@ -20,9 +20,9 @@ from meterline.operators.incremental import write_table
 from meterline.plans import (
     analyses, checks, churn, facts, pipeline, revenue_marts, usage_marts,
 )
-from meterline.session import configure, run_dir
+from meterline.session import configure, materialize, run_dir
 from meterline.sources.bronze import Bronze
-from meterline.sources.schemas import GROWING_TABLES
+from meterline.sources.schemas import BRONZE_DDL, GROWING_TABLES
 
 AS_OF_SETTING = "meterline.as_of"
 # Reporting date used when the session names none.
@@ -409,16 +409,30 @@ def distinct_model_variants(spark, root):
 
 
 def run_checks(spark, root):
-    """The declared suite over the staged tables, plus the contracted
-    revenue test and freshness as checks."""
-    staged = staged_tables(spark, root)
-    return checks.declared_suite(staged)
+    """The declared suite over the raw tables, the staged tables, both facts
+    and the checked marts: one row per test with its failures and status."""
+    b = _bronze(spark, root)
+    tables = {name: b.table(name) for name in checks.NOT_NULL if name in BRONZE_DDL}
+    tables.update(staged_tables(spark, root))
+    # Both facts feed several checked tables; compute each once.
+    fact = materialize(revenue_fact(spark, root))
+    minutes = materialize(minute_fact(spark, root))
+    tables.update({
+        "revenue_daily_fact": fact,
+        "token_usage_minute_fact": minutes,
+        "customer_revenue_monthly": revenue_marts.customer_revenue_monthly(fact),
+        "token_usage_customer_weekly": usage_marts.token_usage_customer_weekly(minutes),
+        "token_usage_customer_monthly": usage_marts.token_usage_customer_monthly(minutes),
+        "token_usage_model_weekly": usage_marts.token_usage_model_weekly(minutes),
+        "token_usage_model_monthly": usage_marts.token_usage_model_monthly(minutes),
+    })
+    return checks.declared_suite(tables)
 
 
 def store_test_failures(spark, root):
     """Failing rows of the audited tests, stored per test; returns one row
     per stored test with its failing-row count."""
-    fact = revenue_fact(spark, root)
+    fact = materialize(revenue_fact(spark, root))
     staged = staged_tables(spark, root)
     audited = {
         "negative_revenue_months": quality.negative_revenue_months(

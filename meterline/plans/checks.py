@@ -40,6 +40,13 @@ ACCEPTED_VALUES = (
                    ("low", "medium", "high", "critical"), "utilisation_ratio is not null"),
 )
 
+MODEL_TYPES = ("proprietary", "open_source")
+# Accepted values of the facts and marts (checked by the whole suite).
+FACT_ACCEPTED_VALUES = tuple(
+    AcceptedValues(model, "model_type", MODEL_TYPES) for model in (
+        "token_usage_minute_fact", "token_usage_customer_weekly", "token_usage_customer_monthly",
+        "token_usage_model_weekly", "token_usage_model_monthly"))
+
 # Declared child -> parent references: (child model, column, parent model).
 RELATIONSHIPS = (
     ("stg_token_usage_proprietary", "account_id", "stg_customer_details"),
@@ -56,6 +63,11 @@ RELATIONSHIPS = (
     ("stg_quota_default_rate_limits", "model_variant", "stg_config_model_dimensions"),
 )
 
+# References checked by the whole suite only.
+MART_RELATIONSHIPS = (
+    ("customer_revenue_monthly", "account_id", "stg_customer_details"),
+)
+
 
 @dataclass(frozen=True)
 class RangeCheck:
@@ -92,6 +104,17 @@ EXPRESSIONS = (
     ("stg_revenue_account_daily", "total_gross_revenue >= 0"),
 )
 
+# Row expressions of the contracted monthly mart; failures block a build.
+MART_EXPRESSIONS = (
+    ("customer_revenue_monthly", "total_gross_revenue > 0"),
+    ("customer_revenue_monthly", "total_net_revenue >= 0"),
+)
+
+# Keys that must not repeat.
+UNIQUE_COMBINATIONS = (
+    ("customer_revenue_monthly", ("account_id", "month_start_date")),
+)
+
 # Declared not-null columns of the staged and fact tables.
 NOT_NULL = {
     "stg_customer_details": ("account_id", "loaded_at"),
@@ -103,10 +126,53 @@ NOT_NULL = {
     "stg_accelerator_inventory": ("capacity_reservation_id", "event_timestamp"),
     "stg_model_instance_allocation": ("model_variant", "used_pct"),
     "stg_model_utilization": ("pod_id", "model_variant", "utilisation_band"),
+    "config_model_dimensions": ("model_variant", "snapshot_date"),
+    "config_model_region_availability": ("model_variant", "source_region", "is_active"),
+    "customer_details": ("account_id", "loaded_at"),
+    "inference_user_token_usage_proprietary": ("request_id", "account_id", "model_variant",
+                                               "source_region"),
+    "inference_user_token_usage_open_source": ("request_id", "account_id", "model_variant",
+                                               "source_region", "loaded_at"),
+    "revenue_account_daily": ("account_id", "model_variant", "loaded_at"),
+    "quota_default_rate_limits": ("model_variant", "source_region"),
+    "quota_customer_rate_limit_adjustments": ("account_id", "model_variant", "loaded_at"),
+    "quota_customer_rate_limit_requests": ("account_id", "model_variant", "loaded_at"),
+    "token_usage_minute_fact": (
+        "account_id", "company_name", "segment", "vertical", "account_size", "model_variant",
+        "model_type", "source_region", "inference_region", "inference_scope",
+        "minute_timestamp", "event_date", "request_count", "input_tokens", "output_tokens",
+        "cache_read_tokens", "cache_write_tokens", "total_tokens", "error_count", "loaded_at"),
+    "revenue_daily_fact": (
+        "account_id", "company_name", "segment", "vertical", "account_size", "model_variant",
+        "product_sku", "inference_scope", "billing_type", "source_region",
+        "gross_rev_input_tokens", "gross_rev_output_tokens", "gross_rev_cache_read_tokens",
+        "gross_rev_cache_write_tokens", "total_gross_revenue", "net_revenue", "revenue_date",
+        "currency_code", "loaded_at"),
+    "customer_revenue_monthly": ("account_id", "total_gross_revenue", "total_net_revenue",
+                                 "active_days"),
+    "token_usage_model_weekly": (
+        "model_variant", "model_type", "source_region", "week_start_date", "week_end_date",
+        "mean_rpm", "peak_rpm", "peak_to_mean_rpm", "mean_tpm", "peak_tpm", "peak_to_mean_tpm",
+        "total_tokens", "total_requests"),
+    "token_usage_model_monthly": (
+        "model_variant", "model_type", "source_region", "month_start_date", "month_end_date",
+        "mean_rpm", "peak_rpm", "total_tokens", "total_requests"),
+    "token_usage_customer_weekly": (
+        "account_id", "model_variant", "model_type", "source_region", "week_start_date",
+        "week_end_date", "active_minutes", "total_possible_minutes", "active_minute_pct",
+        "mean_rpm_active", "mean_rpm_all_minutes", "peak_rpm", "mean_tpm_active",
+        "mean_tpm_all_minutes", "peak_tpm", "total_requests", "total_tokens"),
+    "token_usage_customer_monthly": (
+        "account_id", "model_variant", "model_type", "source_region", "month_start_date",
+        "month_end_date", "active_minutes", "total_possible_minutes", "active_minute_pct",
+        "mean_rpm_active", "mean_rpm_all_minutes", "peak_rpm", "mean_tpm_active",
+        "mean_tpm_all_minutes", "peak_tpm", "total_requests", "total_tokens"),
 }
 
 UNIQUE = {
-    "stg_config_model_dimensions": (),
+    "customer_details": ("account_id",),
+    "inference_user_token_usage_proprietary": ("request_id",),
+    "inference_user_token_usage_open_source": ("request_id",),
     "stg_token_usage_proprietary": ("request_id",),
     "stg_token_usage_open_source": ("request_id",),
 }
@@ -151,12 +217,14 @@ def range_and_expression_violations(staged: dict[str, DataFrame]) -> DataFrame:
 
 
 def declared_suite(staged: dict[str, DataFrame]) -> DataFrame:
-    """The whole declared suite over the staged tables and facts."""
+    """The whole declared suite over whichever of the raw, staged, fact and
+    mart tables are passed in (by name); checks of absent tables are
+    skipped."""
     checks: list[q.Check] = []
     for model, cols in NOT_NULL.items():
         if model in staged:
             checks += [q.Check(model, f"not_null_{c}", F.col(c).isNull()) for c in cols]
-    for a in ACCEPTED_VALUES:
+    for a in (*ACCEPTED_VALUES, *FACT_ACCEPTED_VALUES):
         pred = q.accepted_predicate(a.column, a.values)
         if a.where:
             pred = pred & F.expr(a.where)
@@ -164,10 +232,12 @@ def declared_suite(staged: dict[str, DataFrame]) -> DataFrame:
     for r in RANGES:
         checks.append(q.Check(r.model, f"between_{r.column}",
                               q.range_predicate(r.column, r.min_value, r.max_value)))
-    for m, e in EXPRESSIONS:
+    for m, e in (*EXPRESSIONS, *MART_EXPRESSIONS):
         checks.append(q.Check(m, f"expression: {e}", ~F.expr(e)))
-    rels = [q.AntiJoinCheck(child, f"relationships_{col}_to_{parent}", col, staged[parent], col)
-            for child, col, parent in RELATIONSHIPS if child in staged and parent in staged]
+    rels = [q.AntiJoinCheck(child, f"relationships_{col}_to_{parent}", col, staged[parent], col,
+                            severity="warn")
+            for child, col, parent in (*RELATIONSHIPS, *MART_RELATIONSHIPS)
+            if child in staged and parent in staged]
     checks = [c for c in checks if c.model in staged]
     summary = q.run_checks(staged, checks, rels)
     uniques = []
@@ -181,6 +251,17 @@ def declared_suite(staged: dict[str, DataFrame]) -> DataFrame:
                 F.lit("warn").alias("severity"), "failures",
                 F.when(F.col("failures") > 0, F.lit("warn")).otherwise(F.lit("pass"))
                 .alias("status")))
+    for model, cols in UNIQUE_COMBINATIONS:
+        if model not in staged:
+            continue
+        dup = q.check_unique_combination(staged[model], list(cols)).agg(
+            F.count(F.lit(1)).alias("failures"))
+        uniques.append(dup.select(
+            F.lit(model).alias("model_name"),
+            F.lit("unique_combination_" + "_".join(cols)).alias("check_name"),
+            F.lit("error").alias("severity"), "failures",
+            F.when(F.col("failures") > 0, F.lit("fail")).otherwise(F.lit("pass"))
+            .alias("status")))
     return conform(_union([summary, *uniques]), q.RUN_CHECKS)
 
 
