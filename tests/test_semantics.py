@@ -201,3 +201,24 @@ def test_large_tpm_does_not_overflow(spark):
     row = staging.stg_quota_default_rate_limits(raw).first()
     assert row.avg_tokens_per_request_limit is None
     assert row.tpd_to_tpm_ratio == Decimal("0.0156")
+
+
+def test_round_ratio_matches_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, localcontext
+    from hypothesis import given, settings, strategies as st
+
+    pairs = []
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.integers(-10**15, 10**15), st.integers(-10**9, 10**9).filter(lambda d: d != 0))
+    def collect(n, d):
+        pairs.append((n, d))
+
+    collect()
+    df = spark.createDataFrame(pairs, "n bigint, d bigint")
+    got = [r.r for r in df.select(exprs.round_ratio("n", "d", 2, factor=100).alias("r")).collect()]
+    with localcontext() as ctx:
+        ctx.prec = 60
+        want = [(Decimal(n) * 100 / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+                for n, d in pairs]
+    assert got == want
