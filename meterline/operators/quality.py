@@ -8,9 +8,8 @@ NULLs.
 
 from __future__ import annotations
 
-import datetime as dt
-from dataclasses import dataclass, field
-from typing import Callable, Sequence
+from dataclasses import dataclass
+from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,11 +186,6 @@ class AntiJoinCheck:
     severity: str = "warn"
 
 
-@dataclass
-class Suite:
-    checks: list = field(default_factory=list)
-
-
 def _grade(failures: Column, severity: str, warn_after=None, error_after=None) -> Column:
     if warn_after is None and error_after is None:
         level = F.lit("fail" if severity == "error" else "warn")
@@ -224,19 +218,12 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
         counts = tables[model].agg(*[
             F.count_if(F.coalesce(c.violation, F.lit(False))).alias(f"c{i}")
             for i, c in enumerate(model_checks)])
-        stacked = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(c.name).alias("check_name"), F.col(f"c{i}").alias("failures"),
-                     F.lit(i).alias("i"))
-            for i, c in enumerate(model_checks)])).alias("s")).select("s.*")
-        meta = None
-        for i, c in enumerate(model_checks):
-            graded = _grade(F.col("failures"), c.severity, c.warn_after, c.error_after)
-            cond = F.col("i") == i
-            meta = (F.when(cond, graded) if meta is None else meta.when(cond, graded))
-            sev = F.when(cond, F.lit(c.severity)) if i == 0 else sev.when(cond, F.lit(c.severity))
-        parts.append(stacked.select(
-            F.lit(model).alias("model_name"), "check_name", sev.alias("severity"),
-            "failures", meta.alias("status")))
+        rows = [F.struct(F.lit(model).alias("model_name"), F.lit(c.name).alias("check_name"),
+                         F.lit(c.severity).alias("severity"), F.col(f"c{i}").alias("failures"),
+                         _grade(F.col(f"c{i}"), c.severity, c.warn_after, c.error_after)
+                         .alias("status"))
+                for i, c in enumerate(model_checks)]
+        parts.append(counts.select(F.explode(F.array(*rows)).alias("s")).select("s.*"))
     for r in relationships:
         child = tables[r.model]
         failures = check_relationships(child, r.child_col, r.parent, r.parent_col).agg(
