@@ -289,12 +289,14 @@ def revenue_pivot(fact: DataFrame, models: DataFrame) -> DataFrame:
 def revenue_forecast(monthly_model: DataFrame, as_of, horizon: int = 3) -> DataFrame:
     """Linear-trend forecast of monthly net revenue per model variant.
 
-    Each variant's monthly totals are fitted by least squares on the month
-    index (closed form from five sums, so one aggregation); the next
-    ``horizon`` months after ``as_of``'s month are projected. Variants with
-    one month of history are projected flat.
+    Each variant's monthly totals up to ``as_of`` are fitted by least squares
+    on the month index (closed form from five sums, so one aggregation), and
+    the ``horizon`` months after the variant's last month with revenue are
+    projected. Variants with one month of history are projected flat.
     """
-    monthly = (monthly_model.groupBy("model_variant", "month_start_date")
+    upto = month_start(date_lit(as_datetime(as_of)))
+    monthly = (monthly_model.where(F.col("month_start_date") < upto)
+               .groupBy("model_variant", "month_start_date")
                .agg(F.sum("total_net_revenue").alias("y")))
     x = (F.year("month_start_date") * 12 + F.month("month_start_date")).cast("double")
     y = F.col("y").cast("double")
@@ -308,9 +310,8 @@ def revenue_forecast(monthly_model: DataFrame, as_of, horizon: int = 3) -> DataF
     fitted = stats.withColumns({
         "slope": slope,
         "intercept": (F.col("sy") - slope * F.col("sx")) / F.col("n")})
-    base = month_start(date_lit(as_datetime(as_of)))
     steps = fitted.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    month = F.add_months(base, F.col("step"))
+    month = F.add_months(F.col("last_month"), F.col("step"))
     mx = (F.year(month) * 12 + F.month(month)).cast("double")
     return steps.select(
         "model_variant",

@@ -222,3 +222,13 @@ def test_round_ratio_matches_decimal_arithmetic(spark):
         want = [(Decimal(n) * 100 / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
                 for n, d in pairs]
     assert got == want
+
+
+def test_forecast_extends_a_linear_trend(spark):
+    from meterline.plans.analyses import revenue_forecast
+    rows = [("m", dt.date(2026, month, 1), Decimal(100 * month)) for month in (1, 2, 3, 4)]
+    monthly = spark.createDataFrame(rows, "model_variant string, month_start_date date, "
+                                          "total_net_revenue decimal(32,4)")
+    out = revenue_forecast(monthly, dt.datetime(2026, 7, 1), horizon=2).orderBy("forecast_month")
+    got = [(r.forecast_month, r.forecast_net_revenue) for r in out.collect()]
+    assert got == [(dt.date(2026, 5, 1), Decimal("500.00")), (dt.date(2026, 6, 1), Decimal("600.00"))]
