@@ -5,7 +5,9 @@
 3. both facts, incrementally: rows from the stored maximum minus a seven-day
    lookback are recomputed and replace their keys (delete+insert), touching
    only the partitions they fall in;
-4. the eleven marts, read from the stored facts;
+4. the eleven marts, read from the stored facts: the periodic ones are
+   refreshed from a cutoff on (priors seeded from the stored rows), the
+   year-to-date ones rebuilt;
 5. both histories, merging today's load;
 6. the declared test suite.
 
@@ -16,15 +18,17 @@ row counts.
 from __future__ import annotations
 
 import datetime as dt
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators import history, quality, staging
 from meterline.operators.incremental import (
-    apply_delete_insert, high_water_mark, lookback_window, read_table, write_table,
+    apply_delete_insert, high_water_mark, lookback_window, overwrite_partitions, read_table,
+    write_table,
 )
-from meterline.plans import analyses, checks, facts, revenue_marts, usage_marts
+from meterline.plans import analyses, checks, facts, refresh, revenue_marts, usage_marts
 from meterline.session import materialize
 from meterline.sources.bronze import Bronze
 
@@ -56,6 +60,84 @@ def refresh_minute_fact(spark: SparkSession, bronze: Bronze, as_of, path: str) -
     apply_delete_insert(spark, path, batch, MINUTE_REPLACE_KEY, ["event_date"])
 
 
+PERIOD = "period_start"
+
+
+def months_before(month: dt.date, n: int) -> dt.date:
+    y, m = divmod(month.year * 12 + month.month - 1 - n, 12)
+    return dt.date(y, m + 1, 1)
+
+
+def refresh_periodic_mart(spark: SparkSession, path: str, start_col: str,
+                          full: Callable[[], DataFrame],
+                          refresh: Callable[[DataFrame, object], DataFrame],
+                          cutoff_of: Callable[[object], object],
+                          contract: str | None = None) -> None:
+    """Build a periodic mart, or refresh its recent periods.
+
+    The table is partitioned by period start. A first run stores ``full()``;
+    later runs recompute periods from ``cutoff_of(stored maximum)`` on with
+    ``refresh(stored, cutoff)`` (priors seeded from the stored rows) and
+    overwrite exactly those periods' partitions.
+    """
+    stored = read_table(spark, path)
+    if stored is None:
+        rows = full()
+    else:
+        stored = stored.drop(PERIOD)
+        rows = refresh(stored, cutoff_of(high_water_mark(stored, start_col)))
+    if contract:
+        rows = quality.enforce_contract(rows, revenue_marts.schema_of(contract))
+    rows = rows.withColumn(PERIOD, F.to_date(start_col))
+    if stored is None:
+        write_table(rows, path, [PERIOD])
+    else:
+        overwrite_partitions(spark, path, rows, [PERIOD])
+
+
+def periodic_marts(fact: DataFrame, minutes: DataFrame) -> dict[str, tuple]:
+    """Per mart: period column, full build, refresh and how far back a
+    refresh reaches (two weeks or months of revenue, one period of usage)."""
+    rm, um = revenue_marts, usage_marts
+
+    def two_weeks(top):
+        return top - dt.timedelta(days=14)
+
+    specs = {}
+    for level in ("customer", "model"):
+        for period, back in ((rm.WEEK, two_weeks), (rm.MONTH, lambda top: months_before(top, 2))):
+            name = f"{level}_revenue_{'weekly' if period is rm.WEEK else 'monthly'}"
+            if level == "customer" and period is rm.MONTH:
+                name = "customer_revenue_monthly_v1"
+            specs[name] = (
+                f"{period.name}_start_date",
+                lambda level=level, period=period: rm.revenue_by_period(fact, level, period),
+                lambda stored, cutoff, level=level, period=period:
+                    refresh.refresh_revenue_mart(stored, fact, cutoff, level, period),
+                back,
+                rm._periodic_ddl(level, period) if name.endswith("_v1") else None)
+    specs["customer_revenue_monthly"] = (
+        "month_start_date",
+        lambda: rm.customer_revenue_monthly(fact),
+        lambda stored, cutoff: rm.with_placeholder_tier(refresh.refresh_revenue_mart(
+            stored, fact, cutoff, "customer", rm.MONTH)),
+        lambda top: months_before(top, 2),
+        rm.CUSTOMER_REVENUE_MONTHLY)
+    for kind, stats_refresh, build in (
+            ("customer", refresh.refresh_customer_usage, um.customer_usage),
+            ("model", refresh.refresh_model_usage, um.model_usage)):
+        for period, back in ((um.USAGE_WEEK, lambda top: top - dt.timedelta(days=7)),
+                             (um.USAGE_MONTH, lambda top: months_before(top, 1))):
+            name = f"token_usage_{kind}_{'weekly' if period is um.USAGE_WEEK else 'monthly'}"
+            specs[name] = (
+                f"{period.name}_start_date",
+                lambda build=build, period=period: build(minutes, period),
+                lambda stored, cutoff, f=stats_refresh, period=period:
+                    f(stored, minutes, cutoff, period),
+                back, None)
+    return specs
+
+
 def _replace(df: DataFrame, path: str) -> None:
     """Overwrite a table whose next state was computed from its current rows."""
     write_table(materialize(df), path)
@@ -81,26 +163,13 @@ def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
     fact = spark.read.parquet(f"{out}/revenue_daily_fact")
     minutes = spark.read.parquet(f"{out}/token_usage_minute_fact")
 
-    marts = {
-        "customer_revenue_weekly": (revenue_marts.customer_revenue_weekly(fact),
-                                    ["week_start_date"]),
-        "customer_revenue_monthly_v1": (quality.enforce_contract(
-            revenue_marts.customer_revenue_monthly_v1(fact),
-            revenue_marts.schema_of(revenue_marts.CUSTOMER_REVENUE_MONTHLY_V1)), []),
-        "customer_revenue_monthly": (quality.enforce_contract(
-            revenue_marts.customer_revenue_monthly(fact),
-            revenue_marts.schema_of(revenue_marts.CUSTOMER_REVENUE_MONTHLY)), []),
-        "customer_revenue_ytd": (revenue_marts.customer_revenue_ytd(fact, as_of), []),
-        "model_revenue_weekly": (revenue_marts.model_revenue_weekly(fact), []),
-        "model_revenue_monthly": (revenue_marts.model_revenue_monthly(fact), []),
-        "model_revenue_ytd": (revenue_marts.model_revenue_ytd(fact, as_of), []),
-        "token_usage_customer_weekly": (usage_marts.token_usage_customer_weekly(minutes), []),
-        "token_usage_customer_monthly": (usage_marts.token_usage_customer_monthly(minutes), []),
-        "token_usage_model_weekly": (usage_marts.token_usage_model_weekly(minutes), []),
-        "token_usage_model_monthly": (usage_marts.token_usage_model_monthly(minutes), []),
-    }
-    for name, (df, parts) in marts.items():
-        write_table(df, f"{out}/{name}", parts)
+    for name, spec in periodic_marts(fact, minutes).items():
+        refresh_periodic_mart(spark, f"{out}/{name}", *spec)
+        written[name] = f"{out}/{name}"
+    for name, df in {
+            "customer_revenue_ytd": revenue_marts.customer_revenue_ytd(fact, as_of),
+            "model_revenue_ytd": revenue_marts.model_revenue_ytd(fact, as_of)}.items():
+        write_table(df, f"{out}/{name}")
         written[name] = f"{out}/{name}"
 
     cust_path = f"{out}/customer_history"
