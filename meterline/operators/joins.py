@@ -7,8 +7,8 @@ broadcasts a side only when its estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-checks
 the measured size at run time, so a lookup that outgrows the threshold falls
 back to a shuffle join (with skew splitting) instead of being shipped to
-every executor. ``broadcast_if_bounded`` is the explicit form, for callers
-that want the row bound proven before hinting.
+every executor. Explicit broadcasts are kept for tables whose size is bounded
+by construction (one row per value bucket).
 """
 
 from __future__ import annotations
@@ -21,22 +21,6 @@ from pyspark.sql import functions as F
 
 from meterline.functions.exprs import as_datetime, date_lit
 
-# Largest lookup broadcast on a row-count check. The model configuration has
-# one row per model and snapshot, the region seed one per region.
-MAX_BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame
-    is returned unhinted and the join falls back to a shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first row in ``order``.
 

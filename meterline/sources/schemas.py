@@ -85,8 +85,7 @@ BRONZE_DDL["inference_user_token_usage_open_source"] = (
     BRONZE_DDL["inference_user_token_usage_proprietary"])
 
 # Raw tables holding at most a few thousand rows whatever the business size
-# (configuration snapshots and lookups). Their row bound is checked before any
-# broadcast, see meterline.operators.joins.broadcast_if_bounded.
+# (configuration snapshots and lookups).
 FIXED_TABLES = (
     "region_mapping",
     "config_model_dimensions",
