@@ -23,6 +23,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterline.functions.exprs import conform, round_ratio
 from meterline.operators import staging
@@ -201,7 +202,9 @@ def start_dedup_stream(spark: SparkSession, source: str, table_path: str, checkp
         first = (with_id.withColumn("_rn", F.row_number().over(
             Window.partitionBy("request_id").orderBy(F.col("loaded_at").asc_nulls_last())))
             .where("_rn = 1").drop("_rn"))
-        stored = read_table(spark, table_path)
+        stored_schema = StructType([*batch.schema.fields, StructField(BATCH, IntegerType())])
+        stored = (spark.read.schema(stored_schema).parquet(table_path)
+                  if path_exists(spark, table_path) else None)
         if stored is not None:
             lo = batch.agg(F.min("loaded_at").alias("m")).first()["m"]
             if lo is not None:

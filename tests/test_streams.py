@@ -50,11 +50,12 @@ def test_minute_stream_equals_batch_across_a_restart(spark, scratch):
 def test_dedup_stream_keeps_the_first_copy(spark, scratch):
     rows = [("R1", "A", 0, 0, False), ("R1", "A", 0, 2, False), ("R2", "B", 1, 0, False)]
     src = f"{scratch}/src/proprietary"
+    table, ckpt = f"{scratch}/dedup", f"{scratch}/ckpt"
+    # the re-delivery lands after the first run; the restarted stream drops it
     _land(_requests(spark, rows[:1] + rows[2:]), f"{src}/day=1")
+    us.start_dedup_stream(spark, f"{scratch}/src", table, ckpt).awaitTermination()
     _land(_requests(spark, rows[1:2]), f"{src}/day=2")
-    table, ckpt = f"{scratch}/dedup", f"{scratch}/ckpt"
-    us.start_dedup_stream(spark, f"{scratch}/src", table, ckpt, max_files_per_trigger=1) \
-        .awaitTermination()
+    us.start_dedup_stream(spark, f"{scratch}/src", table, ckpt).awaitTermination()
     out = spark.read.parquet(table)
     assert out.count() == 2
     assert out.where("request_id = 'R1'").first().loaded_at == dt.datetime(2026, 6, 1, 12, 0)
