@@ -113,3 +113,23 @@ def test_new_columns_are_null_for_old_rows(spark, scratch):
     assert inc.append_new_columns(spark.createDataFrame([(1,)], "a int"),
                                   spark.createDataFrame([(2, "x")], "a int, b string")) \
         .where(F.col("b").isNull()).count() == 1
+
+
+def test_history_laws_on_the_tables(spark, data_dir):
+    import os
+    from pyspark.sql import Window
+    from meterline import jobs
+    root = os.path.join(data_dir, "odd")
+    for hist, key in ((jobs.customer_history_snapshot(spark, root), ["account_id"]),
+                      (jobs.availability_history_snapshot(spark, root),
+                       ["model_variant", "source_region"])):
+        w = Window.partitionBy(*key).orderBy("valid_from")
+        nxt = hist.withColumn("_next_from", F.lead("valid_from").over(w))
+        # versions of a key never overlap
+        assert nxt.where(F.col("valid_to").isNull() & F.col("_next_from").isNotNull()).count() == 0
+        assert nxt.where(F.col("_next_from") < F.col("valid_to")).count() == 0
+        assert hist.groupBy("scd_id").count().where("count > 1").count() == 0
+    cust = jobs.customer_history_snapshot(spark, root)
+    opened = cust.where(F.col("valid_to").isNull()).groupBy("account_id").count()
+    assert opened.where("count <> 1").count() == 0
+    assert opened.count() == cust.select("account_id").distinct().count()

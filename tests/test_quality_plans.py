@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from meterline import jobs
 from meterline.operators import quality
 from meterline.plans import churn
+from meterline.sources.bronze import Bronze
 
 
 def test_checks_find_planted_faults(spark):
@@ -81,3 +82,18 @@ def test_churn_model_separates_obvious_cases(spark):
     assert scored["a19"] > 0.9 and scored["a0"] < 0.1
     tiers = {r.account_id: r.risk_tier for r in churn.risk_tiers(churn.churn_scores(feats)).collect()}
     assert tiers["a19"] == "high" and tiers["a0"] == "low"
+
+
+def test_quarantine_and_staging_partition_the_raw_rows(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    b = Bronze(spark, root)
+    rejected = quality.quarantine_rejected_requests(
+        {"proprietary": b.inference_user_token_usage_proprietary,
+         "open_source": b.inference_user_token_usage_open_source}, jobs.DEFAULT_AS_OF)
+    counts = {r.source_log: r["count"] for r in rejected.groupBy("source_log").count().collect()}
+    for log, table, staged in (
+            ("proprietary", b.inference_user_token_usage_proprietary,
+             jobs.stg_token_usage_proprietary(spark, root)),
+            ("open_source", b.inference_user_token_usage_open_source,
+             jobs.stg_token_usage_open_source(spark, root))):
+        assert staged.count() + counts.get(log, 0) == table.count()
