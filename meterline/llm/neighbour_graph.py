@@ -164,8 +164,17 @@ def _score_in_blocks(size: int, keep: int):
 
 def _nearest(lists: DataFrame, keep: int) -> DataFrame:
     """Merge lists of one node to its ``keep`` nearest."""
-    return lists.groupBy("node").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("near")))), 1, keep)
-                                     .alias("near"))
+    def merge(near: pa.Array) -> pa.Array:
+        rows = np.repeat(np.arange(len(near)), near.value_lengths().to_numpy(zero_copy_only=False))
+        far, other = (near.flatten().field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        order = np.lexsort((other, far, rows))
+        again = (np.diff(rows[order]) == 0) & (np.diff(other[order]) == 0)
+        once = order[np.append(True, ~again)] if len(order) else order
+        return _rows_to_lists(len(near), rows[once], far[once], other[once], keep)
+
+    merge.__annotations__ = {"near": pa.Array, "return": pa.Array}
+    return lists.groupBy("node").agg(F.flatten(F.collect_list("near")).alias("near")).select(
+        "node", F.arrow_udf(merge, _NEAR)("near").alias("near"))
 
 
 def _others(near: str = "near") -> Column:
