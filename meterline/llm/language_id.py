@@ -155,7 +155,8 @@ def fit(labelled: DataFrame, key_col: str = "doc_id", text_col: str = "text",
                              F.col(lang_col).alias("lang")).where("lang is not null")
     counts = usable.groupBy("lang").count()
     chance = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / F.lit(1 << 30)
-    sample = (usable.join(counts, "lang").where(chance * F.col("count") < per_language)
+    # One row per language, so the texts need not be shuffled.
+    sample = (usable.join(F.broadcast(counts), "lang").where(chance * F.col("count") < per_language)
               .where(F.col("text").rlike(r"\p{L}")).select("lang", "text"))
     rows = sample.mapInArrow(_training_rows, "lang string, features binary").collect()
     if not rows:
