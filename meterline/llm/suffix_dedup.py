@@ -119,10 +119,11 @@ def _find_runs(min_bytes: int):
             kind[heads[crowded][witness]] = _SENT
             # What is decided already needs no meeting place: spread it evenly.
             key = np.where(kind == _SENT, anchor, content ^ (doc * 31 + begin))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (key, content, doc, begin, count, kind.astype(np.int8), repeated,
-                                       periodic | np.isin(anchor, anchor[heads[crowded]]))],
-                ["anchor", "content", "doc_id", "begin", "starts", "kind", "repeated", "crowded"])
+            crowded = periodic | np.isin(anchor, anchor[heads[crowded]])
+            # Flags and count share a column: these rows are most of what is shuffled.
+            detail = count * 16 + crowded * 8 + repeated * 4 + kind
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, content, doc, begin, detail)],
+                                             ["anchor", "content", "doc_id", "begin", "detail"])
     return run
 
 
@@ -130,6 +131,7 @@ def _find_strings(min_bytes: int):
     """Fingerprints of the strings at every start of the given runs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(2).is_valid())
             ids, runs = batch.column(0).to_numpy(zero_copy_only=False), batch.column(2)
             parts = []
             for start, texts in slices(batch.column(1)):
@@ -151,8 +153,8 @@ def _find_strings(min_bytes: int):
             doc, at, string = map(np.concatenate, zip(*parts))
             first, repeated = _combine(doc, at, string)
             key = np.where(first, string, string ^ (doc * 31 + at))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, doc, at, first, repeated)],
-                                             ["string", "doc_id", "begin", "sent", "repeated"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, doc, at * 4 + repeated * 2 + first)],
+                                             ["string", "doc_id", "detail"])
     return run
 
 
@@ -196,19 +198,24 @@ def without_runs(text: Column, runs: Column, min_bytes: int) -> Column:
         .asNondeterministic()(text.cast("binary"), runs)
 
 
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+
+
 def repeated_runs(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Where repeated strings of ``min_bytes`` bytes start: (doc_id, runs), one
     row per document with any, ``runs`` holding first starts and their number.
     See :func:`remove_repeats`."""
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    texts = _texts(docs, id_col, text_col)
     runs = texts.where("doc_id is not null").mapInArrow(
-        _find_runs(min_bytes), "anchor long, content long, doc_id long, begin long, starts long, kind byte, "
-                               "repeated boolean, crowded boolean")
+        _find_runs(min_bytes), "anchor long, content long, doc_id long, begin long, detail long")
     place = F.struct("doc_id", "begin")
     of_anchor = Window.partitionBy("anchor")
     of_content = Window.partitionBy("anchor", "content")
-    judged = (runs.repartition("anchor")
+    flags = {"starts": F.shiftright("detail", 4), "kind": F.col("detail").bitwiseAND(3),
+             "repeated": F.col("detail").bitwiseAND(4) != 0, "crowded": F.col("detail").bitwiseAND(8) != 0}
+    judged = (runs.repartition("anchor").withColumns(flags)
               .withColumn("shared", (F.min("content").over(of_anchor) != F.max("content").over(of_anchor))
                           | F.max("crowded").over(of_anchor))
               .withColumn("first", F.min(place).over(of_content))
@@ -221,8 +228,12 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True
 
     run = F.struct("begin", "starts")
     unsure = judged.where("open").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
-    strings = texts.join(unsure, "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        _find_strings(min_bytes), "string long, doc_id long, begin long, sent boolean, repeated boolean")
+    # The same shuffle of texts serves the removal of what is found.
+    strings = texts.join(unsure, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+        _find_strings(min_bytes), "string long, doc_id long, detail long")
+    strings = strings.repartition("string").select(
+        "string", "doc_id", F.shiftright("detail", 2).alias("begin"), (F.col("detail").bitwiseAND(1) != 0).alias("sent"),
+        (F.col("detail").bitwiseAND(2) != 0).alias("repeated"))
     in_order = Window.partitionBy("string")
     matched = strings.withColumn("first", F.min(place).over(in_order)).withColumn(
         "again", F.col("repeated") | F.max("repeated").over(in_order) | (F.max(place).over(in_order) != F.col("first")))
@@ -248,7 +259,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, keep_first: bool = Tru
     Rows that repeat an id are one document: a place is no copy of itself.
     Rows without an id are returned whole. Other columns are not read.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = _texts(docs, id_col, text_col)
     found = texts.join(repeated_runs(docs, min_bytes, keep_first, id_col, text_col), "doc_id", "left")
     return found.select("doc_id", without_runs(F.col("text"), F.col("runs"), min_bytes).alias("cut")).select("doc_id", "cut.*")
 
