@@ -142,7 +142,8 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
 def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, width: int, percent: int) -> DataFrame:
     """Keep the pairs whose whole sets reach the similarity."""
     wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    chosen = owners.join(wanted, "set_key").select("doc_id", "set_key")
+    # Stored first, so that its real size decides whether the texts are shuffled.
+    chosen = stored(owners.join(wanted, "set_key").select("doc_id", "set_key"), "jaccard-chosen")
     sets = stored(texts.join(chosen, "doc_id").select("set_key", "text").dropDuplicates(["set_key"])
                   .mapInArrow(_whole_sets(width), "set_key long, shingles array<long>"), "jaccard-sets")
     both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a")), "a")
@@ -203,16 +204,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
         f"doc_id long, size long, set_key long, {parity}, tokens array<long>"), "jaccard-documents")
     filled = described.where("size > 0")
     owners = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    sketches = filled.select("set_key", "size", *_PARITY).dropDuplicates(["set_key"])
+    sets = stored(filled.drop("doc_id").dropDuplicates(["set_key"]), "jaccard-distinct")
+    sketches = sets.select("set_key", "size", *_PARITY)
 
-    indexed = filled.dropDuplicates(["set_key"]).select(
-        "set_key", "size", F.posexplode("tokens").alias("position", "token"))
-    shared = indexed.groupBy("token").agg(
-        F.count("*").alias("entries"),
-        F.min_by("set_key", F.struct("position", "size", "set_key")).alias("head")).where("entries > 1")
-    lists = stored(indexed.join(shared.select("token", "head"), "token"), "jaccard-lists")
+    indexed = sets.select("set_key", F.posexplode("tokens").alias("position", "token"))
+    shared = indexed.groupBy("token").count().where("count > 1").select("token")
+    lists = stored(indexed.join(shared, "token"), "jaccard-lists")
+    first_in_list = lists.groupBy("token").agg(F.min_by("set_key", F.struct("position", "set_key")).alias("head"))
 
-    heads = lists.where("set_key <> head").select(
+    heads = lists.join(first_in_list, "token").where("set_key <> head").select(
         F.least("set_key", "head").alias("a"), F.greatest("set_key", "head").alias("b")).distinct()
     first = stored(_plausible(heads, sketches, percent), "jaccard-heads")
     links = stored(_verified(first, texts, owners, width, percent), "jaccard-links")
