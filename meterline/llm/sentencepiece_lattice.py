@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from meterline.llm.words import Fingerprints, slices, text_buffer
 
 # Bytes of text whose words are looked up together.
-DICTIONARY_BYTES = 16 << 20
+DICTIONARY_BYTES = 8 << 20
 _CHUNK = 1 << 18
 _FILTER_BITS = 22
 # What a character without a piece costs beyond the worst piece.

@@ -82,7 +82,9 @@ def _segments() -> Column:
 
 
 def _generalise(paths: DataFrame) -> DataFrame:
-    """Replace variable segments by wildcards, from the root down."""
+    """Add each shape's template: variable segments become wildcards, from the
+    root down."""
+    paths = paths.withColumn("template", F.col("shape"))
     depth = paths.agg(F.max(F.size("template"))).first()[0] or 0
     for level in range(1, depth + 1):
         child = F.try_element_at("template", F.lit(level))
@@ -104,8 +106,9 @@ def _rejected(paths: DataFrame) -> DataFrame:
     """Templates whose labelled examples are mostly blocked."""
     counts = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
     templates = paths.groupBy("host", "template").agg(*counts)
+    # A host without examples is undecided at most, however bad the others are.
     everywhere = templates.agg(*counts).select(
-        (F.coalesce("blocked", F.lit(0)) / F.greatest("labelled", F.lit(1))).alias("overall"))
+        F.least(F.coalesce("blocked", F.lit(0)) / F.greatest("labelled", F.lit(1)), F.lit(0.5)).alias("overall"))
     hosts = templates.groupBy("host").agg(*counts).crossJoin(F.broadcast(everywhere)).select(
         "host", F.expr(f"(blocked + {SMOOTHING} * overall) / (labelled + {SMOOTHING})").alias("of_host"))
     # Branches that differ in one segment only, such as /de/{n} and /fr/{n}.
@@ -134,12 +137,13 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     found = with_host_and_path(pages).select(
         "*", _by_longest(rules, lambda r: F.lit(r.host + r.path)).alias("rule"),
         _by_longest(rules, lambda r: F.lit(r.verdict)).alias("ruled"))
-    paths = found.groupBy("host", "path").agg(
+    found = found.withColumn("shape", _segments())
+    paths = found.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("ruled").alias("labelled"),
         F.count_if(F.col("ruled") == "block").alias("blocked"))
-    paths = _generalise(stored(paths.withColumn("template", _segments()), "url-paths"))
-    rejected = paths.join(_rejected(paths), ["host", "template"]).select("host", "path", "rejected")
-    return found.join(rejected, ["host", "path"], "left").select(
+    paths = _generalise(stored(paths, "url-paths"))
+    rejected = paths.join(_rejected(paths), ["host", "template"]).select("host", "shape", "rejected")
+    return found.join(rejected, ["host", "shape"], "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("rejected"), "block").otherwise("allow")).alias("verdict"))
 
