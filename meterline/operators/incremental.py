@@ -10,6 +10,7 @@ job never overwrites a path it is reading and a rerun writes the same bytes.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from typing import Sequence
 
@@ -123,6 +124,29 @@ def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> Da
     return reader.parquet(path)
 
 
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of a versioned table."""
+    p, fs = _hadoop_path(spark, path)
+    found = [f.getPath() for f in fs.listStatus(p)] if fs.exists(p) else []
+    done = [f for f in found if fs.exists(_hadoop_path(spark, f"{f.toString()}/_SUCCESS")[0])]
+    return max((f.toString() for f in done), default=None)
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Store the next state of a table in a folder of its own.
+
+    ``df`` may read the current version, which stays as it is: a write that
+    breaks off leaves an incomplete folder that no reader takes. Returns the
+    new version's folder.
+    """
+    spark = df.sparkSession
+    target = f"{path.rstrip('/')}/{time.time_ns():020d}"
+    df.write.parquet(target)
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        raise RuntimeError("versioned tables need Spark's _SUCCESS files")
+    return target
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Full rebuild of a table (also the full refresh of an incremental one).
 
@@ -171,9 +195,14 @@ def apply_delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys:
     if stored is None:
         write_table(batch, path, partition_by)
         return
+    # The batch is computed once; its partitions, keys and rows are read back.
+    landed = f"{path.rstrip('/')}_batch_{uuid.uuid4().hex}"
+    batch.write.parquet(landed)
+    batch = spark.read.schema(batch.schema).parquet(landed)
     stored = stored.select(*batch.columns)
     current = touched_partition_rows(stored, batch, partition_by)
     replace_partitions(spark, delete_insert(current, batch, keys), path, partition_by)
+    remove_own_folder(spark, landed)
 
 
 def overwrite_partitions(spark: SparkSession, path: str, batch: DataFrame,

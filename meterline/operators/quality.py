@@ -238,18 +238,13 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
     return conform(out, RUN_CHECKS)
 
 
-def store_failures(violations: dict[str, DataFrame], path: str,
-                   limit: int | None = None) -> dict[str, str]:
-    """Write each check's failing rows below ``path`` for audit.
-
-    ``limit`` optionally keeps only that many rows per check. Returns the
-    written folder of each check.
-    """
+def store_failures(violations: dict[str, DataFrame], path: str) -> dict[str, str]:
+    """Write all failing rows of each check below ``path`` for audit; returns
+    the written folder of each check."""
     written = {}
     for name, df in violations.items():
-        out = df.limit(limit) if limit is not None else df
         target = f"{path.rstrip('/')}/{name}"
-        out.write.mode("overwrite").parquet(target)
+        df.write.mode("overwrite").parquet(target)
         written[name] = target
     return written
 

@@ -8,7 +8,8 @@
 4. the eleven marts, read from the stored facts: the periodic ones are
    refreshed from a cutoff on (priors seeded from the stored rows), the
    year-to-date ones rebuilt;
-5. both histories, merging today's load;
+5. both histories, merging today's customers and every availability snapshot
+   not applied yet, each state stored as a new version;
 6. the declared test suite.
 
 Every table is written below ``out_dir``; the result lists them with their
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from meterline.operators import history, quality, staging
 from meterline.operators.incremental import (
-    apply_delete_insert, high_water_mark, lookback_window, overwrite_partitions, read_table,
-    write_table,
+    apply_delete_insert, high_water_mark, latest_version, lookback_window, overwrite_partitions,
+    read_table, write_table, write_version,
 )
 from meterline.plans import analyses, checks, facts, refresh, revenue_marts, usage_marts
 from meterline.session import materialize
@@ -55,7 +56,8 @@ def refresh_minute_fact(spark: SparkSession, bronze: Bronze, as_of, path: str) -
     stored = read_table(spark, path)
     mark = high_water_mark(stored, "minute_timestamp")
     requests = facts.staged_requests(bronze, as_of)
-    recent = lookback_window(requests, mark, "minute_timestamp", LOOKBACK)
+    # The mark is a whole minute, so the raw time gives the same cut and reaches the scan.
+    recent = lookback_window(requests, mark, "event_timestamp", LOOKBACK)
     batch = facts.build_token_usage_minute_fact(bronze, as_of, recent)
     apply_delete_insert(spark, path, batch, MINUTE_REPLACE_KEY, ["event_date"])
 
@@ -138,9 +140,18 @@ def periodic_marts(fact: DataFrame, minutes: DataFrame) -> dict[str, tuple]:
     return specs
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    """Overwrite a table whose next state was computed from its current rows."""
-    write_table(materialize(df), path)
+def _history(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of a stored history, if there is one."""
+    version = latest_version(spark, path)
+    return None if version is None else spark.read.parquet(version)
+
+
+def unapplied_snapshots(stored: DataFrame | None, loads: DataFrame) -> list[dt.date]:
+    """Dates of the availability snapshots from the history's last change on,
+    oldest first. Applying the last one again changes nothing."""
+    dates = sorted(r[0] for r in loads.select("snapshot_date").distinct().collect() if r[0])
+    last = None if stored is None else stored.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+    return [d for d in dates if last is None or d >= last.date()]
 
 
 def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
@@ -176,19 +187,19 @@ def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
     current = history.current_rows_up_to(bronze.customer_details,
                                          dt.datetime.combine(as_of.date(), dt.time()) +
                                          dt.timedelta(days=1))
-    _replace(history.apply_customer_load(read_table(spark, cust_path), current), cust_path)
-    written["customer_history"] = cust_path
+    written["customer_history"] = write_version(
+        history.apply_customer_load(_history(spark, cust_path), current), cust_path)
 
     avail_path = f"{out}/availability_history"
     avail = bronze.config_model_region_availability
-    latest = avail.agg(F.max("snapshot_date").alias("d")).first()["d"]
-    if latest is not None:
-        load = avail.where(F.col("snapshot_date") == F.lit(latest)).dropDuplicates(
+    state = _history(spark, avail_path)
+    for date in unapplied_snapshots(state, avail):
+        load = avail.where(F.col("snapshot_date") == F.lit(date)).dropDuplicates(
             list(history.AVAILABILITY_KEY))
-        run_time = dt.datetime.combine(latest, dt.time())
-        _replace(history.apply_availability_load(read_table(spark, avail_path), load, run_time),
-                 avail_path)
-        written["availability_history"] = avail_path
+        state = materialize(history.apply_availability_load(
+            state, load, dt.datetime.combine(date, dt.time())))
+    if state is not None:
+        written["availability_history"] = write_version(state, avail_path)
 
     staged = staging.stage_all(bronze, as_of)
     write_table(checks.declared_suite(staged), f"{out}/test_results")

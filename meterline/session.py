@@ -2,8 +2,8 @@
 
 Jobs that store tables (facts, marts, history, stream checkpoints) keep them
 below one shared folder: the cluster's ``spark.checkpoint.dir``. That folder
-must be visible to every executor (HDFS, S3, a shared mount), so the library
-never falls back to a machine-local temporary folder.
+must be visible to every executor (HDFS, S3, a shared mount). Only a
+single-machine session that names none gets a temporary one.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall time for the zone-less timestamps,
@@ -86,11 +85,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several later passes over it.
 
-    With a shared checkpoint folder the rows are checkpointed there, which
-    also cuts the lineage, so a lost executor does not recompute the inputs.
-    Without one (a single-machine session) they are persisted in memory and
-    on disk.
+    The rows are checkpointed in the shared folder, which also cuts the
+    lineage: a lost executor does not recompute the inputs, and a table may be
+    overwritten with rows that were computed from it.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

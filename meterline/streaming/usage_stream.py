@@ -130,10 +130,9 @@ def start_hourly_error_rate_stream(spark: SparkSession, source: str, table_path:
               .agg(F.count(F.lit(1)).alias("requests"),
                    F.count_if(F.col("is_error")).alias("errors"))
               .withColumn("window_start", F.col("w.start").cast("timestamp_ntz")).drop("w"))
-    rows = conform(hourly.withColumns({
-        "error_rate_pct": round_ratio("errors", "requests", 2, factor=100),
-        "is_hot": F.col("errors") * 100 > F.col("requests") * threshold_pct,
-    }), STREAM_HOURLY_ERROR_RATES)
+    rate = round_ratio("errors", "requests", 2, factor=100)
+    rows = conform(hourly.withColumns({"error_rate_pct": rate, "is_hot": rate > threshold_pct}),
+                   STREAM_HOURLY_ERROR_RATES)
     writer = (rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_log_to(table_path)))
