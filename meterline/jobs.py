@@ -413,7 +413,7 @@ def run_checks(spark, root):
     and the checked marts: one row per test with its failures and status."""
     b = _bronze(spark, root)
     tables = {name: b.table(name) for name in checks.NOT_NULL if name in BRONZE_DDL}
-    tables.update(staged_tables(spark, root))
+    tables.update(staged_tables(spark, root, b.table("resource_model_instance_allocation")))
     # Both facts feed several checked tables; compute each once.
     fact = materialize(revenue_fact(spark, root))
     minutes = materialize(minute_fact(spark, root))
