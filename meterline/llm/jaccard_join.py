@@ -101,25 +101,28 @@ def _describe_sets(width: int, percent: int, counters):
                 parity = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 4)
                 tokens = np.concatenate(heads) if heads else np.zeros(0, np.uint64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), pa.array(sizes),
-                     pa.array(_set_keys(values, offsets)),
+                    [batch.column(0).slice(start, len(texts)), batch.column(2).slice(start, len(texts)),
+                     pa.array(sizes), pa.array(_set_keys(values, offsets)),
                      *(pa.array(np.ascontiguousarray(parity[:, i])) for i in range(4)),
                      pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(first)), pa.int32()),
                                               pa.array(tokens.view(np.int64)))],
-                    ["doc_id", "size", "set_key", *_PARITY, "tokens"])
+                    ["doc_id", "text_key", "size", "set_key", *_PARITY, "tokens"])
     return run
 
 
-def _whole_sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, texts in slices(batch.column(1)):
-                values, offsets = shingle_sets(texts, width)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))],
-                    ["set_key", "shingles"])
-    return run
+def _shared_shingles(width: int):
+    """How many shingles the sets of two texts share."""
+    def count(left: pa.Array, right: pa.Array) -> pa.Array:
+        shared: list[int] = []
+        for start, texts in slices(left):
+            a, of_a = shingle_sets(texts, width)
+            b, of_b = shingle_sets(right.slice(start, len(texts)), width)
+            shared += [len(np.intersect1d(a[i:j], b[k:m], assume_unique=True))
+                       for i, j, k, m in zip(of_a[:-1], of_a[1:], of_b[:-1], of_b[1:])]
+        return pa.array(shared, pa.int64())
+
+    count.__annotations__ = {"left": pa.Array, "right": pa.Array, "return": pa.Array}
+    return F.arrow_udf(count, "long")
 
 
 def _apart(percent: int) -> Column:
@@ -140,21 +143,21 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, width: int, percent: int) -> DataFrame:
-    """Keep the pairs whose whole sets reach the similarity."""
+    """Keep the pairs whose whole sets reach the similarity. The texts travel
+    to the pairs, as they are smaller than the hashes of their shingles."""
     wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    # Stored first, so that its real size decides whether the texts are shuffled.
-    chosen = stored(owners.join(wanted, "set_key").select("doc_id", "set_key"), "jaccard-chosen")
-    sets = stored(texts.join(chosen, "doc_id").select("set_key", "text").dropDuplicates(["set_key"])
-                  .mapInArrow(_whole_sets(width), "set_key long, shingles array<long>"), "jaccard-sets")
-    both = (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
+    # Stored first, so that its real size decides whether all texts are shuffled.
+    chosen = stored(owners.join(wanted, "set_key"), "jaccard-chosen")
+    held = texts.join(chosen, ["doc_id", "text_key"]).select("set_key", "text").dropDuplicates(["set_key"])
+    both = (pairs.join(held.select(F.col("set_key").alias("a"), F.col("text").alias("of_a")), "a")
+            .join(held.select(F.col("set_key").alias("b"), F.col("text").alias("of_b")), "b")
+            .select("a", "b", "n", "m", _shared_shingles(width)("of_a", "of_b").alias("shared")))
     return both.where(F.expr(f"100 * shared >= {percent} * (n + m - shared)")).select("a", "b")
 
 
-def _entries_of_open_blocks(lists: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+def _pairs_of_open_blocks(lists: DataFrame, labels: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs from blocks of index lists that may still hold an unknown link."""
-    entries = (lists.join(labels, "set_key", "left")
+    entries = (lists.select("token", "set_key", "position").join(sketches, "set_key").join(labels, "set_key", "left")
                .withColumn("component", F.coalesce("component", "set_key"))
                .withColumn("block", F.expr(f"position div {POSITIONS_PER_BLOCK}")))
     entries = stored(entries, "jaccard-entries")
@@ -196,15 +199,18 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     of ``docs`` are not read.
     """
     spark: SparkSession = docs.sparkSession
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        # Tells rows that repeat an id apart.
+                        F.xxhash64(text_col).alias("text_key"))
     counters = spark.sparkContext.broadcast(_counters(texts.select("text"), width))
     parity = ", ".join(f"{b} long" for b in _PARITY)
     described = stored(texts.mapInArrow(
         _describe_sets(width, percent, counters),
-        f"doc_id long, size long, set_key long, {parity}, tokens array<long>"), "jaccard-documents")
+        f"doc_id long, text_key long, size long, set_key long, {parity}, tokens array<long>"), "jaccard-documents")
     filled = described.where("size > 0")
-    owners = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    sets = stored(filled.drop("doc_id").dropDuplicates(["set_key"]), "jaccard-distinct")
+    owners = filled.groupBy("set_key").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("owner")).select("set_key", "owner.*")
+    sets = stored(filled.drop("doc_id", "text_key").dropDuplicates(["set_key"]), "jaccard-distinct")
     sketches = sets.select("set_key", "size", *_PARITY)
 
     indexed = sets.select("set_key", F.posexplode("tokens").alias("position", "token"))
@@ -218,8 +224,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     links = stored(_verified(first, texts, owners, width, percent), "jaccard-links")
     labels = components(links, "a", "b").withColumnRenamed("node", "set_key")
 
-    wide = lists.select("token", "set_key", "position").join(sketches, "set_key")
-    rest = stored(_entries_of_open_blocks(wide, labels, percent), "jaccard-rest")
+    rest = stored(_pairs_of_open_blocks(lists, labels, sketches, percent), "jaccard-rest")
     rest = rest.join(first.select("a", "b"), ["a", "b"], "left_anti")
     links = links.union(_verified(rest, texts, owners, width, percent))
 
