@@ -18,7 +18,7 @@ from meterline.functions.exprs import as_datetime, conform, schema_of
 from meterline.operators import history, quality, staging
 from meterline.operators.incremental import write_table
 from meterline.plans import (
-    analyses, checks, churn, facts, pipeline, revenue_marts, usage_marts,
+    analyses, checks, churn, facts, pipeline, reports, revenue_marts, usage_marts,
 )
 from meterline.session import configure, materialize, run_dir
 from meterline.sources.bronze import Bronze
@@ -202,6 +202,16 @@ def revenue_forecast(spark, root):
         revenue_marts.model_revenue_monthly(revenue_fact(spark, root)), run_as_of(spark))
 
 
+def monthly_revenue_report(spark, root):
+    """Revenue per month in total and by segment, model and territory."""
+    return reports.monthly_revenue_report(revenue_fact(spark, root))
+
+
+def quarterly_business_review(spark, root):
+    """Revenue, customer growth and usage per calendar quarter."""
+    return reports.quarterly_business_review(revenue_fact(spark, root), minute_fact(spark, root))
+
+
 def surrogate_keys(spark, root):
     return analyses.surrogate_keys(revenue_fact(spark, root))
 

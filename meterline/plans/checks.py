@@ -199,11 +199,11 @@ def orphan_keys(staged: dict[str, DataFrame]) -> DataFrame:
     for child, col, parent in RELATIONSHIPS:
         if child not in staged or parent not in staged:
             continue
-        orphans = q.check_relationships(staged[child].select(col), col, staged[parent], col)
-        parts.append(orphans.groupBy(F.col(col).alias("value"))
-                     .agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(child).alias("child_model"),
-                             F.lit(col).alias("column_name"), "value", "rows"))
+        # Keys are counted first, so the join meets each key once, not each row.
+        keys = staged[child].groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+        orphans = q.check_relationships(keys, col, staged[parent], col)
+        parts.append(orphans.select(F.lit(child).alias("child_model"), F.lit(col).alias("column_name"),
+                                    F.col(col).alias("value"), "rows"))
     return _union(parts)
 
 
