@@ -225,9 +225,10 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
                 for i, c in enumerate(model_checks)]
         parts.append(counts.select(F.explode(F.array(*rows)).alias("s")).select("s.*"))
     for r in relationships:
-        child = tables[r.model]
-        failures = check_relationships(child, r.child_col, r.parent, r.parent_col).agg(
-            F.count(F.lit(1)).alias("failures"))
+        # Keys are counted first, so the join meets each key once, not each row.
+        keys = tables[r.model].groupBy(r.child_col).agg(F.count(F.lit(1)).alias("rows"))
+        failures = check_relationships(keys, r.child_col, r.parent, r.parent_col).agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
         parts.append(failures.select(
             F.lit(r.model).alias("model_name"), F.lit(r.name).alias("check_name"),
             F.lit(r.severity).alias("severity"), "failures",

@@ -97,3 +97,16 @@ def test_quarantine_and_staging_partition_the_raw_rows(spark, data_dir):
             ("open_source", b.inference_user_token_usage_open_source,
              jobs.stg_token_usage_open_source(spark, root))):
         assert staged.count() + counts.get(log, 0) == table.count()
+
+
+def test_suite_counts_planted_faults(spark):
+    child = spark.createDataFrame([("a", 1), ("x", 2), ("x", -3), (None, None)], "id string, n int")
+    parent = spark.createDataFrame([("a",), ("a",), ("b",)], "id string")
+    checks = [quality.Check("child", "not_null_id", F.col("id").isNull()),
+              quality.Check("child", "positive_n", F.col("n") <= 0)]
+    links = [quality.AntiJoinCheck("child", "known_id", "id", parent, "id"),
+             quality.AntiJoinCheck("parent", "own_id", "id", parent, "id")]
+    found = {r["check_name"]: (r["failures"], r["status"])
+             for r in quality.run_checks({"child": child, "parent": parent}, checks, links).collect()}
+    assert found == {"not_null_id": (1, "fail"), "positive_n": (1, "fail"),
+                     "known_id": (2, "warn"), "own_id": (0, "pass")}
