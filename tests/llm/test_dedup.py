@@ -92,3 +92,11 @@ def test_later_sentence_runs_go(spark):
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     assert remove_repeats(none).count() == similar_documents(none).count() == remove_repeated_passages(none).count() == 0
+
+
+def test_rows_that_repeat_an_id_keep_their_own_links(spark):
+    first, second = (" ".join(f"{name}{i}" for i in range(60)) for name in ("a", "b"))
+    docs = spark.createDataFrame([(1, first), (1, second), (2, first + " end"), (3, second + " end"), (4, "alone")],
+                                 "doc_id long, text string")
+    found = sorted((r.doc_id, r.component_id) for r in similar_documents(docs).collect())
+    assert found == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
