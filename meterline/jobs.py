@@ -122,6 +122,18 @@ def minute_fact(spark, root) -> DataFrame:
     return facts.build_token_usage_minute_fact(b, as_of)
 
 
+def model_revenue_fact(spark, root) -> DataFrame:
+    """The revenue fact without customer attributes, for reports by model."""
+    b, as_of = _ctx(spark, root)
+    return facts.build_revenue_daily_fact(b, as_of, with_customers=False)
+
+
+def model_minute_fact(spark, root) -> DataFrame:
+    """The per-minute usage fact without customer attributes."""
+    b, as_of = _ctx(spark, root)
+    return facts.build_token_usage_minute_fact(b, as_of, with_customers=False)
+
+
 def revenue_daily_fact(spark, root):
     """The daily revenue fact, stored partitioned by revenue month."""
     fact = revenue_fact(spark, root).withColumn("revenue_month", F.trunc("revenue_date", "month"))
@@ -169,16 +181,16 @@ def customer_revenue_ytd(spark, root):
 
 
 def model_revenue_weekly(spark, root):
-    return revenue_marts.model_revenue_weekly(revenue_fact(spark, root))
+    return revenue_marts.model_revenue_weekly(model_revenue_fact(spark, root))
 
 
 def model_revenue_monthly(spark, root):
-    return revenue_marts.model_revenue_monthly(revenue_fact(spark, root))
+    return revenue_marts.model_revenue_monthly(model_revenue_fact(spark, root))
 
 
 def model_revenue_ytd(spark, root):
     as_of = run_as_of(spark)
-    mart = revenue_marts.model_revenue_ytd(revenue_fact(spark, root), as_of)
+    mart = revenue_marts.model_revenue_ytd(model_revenue_fact(spark, root), as_of)
     return _stored(spark, mart, "model_revenue_ytd", (), revenue_marts.MODEL_REVENUE_YTD)
 
 
@@ -199,7 +211,7 @@ def monthly_revenue_gap_filled(spark, root):
 
 def revenue_forecast(spark, root):
     return analyses.revenue_forecast(
-        revenue_marts.model_revenue_monthly(revenue_fact(spark, root)), run_as_of(spark))
+        revenue_marts.model_revenue_monthly(model_revenue_fact(spark, root)), run_as_of(spark))
 
 
 def monthly_revenue_report(spark, root):
@@ -213,20 +225,37 @@ def quarterly_business_review(spark, root):
 
 
 def surrogate_keys(spark, root):
-    return analyses.surrogate_keys(revenue_fact(spark, root))
+    return analyses.surrogate_keys(model_revenue_fact(spark, root))
 
 
-def customer_history_snapshot(spark, root):
+def _customer_history(spark, root) -> DataFrame:
     return history.replay_customer_history(_bronze(spark, root).customer_details)
 
 
+def customer_history_snapshot(spark, root):
+    """The stored customer history after all loads."""
+    return _stored(spark, _customer_history(spark, root), "customer_history")
+
+
+def customer_history_applied_daily(spark, root):
+    """The stored customer history after one run of the daily job per day of
+    loads, with the days that opened and closed each version."""
+    customers = _bronze(spark, root).customer_details
+    path = run_dir(spark, "customer_history_daily")
+    days = customers.select(F.to_date("loaded_at").alias("day")).distinct().dropna().collect()
+    for day in sorted(r.day for r in days):
+        pipeline.update_customer_history(spark, customers, path, day)
+    stored = pipeline.read_history(spark, path)
+    return spark.createDataFrame([], history.CUSTOMER_HISTORY_BY_DAY) if stored is None else stored
+
+
 def availability_history_snapshot(spark, root):
     return history.replay_availability_history(
         _bronze(spark, root).config_model_region_availability)
 
 
 def segment_as_of(spark, root):
-    hist = customer_history_snapshot(spark, root)
+    hist = _customer_history(spark, root)
     return analyses.segment_as_of(revenue_fact(spark, root), hist)
 
 
@@ -242,11 +271,11 @@ def token_usage_customer_monthly(spark, root):
 
 
 def token_usage_model_weekly(spark, root):
-    return usage_marts.token_usage_model_weekly(minute_fact(spark, root))
+    return usage_marts.token_usage_model_weekly(model_minute_fact(spark, root))
 
 
 def token_usage_model_monthly(spark, root):
-    return usage_marts.token_usage_model_monthly(minute_fact(spark, root))
+    return usage_marts.token_usage_model_monthly(model_minute_fact(spark, root))
 
 
 def staged_requests(spark, root) -> DataFrame:
@@ -267,11 +296,11 @@ def approx_daily_active_accounts(spark, root):
 
 
 def error_rate_alerts(spark, root):
-    return analyses.error_rate_alerts(minute_fact(spark, root))
+    return analyses.error_rate_alerts(model_minute_fact(spark, root))
 
 
 def govcloud_split(spark, root):
-    return analyses.govcloud_split(revenue_fact(spark, root), minute_fact(spark, root))
+    return analyses.govcloud_split(model_revenue_fact(spark, root), model_minute_fact(spark, root))
 
 
 def revenue_usage_reconciliation(spark, root):
@@ -308,9 +337,23 @@ def effective_rate_limits(spark, root):
         b.quota_customer_rate_limit_adjustments, as_of)
 
 
+def _minutes_and_limits(spark, root) -> tuple[DataFrame, DataFrame]:
+    """Requests per account route and minute, counted once, and the limits of
+    their routes."""
+    b, as_of = _ctx(spark, root)
+    minutes = materialize(analyses.route_minutes(staged_requests(spark, root)))
+    return minutes, analyses.effective_rate_limits(
+        minutes, b.quota_default_rate_limits, b.quota_customer_rate_limit_adjustments, as_of)
+
+
 def quota_headroom(spark, root):
-    return analyses.quota_headroom(staged_requests(spark, root),
-                                   effective_rate_limits(spark, root))
+    return analyses.quota_headroom(*_minutes_and_limits(spark, root))
+
+
+def customer_health_monthly(spark, root):
+    """Revenue, usage, errors and use of rate limits per account and month."""
+    monthly = revenue_marts.customer_revenue_monthly(revenue_fact(spark, root))
+    return reports.customer_health_monthly(monthly, *_minutes_and_limits(spark, root))
 
 
 def quota_request_backlog(spark, root):
@@ -345,7 +388,7 @@ def _churn_features(spark, root) -> DataFrame:
 
 
 def churn_scores(spark, root):
-    features = _churn_features(spark, root)
+    features = materialize(_churn_features(spark, root))
     return conform(churn.churn_scores(features, run_dir(spark, "churn_model")),
                    churn.CHURN_SCORES)
 
@@ -403,7 +446,7 @@ def negative_revenue_months(spark, root):
 
 
 def nonpositive_revenue_rows(spark, root):
-    return quality.nonpositive_revenue_rows(revenue_fact(spark, root))
+    return quality.nonpositive_revenue_rows(model_revenue_fact(spark, root))
 
 
 def table_row_counts(spark, root):
@@ -442,18 +485,8 @@ def run_checks(spark, root):
 def store_test_failures(spark, root):
     """Failing rows of the audited tests, stored per test; returns one row
     per stored test with its failing-row count."""
-    fact = materialize(revenue_fact(spark, root))
-    staged = staged_tables(spark, root)
-    audited = {
-        "negative_revenue_months": quality.negative_revenue_months(
-            revenue_marts.customer_revenue_monthly(fact)),
-        "nonpositive_revenue_rows": quality.nonpositive_revenue_rows(fact),
-        "unique_revenue_month_account": quality.check_unique_combination(
-            revenue_marts.customer_revenue_monthly(fact), ["account_id", "month_start_date"]),
-        "orphan_revenue_accounts": quality.check_relationships(
-            staged["stg_revenue_account_daily"], "account_id",
-            staged["stg_customer_details"], "account_id"),
-    }
+    monthly = materialize(revenue_marts.customer_revenue_monthly(revenue_fact(spark, root)))
+    audited = checks.audited_failures(monthly, stg_customer_details(spark, root))
     written = quality.store_failures(audited, run_dir(spark, "test_failures"))
     parts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("failing_rows"))
              .select(F.lit(name).alias("test_name"), F.lit(path).alias("stored_at"),
@@ -464,7 +497,7 @@ def store_test_failures(spark, root):
     return out
 
 
-def daily_build(spark, root):
-    """The scheduled daily job into a fresh output folder; returns the
-    built tables with their row counts."""
-    return pipeline.daily_build(spark, root, run_dir(spark, "daily_build"), run_as_of(spark))
+def daily_build(spark, root, out_dir: str):
+    """The scheduled daily job, stopped by stale sources; returns the built
+    tables with their row counts. A later run refreshes the tables in ``out_dir``."""
+    return pipeline.daily_build(spark, root, out_dir, run_as_of(spark), stop_on_stale=True)

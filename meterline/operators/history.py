@@ -35,6 +35,7 @@ CUSTOMER_HISTORY = (
     "vertical string, account_size string, is_active boolean, date_updated timestamp_ntz, "
     "scd_id string, updated_at timestamp_ntz, valid_from timestamp_ntz, "
     "valid_to timestamp_ntz")
+CUSTOMER_HISTORY_BY_DAY = CUSTOMER_HISTORY + ", opened_on date, closed_on date"
 AVAILABILITY_HISTORY = (
     "model_variant string, source_region string, deployed_at timestamp_ntz, "
     "is_active boolean, snapshot_date date, source_file string, loaded_at timestamp_ntz, "
@@ -116,6 +117,27 @@ def current_rows_up_to(customers: DataFrame, end: dt.datetime) -> DataFrame:
             .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
 
 
+def apply_customer_day(history: DataFrame | None, customers: DataFrame, day: dt.date) -> DataFrame:
+    """The history after the run of ``day``, which sees rows loaded up to its
+    end, with the days whose runs opened and closed each version.
+
+    Only rows loaded since the last day that opened a version are read: an
+    account without any presents the row it presented then. A repeated run,
+    also of an earlier day, changes nothing.
+    """
+    on_day = {"opened_on": F.lit(day), "closed_on": F.when(F.col("valid_to").isNotNull(), F.lit(day))}
+    end = dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1)
+    if history is None:
+        return apply_customer_load(None, current_rows_up_to(customers, end)).withColumns(on_day)
+    last = history.agg(F.max("opened_on")).first()[0]
+    rows = customers if last is None else customers.where(F.col("loaded_at") >= ts_lit(last))
+    known = history.select("scd_id", "opened_on", "closed_on")
+    return (apply_customer_load(history.drop("opened_on", "closed_on"), current_rows_up_to(rows, end))
+            .join(known, "scd_id", "left")
+            .withColumns({c: F.coalesce(F.col(c), value) for c, value in on_day.items()})
+            .select(*history.columns))
+
+
 # ---------------------------------------------------------------------------
 # By checked columns
 

@@ -186,6 +186,14 @@ class AntiJoinCheck:
     severity: str = "warn"
 
 
+@dataclass(frozen=True)
+class UniqueCheck:
+    """A test that no key of ``columns`` occurs twice."""
+    model: str
+    columns: tuple[str, ...]
+    severity: str = "error"
+
+
 def _grade(failures: Column, severity: str, warn_after=None, error_after=None) -> Column:
     if warn_after is None and error_after is None:
         level = F.lit("fail" if severity == "error" else "warn")
@@ -204,11 +212,13 @@ RUN_CHECKS = ("model_name string, check_name string, severity string, failures b
 
 
 def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
-               relationships: Sequence[AntiJoinCheck] = ()) -> DataFrame:
+               relationships: Sequence[AntiJoinCheck] = (),
+               uniques: Sequence[UniqueCheck] = ()) -> DataFrame:
     """Failure counts and pass / warn / fail per check.
 
     All predicate checks on one table are counted in a single aggregate of
-    ``count_if`` columns (one scan), then unpivoted to one row per check.
+    ``count_if`` columns (one scan), then unpivoted to one row per check. All
+    relationships of a table are looked up from one count of its keys.
     """
     by_model: dict[str, list[Check]] = {}
     for c in checks:
@@ -224,15 +234,30 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
                          .alias("status"))
                 for i, c in enumerate(model_checks)]
         parts.append(counts.select(F.explode(F.array(*rows)).alias("s")).select("s.*"))
+    child_cols: dict[str, list[str]] = {}
+    for r in relationships:
+        child_cols.setdefault(r.model, []).append(r.child_col)
+
+    def result(model: str, name: str, severity: str, failures: DataFrame) -> DataFrame:
+        return failures.select(
+            F.lit(model).alias("model_name"), F.lit(name).alias("check_name"),
+            F.lit(severity).alias("severity"), "failures",
+            _grade(F.col("failures"), severity).alias("status"))
+
     for r in relationships:
-        # Keys are counted first, so the join meets each key once, not each row.
-        keys = tables[r.model].groupBy(r.child_col).agg(F.count(F.lit(1)).alias("rows"))
-        failures = check_relationships(keys, r.child_col, r.parent, r.parent_col).agg(
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
-        parts.append(failures.select(
-            F.lit(r.model).alias("model_name"), F.lit(r.name).alias("check_name"),
-            F.lit(r.severity).alias("severity"), "failures",
-            _grade(F.col("failures"), r.severity).alias("status")))
+        # The same aggregate for every relationship of a table, so Spark
+        # shuffles its keys once; an outer join is never pushed below it.
+        keys = tables[r.model].groupBy(*child_cols[r.model]).agg(F.count(F.lit(1)).alias("_rows"))
+        known = r.parent.select(F.col(r.parent_col).alias("_parent")).distinct()
+        orphan = F.col(r.child_col).isNotNull() & F.col("_parent").isNull()
+        parts.append(result(r.model, r.name, r.severity, keys.join(
+            known, F.col(r.child_col) == F.col("_parent"), "left").agg(
+            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("failures"))))
+    for u in uniques:
+        repeated = (check_unique(tables[u.model], u.columns[0]) if len(u.columns) == 1
+                    else check_unique_combination(tables[u.model], u.columns))
+        parts.append(result(u.model, "unique_" + "_".join(u.columns), u.severity,
+                            repeated.agg(F.count(F.lit(1)).alias("failures"))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

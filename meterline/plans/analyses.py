@@ -37,7 +37,8 @@ def effective_rate_limits(requests: DataFrame, defaults: DataFrame, adjustments:
                           as_of) -> DataFrame:
     """Limits in force per account route on ``as_of``.
 
-    ``requests`` are staged request rows; ``defaults`` and ``adjustments``
+    ``requests`` are staged requests or their :func:`route_minutes`;
+    ``defaults`` and ``adjustments``
     are the raw quota tables. An adjustment of the route's latest adjustment
     snapshot that has started and not expired overrides the default of the
     model, scope and region's latest default snapshot.
@@ -87,7 +88,8 @@ def route_minutes(requests: DataFrame) -> DataFrame:
     """Requests and tokens per account route and minute, across inference
     regions, traffic types and model types."""
     return requests.groupBy(*RATE_ROUTE, "minute_timestamp").agg(
-        F.count(F.lit(1)).alias("requests"), F.sum("total_tokens").alias("tokens"))
+        F.count(F.lit(1)).alias("requests"), F.sum("total_tokens").alias("tokens"),
+        F.count_if("is_error").alias("errors"))
 
 
 QUOTA_HEADROOM = (
@@ -97,9 +99,10 @@ QUOTA_HEADROOM = (
     "rpm_breach_minutes bigint, tpm_breach_minutes bigint")
 
 
-def quota_headroom(requests: DataFrame, limits: DataFrame) -> DataFrame:
-    """Peak per-minute load of each account route against its limits."""
-    per_route = (route_minutes(requests)
+def quota_headroom(minutes: DataFrame, limits: DataFrame) -> DataFrame:
+    """Peak per-minute load of each account route against its limits, from
+    :func:`route_minutes`."""
+    per_route = (minutes
                  .join(limits.select(*RATE_ROUTE, "rpm_limit", "tpm_limit"),
                        on=list(RATE_ROUTE), how="left")
                  .groupBy(*RATE_ROUTE).agg(

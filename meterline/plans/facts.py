@@ -49,18 +49,25 @@ USAGE_MINUTE_KEY = (
 )
 
 
-def revenue_daily_fact(revenue: DataFrame, customers: DataFrame, models: DataFrame,
+def _conform_fact(enriched: DataFrame, customers: DataFrame | None, ddl: str) -> DataFrame:
+    """The declared fact columns, without customer attributes if none were joined."""
+    if customers is not None:
+        return conform(enriched, ddl)
+    return conform(enriched.withColumns({c: F.lit(None) for c in CUSTOMER_COLS}), ddl).drop(*CUSTOMER_COLS)
+
+
+def revenue_daily_fact(revenue: DataFrame, customers: DataFrame | None, models: DataFrame,
                        regions: DataFrame) -> DataFrame:
     """Staged revenue with current customer, latest model and region
     attributes, plus ``net_revenue`` = gross - savings - discount (NULL
-    deductions count as 0)."""
+    deductions count as 0). Without ``customers`` their attributes are left out."""
     enriched = enrich_dimensions(
-        revenue, current_customers(customers), latest_model_config(models), regions,
-        customer_cols=CUSTOMER_COLS)
+        revenue, None if customers is None else current_customers(customers),
+        latest_model_config(models), regions, customer_cols=CUSTOMER_COLS)
     net = (F.col("total_gross_revenue")
            - F.coalesce(F.col("savings_plan_amount"), F.lit(0))
            - F.coalesce(F.col("discount_amount"), F.lit(0)))
-    return conform(enriched.withColumn("net_revenue", net), REVENUE_DAILY_FACT)
+    return _conform_fact(enriched.withColumn("net_revenue", net), customers, REVENUE_DAILY_FACT)
 
 
 def union_feeds(*feeds: DataFrame) -> DataFrame:
@@ -88,18 +95,20 @@ def rollup_minutes(requests: DataFrame) -> DataFrame:
     }))
 
 
-def token_usage_minute_fact(requests: DataFrame, customers: DataFrame, models: DataFrame,
+def token_usage_minute_fact(requests: DataFrame, customers: DataFrame | None, models: DataFrame,
                             regions: DataFrame) -> DataFrame:
     """Per-minute usage from staged requests (both logs stacked).
 
     Missing customer attributes read 'Unknown'; model and region attributes
-    stay NULL when the lookup has no row.
+    stay NULL when the lookup has no row. Without ``customers`` their attributes
+    are left out.
     """
     minutes = rollup_minutes(requests)
     enriched = enrich_dimensions(
-        minutes, current_customers(customers), latest_model_config(models), regions,
-        customer_cols=CUSTOMER_COLS, customer_default="Unknown")
-    return conform(enriched, TOKEN_USAGE_MINUTE_FACT)
+        minutes, None if customers is None else current_customers(customers),
+        latest_model_config(models), regions, customer_cols=CUSTOMER_COLS,
+        customer_default="Unknown")
+    return _conform_fact(enriched, customers, TOKEN_USAGE_MINUTE_FACT)
 
 
 # ---------------------------------------------------------------------------
@@ -112,20 +121,22 @@ def staged_requests(bronze: Bronze, as_of) -> DataFrame:
         staging.stg_token_usage_open_source(bronze.inference_user_token_usage_open_source, as_of))
 
 
-def build_revenue_daily_fact(bronze: Bronze, as_of, revenue: DataFrame | None = None) -> DataFrame:
+def build_revenue_daily_fact(bronze: Bronze, as_of, revenue: DataFrame | None = None,
+                             with_customers: bool = True) -> DataFrame:
     raw = bronze.revenue_account_daily if revenue is None else revenue
     return revenue_daily_fact(
         staging.stg_revenue_account_daily(raw, as_of),
-        staging.stg_customer_details(bronze.customer_details),
+        staging.stg_customer_details(bronze.customer_details) if with_customers else None,
         staging.stg_config_model_dimensions(bronze.config_model_dimensions),
         bronze.region_mapping)
 
 
 def build_token_usage_minute_fact(bronze: Bronze, as_of,
-                                  requests: DataFrame | None = None) -> DataFrame:
+                                  requests: DataFrame | None = None,
+                                  with_customers: bool = True) -> DataFrame:
     staged = staged_requests(bronze, as_of) if requests is None else requests
     return token_usage_minute_fact(
         staged,
-        staging.stg_customer_details(bronze.customer_details),
+        staging.stg_customer_details(bronze.customer_details) if with_customers else None,
         staging.stg_config_model_dimensions(bronze.config_model_dimensions),
         bronze.region_mapping)

@@ -1,19 +1,19 @@
 """The scheduled daily build, in dependency order.
 
 1. freshness of every source (optionally stopping the build on an error);
-2. staging of every raw table;
+2. the tests of the raw and staged tables;
 3. both facts, incrementally: rows from the stored maximum minus a seven-day
    lookback are recomputed and replace their keys (delete+insert), touching
-   only the partitions they fall in;
+   only the partitions they fall in; then their tests;
 4. the eleven marts, read from the stored facts: the periodic ones are
    refreshed from a cutoff on (priors seeded from the stored rows), the
-   year-to-date ones rebuilt;
-5. both histories, merging today's customers and every availability snapshot
-   not applied yet, each state stored as a new version;
-6. the declared test suite.
+   year-to-date ones rebuilt; then their tests;
+5. both histories, merging the customers loaded since the last run and every
+   availability snapshot not applied yet, each state stored as a new version.
 
-Every table is written below ``out_dir``; the result lists them with their
-row counts.
+With ``block_on_failures`` a table with a failed error-level test stops what is
+built from it; the stored tables then stay as they were. Every table is written
+below ``out_dir``; the result lists them with their row counts.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from meterline.operators.incremental import (
 from meterline.plans import analyses, checks, facts, refresh, revenue_marts, usage_marts
 from meterline.session import materialize
 from meterline.sources.bronze import Bronze
+from meterline.sources.schemas import BRONZE_DDL
 
 LOOKBACK = dt.timedelta(days=7)
 REVENUE_KEY = ("account_id", "model_variant", "source_region", "revenue_date")
@@ -140,12 +141,19 @@ def periodic_marts(fact: DataFrame, minutes: DataFrame) -> dict[str, tuple]:
     return specs
 
 
-def _history(spark: SparkSession, path: str) -> DataFrame | None:
+def read_history(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version of a stored history, if there is one."""
     version = latest_version(spark, path)
     return None if version is None else spark.read.parquet(version)
 
 
+def update_customer_history(spark: SparkSession, customers: DataFrame, path: str, day: dt.date) -> str:
+    """The daily run for customers: store the history with the loads up to the
+    end of ``day`` as a new version, and return its folder. Until it is complete,
+    readers find the version before."""
+    return write_version(history.apply_customer_day(read_history(spark, path), customers, day), path)
+
+
 def unapplied_snapshots(stored: DataFrame | None, loads: DataFrame) -> list[dt.date]:
     """Dates of the availability snapshots from the history's last change on,
     oldest first. Applying the last one again changes nothing."""
@@ -154,56 +162,106 @@ def unapplied_snapshots(stored: DataFrame | None, loads: DataFrame) -> list[dt.d
     return [d for d in dates if last is None or d >= last.date()]
 
 
+_DIMENSIONS = ("region_mapping", "config_model_dimensions", "stg_config_model_dimensions",
+               "customer_details", "stg_customer_details")
+# Tested tables that each built table is derived from; marts add their fact.
+FACT_PARENTS = {
+    "revenue_daily_fact": ("revenue_account_daily", "stg_revenue_account_daily", *_DIMENSIONS),
+    "token_usage_minute_fact": (
+        "inference_user_token_usage_proprietary", "inference_user_token_usage_open_source",
+        "stg_token_usage_proprietary", "stg_token_usage_open_source", *_DIMENSIONS),
+}
+HISTORY_PARENTS = {"customer_history": ("customer_details",),
+                   "availability_history": ("config_model_region_availability",)}
+
+
+class Build:
+    """What one run has written, skipped and found failing."""
+
+    def __init__(self, spark: SparkSession, out: str, block_on_failures: bool):
+        self.spark, self.out, self.blocking = spark, out, block_on_failures
+        self.written: dict[str, str] = {}
+        self.stopped: set[str] = set()  # failed or skipped tables
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.written[name])
+
+    def may_build(self, name: str, parents) -> bool:
+        """Whether no parent failed or was skipped; else skips the table."""
+        if self.stopped.intersection(parents):
+            self.stopped.add(name)
+            return False
+        return True
+
+    def test(self, layer: str, tables: dict[str, DataFrame], models) -> None:
+        """Store the results of the declared tests of ``models``."""
+        models = [m for m in models if m in checks.NOT_NULL]
+        if not models:
+            return
+        path = f"{self.out}/test_results/layer={layer}"
+        write_table(checks.declared_suite(tables, models), path)
+        self.written["test_results"] = f"{self.out}/test_results"
+        if self.blocking:
+            # At most one row per tested table.
+            failed = self.spark.read.parquet(path).where("status = 'fail'").select("model_name").distinct()
+            self.stopped.update(r.model_name for r in failed.collect())
+
+
 def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
-                stop_on_stale: bool = False) -> DataFrame:
+                stop_on_stale: bool = False, block_on_failures: bool = False) -> DataFrame:
     bronze = Bronze(spark, root)
     out = out_dir.rstrip("/")
-    written: dict[str, str] = {}
+    build = Build(spark, out, block_on_failures)
+    written = build.written
 
     freshness = quality.source_freshness(
         {n: bronze.table(n) for n in quality.FRESHNESS_LIMITS}, as_of)
     write_table(freshness, f"{out}/source_freshness")
     written["source_freshness"] = f"{out}/source_freshness"
     if stop_on_stale:
-        quality.freshness_gate(spark.read.parquet(f"{out}/source_freshness"))
-
-    refresh_revenue_fact(spark, bronze, as_of, f"{out}/revenue_daily_fact")
-    refresh_minute_fact(spark, bronze, as_of, f"{out}/token_usage_minute_fact")
-    written["revenue_daily_fact"] = f"{out}/revenue_daily_fact"
-    written["token_usage_minute_fact"] = f"{out}/token_usage_minute_fact"
-    fact = spark.read.parquet(f"{out}/revenue_daily_fact")
-    minutes = spark.read.parquet(f"{out}/token_usage_minute_fact")
-
+        quality.freshness_gate(build.table("source_freshness"))
+
+    tables = {name: bronze.table(name) for name in checks.NOT_NULL if name in BRONZE_DDL}
+    tables |= staging.stage_all(bronze, as_of, tables["resource_model_instance_allocation"])
+    build.test("sources", tables, list(tables))
+
+    for name, refresh_fact in (("revenue_daily_fact", refresh_revenue_fact),
+                               ("token_usage_minute_fact", refresh_minute_fact)):
+        if build.may_build(name, FACT_PARENTS[name]):
+            refresh_fact(spark, bronze, as_of, f"{out}/{name}")
+            written[name] = f"{out}/{name}"
+            tables[name] = build.table(name)
+    build.test("facts", tables, [n for n in FACT_PARENTS if n in written])
+
+    fact, minutes = (tables.get(name) for name in FACT_PARENTS)
+    marts = []
     for name, spec in periodic_marts(fact, minutes).items():
-        refresh_periodic_mart(spark, f"{out}/{name}", *spec)
-        written[name] = f"{out}/{name}"
-    for name, df in {
-            "customer_revenue_ytd": revenue_marts.customer_revenue_ytd(fact, as_of),
-            "model_revenue_ytd": revenue_marts.model_revenue_ytd(fact, as_of)}.items():
-        write_table(df, f"{out}/{name}")
-        written[name] = f"{out}/{name}"
-
-    cust_path = f"{out}/customer_history"
-    current = history.current_rows_up_to(bronze.customer_details,
-                                         dt.datetime.combine(as_of.date(), dt.time()) +
-                                         dt.timedelta(days=1))
-    written["customer_history"] = write_version(
-        history.apply_customer_load(_history(spark, cust_path), current), cust_path)
-
-    avail_path = f"{out}/availability_history"
-    avail = bronze.config_model_region_availability
-    state = _history(spark, avail_path)
-    for date in unapplied_snapshots(state, avail):
-        load = avail.where(F.col("snapshot_date") == F.lit(date)).dropDuplicates(
-            list(history.AVAILABILITY_KEY))
-        state = materialize(history.apply_availability_load(
-            state, load, dt.datetime.combine(date, dt.time())))
-    if state is not None:
-        written["availability_history"] = write_version(state, avail_path)
-
-    staged = staging.stage_all(bronze, as_of)
-    write_table(checks.declared_suite(staged), f"{out}/test_results")
-    written["test_results"] = f"{out}/test_results"
-
-    return analyses.table_row_counts(
-        {name: spark.read.parquet(path) for name, path in written.items()})
+        if build.may_build(name, ["revenue_daily_fact" if "revenue" in name else "token_usage_minute_fact"]):
+            refresh_periodic_mart(spark, f"{out}/{name}", *spec)
+            written[name] = f"{out}/{name}"
+            tables[name] = build.table(name)
+            marts.append(name)
+    for name, mart in (("customer_revenue_ytd", revenue_marts.customer_revenue_ytd),
+                       ("model_revenue_ytd", revenue_marts.model_revenue_ytd)):
+        if build.may_build(name, ["revenue_daily_fact"]):
+            write_table(mart(fact, as_of), f"{out}/{name}")
+            written[name] = f"{out}/{name}"
+    build.test("marts", tables, marts)
+
+    if build.may_build("customer_history", HISTORY_PARENTS["customer_history"]):
+        written["customer_history"] = update_customer_history(
+            spark, bronze.customer_details, f"{out}/customer_history", as_of.date())
+
+    if build.may_build("availability_history", HISTORY_PARENTS["availability_history"]):
+        avail_path = f"{out}/availability_history"
+        avail = bronze.config_model_region_availability
+        state = read_history(spark, avail_path)
+        for date in unapplied_snapshots(state, avail):
+            load = avail.where(F.col("snapshot_date") == F.lit(date)).dropDuplicates(
+                list(history.AVAILABILITY_KEY))
+            state = materialize(history.apply_availability_load(
+                state, load, dt.datetime.combine(date, dt.time())))
+        if state is not None:
+            written["availability_history"] = write_version(state, avail_path)
+
+    return analyses.table_row_counts({name: build.table(name) for name in written})

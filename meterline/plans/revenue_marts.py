@@ -158,10 +158,12 @@ def revenue_by_period(fact: DataFrame, level: str, period: Period) -> DataFrame:
     and source region (``level='model'``).
 
     Averages, maxima and minima are over fact rows, not day totals. Prior
-    values come from the series' previous period with data.
+    values come from the series' previous period with data. Columns keep the
+    types they were computed with, so that a contract can refuse a changed one.
     """
     grouped = aggregate_by_period(fact, level, period)
-    return conform(with_period_changes(grouped, level, period), _periodic_ddl(level, period))
+    return with_period_changes(grouped, level, period).select(
+        *schema_of(_periodic_ddl(level, period)).names)
 
 
 def customer_revenue_weekly(fact: DataFrame) -> DataFrame:
@@ -179,8 +181,9 @@ def customer_revenue_monthly(fact: DataFrame) -> DataFrame:
 
 
 def with_placeholder_tier(monthly_v1: DataFrame) -> DataFrame:
-    return conform(monthly_v1.withColumns({
-        "revenue_tier": F.lit("test"), "revenue_rank": F.lit(1)}), CUSTOMER_REVENUE_MONTHLY)
+    return monthly_v1.withColumns({
+        "revenue_tier": F.lit("test"), "revenue_rank": F.lit(1)}).select(
+        *schema_of(CUSTOMER_REVENUE_MONTHLY).names)
 
 
 def model_revenue_weekly(fact: DataFrame) -> DataFrame:

@@ -4,15 +4,12 @@ Request logs and revenue files land as files; each stream reads them with the
 declared schema, stages them with the batch staging functions, and keeps its
 progress in a checkpoint folder, so a stopped query resumes where it left off.
 
-Windowed aggregates use event-time watermarks to bound state and run in
-update mode: each micro-batch emits the windows it changed. ``foreachBatch``
-appends those rows to the stored table under the micro-batch id (an
-append-only change log, one partition per batch, overwritten when a batch is
-replayed after a failure, so nothing is written twice). Readers resolve the
-log with :func:`read_latest`: for every key, the rows of the latest batch
-that wrote it. The write cost of a micro-batch is its own output, whatever
-the size of the table, and windows still open when the input ends are in the
-table too.
+Windowed aggregates use event-time watermarks to bound state. Per-minute usage
+is written once, when a window closes; :func:`read_usage_minutes` adds the
+windows that are still open from the stream's state. Error rates and breaches
+are wanted early: their micro-batches append the windows they changed to a
+change log (one partition per micro-batch, overwritten when it is replayed),
+and :func:`read_latest` takes the latest rows of every key.
 """
 
 from __future__ import annotations
@@ -20,14 +17,14 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterline.functions.exprs import conform, round_ratio
 from meterline.operators import staging
-from meterline.operators.incremental import path_exists, read_table
+from meterline.operators.incremental import apply_delete_insert, path_exists
 from meterline.plans.facts import USAGE_MINUTE_KEY, revenue_daily_fact
 from meterline.sources.schemas import bronze_schema
 
@@ -77,7 +74,6 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
     if not path_exists(spark, path):
         return None
     log = spark.read.schema(f"{ddl}, {BATCH} int").parquet(path)
-    from pyspark.sql import Window
     latest = F.max(BATCH).over(Window.partitionBy(*keys))
     return log.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")) \
         .drop("_latest", BATCH)
@@ -94,7 +90,8 @@ def start_usage_minute_stream(spark: SparkSession, source: str, table_path: str,
                               available_now: bool = True,
                               max_files_per_trigger: int = 14) -> StreamingQuery:
     """Per-minute usage from arriving request files, one-minute event-time
-    windows, ``lateness`` of allowed delay; rows are replaced on the grain."""
+    windows, ``lateness`` of allowed delay. Each window is written once, when
+    it closes; see :func:`read_usage_minutes`."""
     staged = staged_request_stream(read_request_stream(spark, source, max_files_per_trigger),
                                    as_of)
     counts = (staged.withWatermark("event_time", lateness)
@@ -105,14 +102,91 @@ def start_usage_minute_stream(spark: SparkSession, source: str, table_path: str,
                    F.count_if(F.col("is_error")).alias("error_count"))
               .withColumn("minute_timestamp", F.col("w.start").cast("timestamp_ntz"))
               .drop("w"))
-    rows = conform(counts, STREAM_USAGE_MINUTE)
-    writer = (rows.writeStream.outputMode("update")
+    writer = (conform(counts, STREAM_USAGE_MINUTE).writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_log_to(table_path)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def open_usage_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that the per-minute usage stream has counted but not yet
+    closed, read from the state in its checkpoint folder."""
+    # The state names its counts alike, so they are told apart by position.
+    counts = F.col("value").cast("struct<request_count:bigint,total_tokens:bigint,error_count:bigint>")
+    state = spark.read.format("statestore").load(checkpoint).select("key.*", counts.alias("counts"))
+    keys = [c for c in USAGE_MINUTE_KEY if c != "minute_timestamp"]
+    return conform(state.toDF(*keys, "w", "counts").select("*", "counts.*").withColumn(
+        "minute_timestamp", F.col("w.start").cast("timestamp_ntz")), STREAM_USAGE_MINUTE)
+
+
+def read_usage_minutes(spark: SparkSession, table_path: str, checkpoint: str) -> DataFrame:
+    """Per-minute usage of everything the stopped stream has read: the stored,
+    closed windows and those still open."""
+    still_open = open_usage_windows(spark, checkpoint)
+    if not path_exists(spark, table_path):
+        return still_open
+    closed = spark.read.schema(f"{STREAM_USAGE_MINUTE}, {BATCH} int").parquet(table_path)
+    return closed.drop(BATCH).unionByName(still_open)
+
+
+def newest_before_load(requests: DataFrame) -> DataFrame:
+    """Per ``loaded_at``, the greatest event time among requests loaded
+    strictly earlier (``newest``), NULL for the first load.
+
+    The running maximum is taken within each hour of loads and over the hours
+    before it, so no task sees more than an hour's distinct load times.
+    """
+    loads = (requests.groupBy("loaded_at").agg(F.max("event_timestamp").alias("of_load"))
+             .withColumn("hour", F.date_trunc("hour", "loaded_at")))
+    # One row per hour of the retention period.
+    hours = loads.groupBy("hour").agg(F.max("of_load").alias("of_hour")).select(
+        "hour", F.max("of_hour").over(Window.orderBy("hour").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("before_hour"))
+    within = Window.partitionBy("hour").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    return (loads.withColumn("in_hour", F.max("of_load").over(within)).join(hours, "hour")
+            .select("loaded_at", F.greatest("in_hour", "before_hour").alias("newest")))
+
+
+STREAM_EXACTNESS = (
+    "account_id string, model_variant string, model_type string, source_region string, "
+    "inference_region string, inference_scope string, traffic_type string, "
+    "minute_timestamp timestamp_ntz, fact_requests bigint, fact_tokens bigint, fact_errors bigint, "
+    "on_time_requests bigint, must_match boolean, streamed_requests bigint, streamed_tokens bigint, "
+    "streamed_errors bigint, rule_holds boolean")
+
+
+def compare_stream_with_batch(requests: DataFrame, streamed: DataFrame,
+                              lateness: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Streamed per-minute counts beside those of all staged ``requests``.
+
+    A request is on time if its event is at most ``lateness`` behind the newest
+    event loaded before it. The stream may leave out late requests and nothing
+    else, so each of its counts lies between that of the on-time requests and
+    the full one; ``rule_holds`` says so per row.
+    """
+    on_time = F.col("newest").isNull() | (F.col("event_timestamp") >= F.col("newest") - F.lit(lateness))
+    error = F.col("is_error").cast("int")
+    counts = (requests.join(newest_before_load(requests), "loaded_at")
+              .groupBy(*USAGE_MINUTE_KEY)
+              .agg(F.count(F.lit(1)).alias("fact_requests"), F.sum("total_tokens").alias("fact_tokens"),
+                   F.sum(error).alias("fact_errors"), F.count_if(on_time).alias("on_time_requests"),
+                   F.sum(F.when(on_time, F.col("total_tokens")).otherwise(0)).alias("on_time_tokens"),
+                   F.sum(F.when(on_time, error).otherwise(0)).alias("on_time_errors")))
+    other = streamed.select(
+        *[F.col(c).alias(f"_{c}") for c in USAGE_MINUTE_KEY], F.col("request_count").alias("streamed_requests"),
+        F.col("total_tokens").alias("streamed_tokens"), F.col("error_count").alias("streamed_errors"))
+    same_key, holds = F.lit(True), F.lit(True)
+    for c in USAGE_MINUTE_KEY:
+        same_key = same_key & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    for c in ("requests", "tokens", "errors"):
+        holds = holds & F.col(f"streamed_{c}").between(F.col(f"on_time_{c}"), F.col(f"fact_{c}"))
+    return conform(counts.join(other, same_key, "left")
+                   .fillna(0, subset=["streamed_requests", "streamed_tokens", "streamed_errors"])
+                   .withColumns({"must_match": F.col("on_time_requests") == F.col("fact_requests"),
+                                 "rule_holds": holds}), STREAM_EXACTNESS)
+
+
 STREAM_HOURLY_ERROR_RATES = (
     "model_variant string, window_start timestamp_ntz, requests bigint, errors bigint, "
     "error_rate_pct decimal(28,2), is_hot boolean")
@@ -153,33 +227,28 @@ def start_rate_limit_breach_stream(spark: SparkSession, source: str, limits: Dat
                                    max_files_per_trigger: int = 14) -> StreamingQuery:
     """Route-minutes whose requests exceed the route's effective RPM limit.
 
-    ``limits`` is a static table (one row per route); the stream joins it
-    before aggregating (a stateless stream-static join), so the limit is a
-    grouping column of each route-minute.
+    ``limits`` is a stored table with one row per route. Requests are counted
+    first, so each micro-batch looks up its changed route-minutes only.
     """
     staged = staged_request_stream(read_request_stream(spark, source, max_files_per_trigger),
                                    as_of)
     lim = limits.where(F.col("rpm_limit").isNotNull()).select(*RATE_ROUTE, "rpm_limit")
-    joined = staged.join(lim, on=list(RATE_ROUTE), how="inner")
-    counts = (joined.withWatermark("event_time", lateness)
-              .groupBy(*RATE_ROUTE, "rpm_limit", F.window("event_time", "1 minute").alias("w"))
-              .agg(F.count(F.lit(1)).alias("requests"))
-              .withColumn("minute_timestamp", F.col("w.start").cast("timestamp_ntz")).drop("w"))
-    rows = conform(counts.withColumn("excess", F.col("requests") - F.col("rpm_limit")),
-                   STREAM_RATE_LIMIT_BREACHES)
+    rows = (staged.withWatermark("event_time", lateness)
+            .groupBy(*RATE_ROUTE, F.window("event_time", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("requests"))
+            .withColumn("minute_timestamp", F.col("w.start").cast("timestamp_ntz")).drop("w"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Counts only grow, so a breach stays a breach; other updated
-        # route-minutes are dropped from the batch.
-        append_batch(batch.where(F.col("excess") > 0), table_path, batch_id)
+        # Counts only grow, so a breach stays a breach.
+        excess = F.col("requests") - F.col("rpm_limit")
+        breaches = batch.join(lim, list(RATE_ROUTE)).withColumn("excess", excess).where("excess > 0")
+        append_batch(conform(breaches, STREAM_RATE_LIMIT_BREACHES), table_path, batch_id)
     writer = (rows.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-
-
 def start_dedup_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                        delay: dt.timedelta = dt.timedelta(days=7), available_now: bool = True,
                        max_files_per_trigger: int = 14) -> StreamingQuery:
@@ -195,7 +264,6 @@ def start_dedup_stream(spark: SparkSession, source: str, table_path: str, checkp
     raw = read_request_stream(spark, source, max_files_per_trigger).drop("_file")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
         batch = batch.persist()
         with_id = batch.where(F.col("request_id").isNotNull())
         first = (with_id.withColumn("_rn", F.row_number().over(
@@ -233,14 +301,14 @@ def start_revenue_refresh_stream(spark: SparkSession, source: str, customers: Da
                                  checkpoint: str, as_of, available_now: bool = True,
                                  max_files_per_trigger: int = 100) -> StreamingQuery:
     """Apply arriving revenue files, in arrival order, to the stored daily
-    revenue fact: read through :func:`read_latest` on the full grain (NULL
-    parts equal), each grain holds the rows of the last file containing it."""
+    revenue fact, partitioned by month: each batch removes the stored rows whose
+    full grain (NULL parts equal) it holds, then adds its own. A replayed batch
+    leaves the same rows."""
     raw = (spark.readStream.schema(bronze_schema("revenue_account_daily"))
            .option("maxFilesPerTrigger", max_files_per_trigger)
            .option("recursiveFileLookup", "true").parquet(source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Window
         # Files arrive in ascending source_file order (rows without a file name
         # last); of several files in one batch, the last file holding a grain
         # wins.
@@ -251,7 +319,9 @@ def start_revenue_refresh_stream(spark: SparkSession, source: str, customers: Da
             order.eqNullSafe(F.col("_latest"))).drop("_latest")
         fact = revenue_daily_fact(staging.stg_revenue_account_daily(batch, as_of),
                                   customers, models, regions)
-        append_batch(fact, table_path, batch_id)
+        apply_delete_insert(fact.sparkSession, table_path,
+                            fact.withColumn("revenue_month", F.trunc("revenue_date", "month")),
+                            REVENUE_FULL_GRAIN, ["revenue_month"])
 
     writer = (raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
     writer = writer.trigger(availableNow=True) if available_now else writer

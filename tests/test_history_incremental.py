@@ -133,3 +133,43 @@ def test_history_laws_on_the_tables(spark, data_dir):
     opened = cust.where(F.col("valid_to").isNull()).groupBy("account_id").count()
     assert opened.where("count <> 1").count() == 0
     assert opened.count() == cust.select("account_id").distinct().count()
+
+
+def test_daily_runs_give_the_replayed_history(spark, scratch, data_dir):
+    import os
+    from meterline.plans import pipeline
+    from meterline.sources.bronze import Bronze
+    customers = Bronze(spark, os.path.join(data_dir, "odd")).customer_details
+    days = sorted(r[0] for r in customers.select(F.to_date("loaded_at")).distinct().collect())
+    for day in days:
+        pipeline.update_customer_history(spark, customers, scratch, day)
+    stored = pipeline.read_history(spark, scratch)
+    cols = ["account_id", "segment", "valid_from", "valid_to"]
+    replayed = history.replay_customer_history(customers)
+    assert sorted(map(str, stored.select(*cols).collect())) == sorted(map(str, replayed.select(*cols).collect()))
+    assert stored.where(F.col("valid_to").isNull() != F.col("closed_on").isNull()).count() == 0
+    assert stored.where("closed_on <= opened_on").count() == 0
+    for day in (days[-1], days[0]):  # repeated runs change nothing
+        pipeline.update_customer_history(spark, customers, scratch, day)
+    assert sorted(map(str, pipeline.read_history(spark, scratch).collect())) == sorted(map(str, stored.collect()))
+
+
+def test_an_interrupted_version_is_not_read(spark, scratch):
+    spark.range(3).write.parquet(f"{scratch}/00000000000000000001")
+    os_folder = f"{scratch}/00000000000000000002"  # a write that broke off left no _SUCCESS
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(os_folder)
+    assert spark.read.parquet(inc.latest_version(spark, scratch)).count() == 3
+
+
+def test_backfill_rewrites_only_the_dates_that_lack_rows(spark, scratch):
+    from meterline.plans.backfill import repair_late_dates
+    path = f"{scratch}/fact"
+    rows = [("a", 1), ("b", 1), ("c", 2), ("d", 3)]  # made-up rows: (key, day)
+    source = spark.createDataFrame([(k, dt.date(2026, 1, d)) for k, d in rows], "k string, day date")
+    inc.write_table(source.where("k in ('a', 'c')"), path, ["day"])
+    def repair():
+        return repair_late_dates(spark, "fact", path, "day", F.lit(1), source, "day", lambda late: late)
+    found = sorted((r.fact_date.day, r.rows_before, r.rows_added) for r in repair().collect())
+    assert found == [(1, 1, 1), (3, 0, 1)]
+    assert sorted((r.k, r.day.day) for r in spark.read.parquet(path).collect()) == rows
+    assert repair().count() == 0

@@ -12,8 +12,9 @@ from pyspark.sql.types import StructType
 
 from meterline import jobs
 from meterline.operators import quality
-from meterline.plans import churn
+from meterline.plans import checks, churn, revenue_marts
 from meterline.sources.bronze import Bronze
+from meterline.sources.schemas import BRONZE_DDL
 
 
 def test_checks_find_planted_faults(spark):
@@ -110,3 +111,42 @@ def test_suite_counts_planted_faults(spark):
              for r in quality.run_checks({"child": child, "parent": parent}, checks, links).collect()}
     assert found == {"not_null_id": (1, "fail"), "positive_n": (1, "fail"),
                      "known_id": (2, "warn"), "own_id": (0, "pass")}
+
+
+def test_declared_suite_covers_every_table_and_refuses_absent_ones(spark, data_dir):
+    staged = jobs.staged_tables(spark, os.path.join(data_dir, "sf0.001"))
+    with pytest.raises(KeyError):
+        checks.declared_suite(staged)
+    # made-up regions: a repeated name, an unknown territory and a missing code
+    regions = spark.createDataFrame([("r1", "AAA", "Europe", False, "x"), ("r1", None, "Moon", False, "y")],
+                                    BRONZE_DDL["region_mapping"])
+    found = {r.check_name: (r.severity, r.failures, r.status)
+             for r in checks.declared_suite(staged | {"region_mapping": regions}, ["region_mapping"]).collect()}
+    assert found["unique_source_region"] == ("error", 1, "fail")
+    assert found["accepted_values_territory"] == ("error", 1, "fail")
+    assert found["not_null_airport_code"] == ("error", 1, "fail")
+    assert found["not_null_description"] == ("error", 0, "pass")
+
+
+def test_audited_tests_keep_their_failing_rows(spark):
+    # made-up mart rows: a zero total, an unknown account and a clean row
+    monthly = spark.createDataFrame([("a", 0, 0), ("x", 5, -1), ("a", 3, 2)],
+                                    "account_id string, total_gross_revenue int, total_net_revenue int")
+    failing = checks.audited_failures(monthly, spark.createDataFrame([("a",)], "account_id string"))
+    assert {name: df.count() for name, df in failing.items()} == {
+        "relationships_account_id": 1, "positive_total_gross_revenue": 1, "no_negative_total_net_revenue": 1}
+
+
+def test_monthly_mart_with_a_changed_type_is_refused(spark, data_dir, monkeypatch):
+    build = revenue_marts.aggregate_by_period
+    monkeypatch.setattr(revenue_marts, "aggregate_by_period", lambda *args: build(*args).withColumn(
+        "active_days", F.col("active_days").cast("string")))
+    for job in (jobs.customer_revenue_monthly, jobs.customer_revenue_monthly_v1):
+        with pytest.raises(quality.ContractError, match="active_days"):
+            job(spark, os.path.join(data_dir, "sf0.001"))
+
+
+def test_reports_by_model_read_no_customers(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (jobs.model_revenue_monthly, jobs.token_usage_model_weekly, jobs.surrogate_keys):
+        assert "customer_details" not in _plan(job(spark, root))
