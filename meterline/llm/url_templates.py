@@ -1,9 +1,10 @@
 """URL filtering by rules and by what a site's path templates are known for.
 
 Pages that a rule decides are the labelled examples. Per host, paths form a
-tree of segments: segments that vary become wildcards, branches whose labels do
-not differ significantly share their counts, and a template is rejected when
-its smoothed share of blocked examples is high.
+tree of segments: segments that vary become wildcards, branches with enough
+labels to show that they are alike share their counts, and a template is
+rejected when its smoothed share of blocked examples is high. A template without
+examples is never rejected for what the rest of its host is known for.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ SMOOTHING = 2.0
 REJECTED_SHARE = 0.9
 # Deviation, in standard errors, from which a branch keeps its own counts.
 SIGNIFICANT = 1.96
+# Examples that a branch and its siblings each need for that comparison.
+COMPARABLE = 10
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -116,14 +119,16 @@ def _rejected(paths: DataFrame) -> DataFrame:
     siblings = templates.withColumn("rest", rest).groupBy("host", "rest").agg(
         F.sum("labelled").alias("all_labelled"), F.sum("blocked").alias("all_blocked"))
     judged = templates.withColumn("rest", rest).join(siblings, ["host", "rest"]).join(hosts, "host")
+    others = F.col("all_labelled") - F.col("labelled")
     pooled = F.expr("all_blocked / greatest(all_labelled, 1)")
-    error = F.sqrt(pooled * (1 - pooled) / F.greatest("labelled", F.lit(1)))
-    alike = F.abs(F.col("blocked") / F.greatest("labelled", F.lit(1)) - pooled) <= SIGNIFICANT * error
-    merged = (F.col("labelled") == 0) | alike
-    blocked = F.when(merged, F.col("all_blocked")).otherwise(F.col("blocked"))
-    labelled = F.when(merged, F.col("all_labelled")).otherwise(F.col("labelled"))
+    apart = F.abs(F.expr("blocked / greatest(labelled, 1)")
+                  - (F.col("all_blocked") - F.col("blocked")) / F.greatest(others, F.lit(1)))
+    error = F.sqrt(pooled * (1 - pooled) * (1 / F.greatest("labelled", F.lit(1)) + 1 / F.greatest(others, F.lit(1))))
+    alike = (F.least("labelled", others) >= COMPARABLE) & (apart <= SIGNIFICANT * error)
+    blocked = F.when(alike, F.col("all_blocked")).otherwise(F.col("blocked"))
+    labelled = F.when(alike, F.col("all_labelled")).otherwise(F.col("labelled"))
     share = (blocked + SMOOTHING * F.col("of_host")) / (labelled + SMOOTHING)
-    return judged.where(share >= REJECTED_SHARE).select("host", "template", F.lit(True).alias("rejected"))
+    return judged.where((F.col("labelled") > 0) & (share >= REJECTED_SHARE)).select("host", "template", F.lit(True).alias("rejected"))
 
 
 def judge(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm.neighbour_graph import NeighbourGraph
 from meterline.llm.quote_threads import rebuild_conversations
-from meterline.llm.url_templates import SITE_RULES, judge
+from meterline.llm.url_templates import SITE_RULES, Rule, judge
 from meterline.llm.warc import deduplicate, read_archives, write_archives
 
 
@@ -40,11 +40,21 @@ def test_longest_rule_decides(spark):
 
 
 def test_templates_follow_their_labels(spark):
-    pages = [(k, f"http://bad.net/es/{k}") for k in range(40)] + [(100, "http://bad.net/de/7"), (101, "http://fine.org/de/7")]
-    found = {r.page_id: r.verdict for r in judge(spark.createDataFrame(pages, "page_id long, url string"), SITE_RULES).collect()}
+    rules = (Rule.parse("block", "net/buy/a"),)
+    names = [f"{a}{b}" for a in "klmnop" for b in "qrstu"]
+    pages = [(k, f"http://bad.net/buy/a{name}") for k, name in enumerate(names)] + [
+        (100, "http://bad.net/buy/other"), (101, "http://fine.org/buy/other")]
+    found = {r.page_id: r.verdict for r in judge(spark.createDataFrame(pages, "page_id long, url string"), rules).collect()}
     assert found[100] == "block" and found[101] == "allow"
 
 
+def test_templates_without_labels_are_not_rejected(spark):
+    pages = [(k, f"http://bad.net/{('es', 'fr')[k % 2]}/{k}") for k in range(40)] + [
+        (100, "http://bad.net/de/7"), (101, "http://fine.org/de/7"), (102, "http://bad.net/en/7")]
+    found = {r.page_id: r.verdict for r in judge(spark.createDataFrame(pages, "page_id long, url string"), SITE_RULES).collect()}
+    assert found[0] == found[1] == "block" and found[100] == found[101] == found[102] == "allow"
+
+
 def test_conversations_from_quotes(spark):
     messages = [(1, "Shall we meet?\nOn Monday?"), (2, "Yes.\n\n> Shall we meet?\n> On Monday?"),
                 (3, "Fine!\n> Yes.\n>> Shall  we MEET?"), (4, "Another matter."), (5, None), (6, ""),
