@@ -80,9 +80,10 @@ def _runs(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
             prints.of(begins, ends - 1 + min_bytes).view(np.int64), periodic)
 
 
-def _combine(ids: np.ndarray, begins: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of rows with equal keys, which comes first by (id, position), and
-    whether the key has another place in this batch."""
+def _combine(ids: np.ndarray, begins: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which rows have a key and place that no other row stands for already,
+    as equal texts under one id do; of rows with equal keys, which comes first
+    by (id, position); and whether the key has another place in this batch."""
     order = np.lexsort((begins, ids, keys))
     k, i, b = keys[order], ids[order], begins[order]
     new = np.ones(len(k), bool)
@@ -91,9 +92,9 @@ def _combine(ids: np.ndarray, begins: np.ndarray, keys: np.ndarray) -> tuple[np.
     moved = np.zeros(len(k), bool)
     moved[1:] = ~new[1:] & ((i[1:] != i[:-1]) | (b[1:] != b[:-1]))
     several = np.bincount(group, moved, minlength=group[-1] + 1 if len(group) else 0) > 0
-    first, repeated = np.empty(len(k), bool), np.empty(len(k), bool)
-    first[order], repeated[order] = new, several[group] if len(group) else several
-    return first, repeated
+    once, first, repeated = (np.empty(len(k), bool) for _ in range(3))
+    once[order], first[order], repeated[order] = new | moved, new, several[group] if len(group) else several
+    return once, first, repeated
 
 
 def _find_runs(min_bytes: int):
@@ -109,7 +110,9 @@ def _find_runs(min_bytes: int):
             doc, begin, count, anchor, content, periodic = map(np.concatenate, zip(*parts))
             if not len(doc):
                 continue
-            first, repeated = _combine(doc, begin, content)
+            once, *flags = _combine(doc, begin, content)
+            doc, begin, count, anchor, content, periodic, first, repeated = (
+                x[once] for x in (doc, begin, count, anchor, content, periodic, *flags))
             kind = np.where(first, _SENT, _LATER)
             heads = np.flatnonzero(first)
             _, where, many = np.unique(anchor[heads], return_inverse=True, return_counts=True)
@@ -151,7 +154,8 @@ def _find_strings(min_bytes: int):
             if not parts:
                 continue
             doc, at, string = map(np.concatenate, zip(*parts))
-            first, repeated = _combine(doc, at, string)
+            once, *flags = _combine(doc, at, string)
+            doc, at, string, first, repeated = (x[once] for x in (doc, at, string, *flags))
             key = np.where(first, string, string ^ (doc * 31 + at))
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (key, doc, at * 4 + repeated * 2 + first)],
                                              ["string", "doc_id", "detail"])

@@ -62,6 +62,18 @@ def test_repeated_strings_equal_brute_force(spark, keep_first):
         assert found[i].n_bytes == len(data)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_equal_rows_are_no_copies_of_each_other(spark, keep_first):
+    shared = " ".join(f"shared{i}" for i in range(9))
+    text = f"{' '.join(f'own{i}' for i in range(20))} {shared} end"
+    texts = [(1, text), (2, f"Other. {shared}")]
+    docs = spark.createDataFrame([(0, "first"), *texts[:1] * 2, *texts[1:]], "doc_id long, text string").coalesce(1)
+    gone = strings_gone(texts, 40, keep_first)
+    found = remove_repeats(docs, 40, keep_first).where("doc_id > 0").collect()
+    assert sorted((r.doc_id, bytes(r.kept)) for r in found) == sorted(
+        (i, bytes(b for at, b in enumerate(t.encode()) if at not in gone[i])) for i, t in [*texts[:1] * 2, *texts[1:]])
+
+
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80), (2, 50)])
 def test_similar_documents_equal_brute_force(spark, width, percent):
     texts = made_up_texts(2)
