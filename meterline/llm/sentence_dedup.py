@@ -19,6 +19,8 @@ from meterline.llm.words import combine, mix, slices, text_buffer, word_hashes
 
 # Sentences of more words count as several, so that text without stops is cut too.
 LONGEST_SENTENCE = 25
+# They are cut before words whose hash is the smallest among so many on either side.
+CUT_REACH = 3
 # Runs with fewer words than this are too common to show that text was copied.
 FEWEST_WORDS = 8
 
@@ -28,13 +30,25 @@ _CLOSERS = np.zeros(256, bool)
 _CLOSERS[list(b"\"')]")] = True
 
 
+def _low_points(hashes: np.ndarray, sentence: np.ndarray) -> np.ndarray:
+    """Words with the smallest hash around them in their sentence. They depend
+    on the words alone, so a copy has the same ones wherever it stands."""
+    low = np.ones(len(hashes), bool)
+    for k in range(1, CUT_REACH + 1):
+        apart = sentence[k:] != sentence[:-k]
+        low[k:] &= apart | (hashes[k:] <= hashes[:-k])
+        low[:-k] &= apart | (hashes[:-k] <= hashes[k:])
+    return low
+
+
 def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sentences of every row: hash, number of words and first byte in the
     batch's buffer, and per row the index of its first sentence (one more entry
     at the end).
 
     A sentence ends after a word that ends in a stop (and closing quotes or
-    brackets), at a line break, and after ``LONGEST_SENTENCE`` words.
+    brackets) and at a line break. One of more than ``LONGEST_SENTENCE`` words
+    is cut at places that its words choose.
     """
     hashes, begins, ends, rows = word_hashes(texts)
     if not len(hashes):
@@ -47,9 +61,8 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     new = np.zeros(len(hashes), bool)
     new[1:] = _STOPS[data[last[:-1]]] | (breaks[begins[1:]] > breaks[ends[:-1]])
     new[rows[:-1][np.diff(rows) > 0]] = True
-    starts = np.flatnonzero(new)
-    within = np.arange(len(new)) - starts[np.cumsum(new) - 1]
-    new |= within % LONGEST_SENTENCE == 0
+    sentence = np.cumsum(new) - 1
+    new |= (np.bincount(sentence) > LONGEST_SENTENCE)[sentence] & _low_points(hashes, sentence)
     starts = np.flatnonzero(new)
     counts = np.diff(np.append(starts, len(new)))
     within = (np.arange(len(new)) - np.repeat(starts, counts)).astype(np.uint64)

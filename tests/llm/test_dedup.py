@@ -101,6 +101,15 @@ def test_later_sentence_runs_go(spark):
     assert found[4].text is None and found[5].text == found[6].text == ""
 
 
+def test_copies_without_stops_go_at_any_offset(spark):
+    shared = " ".join(f"shared{i}" for i in range(60))
+    texts = [(1, f"Start. {shared} end")] + [
+        (k, f"Start. {' '.join(f'own{k}x{i}' for i in range(k))} {shared} tail{k}") for k in range(2, 27)]
+    found = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    left = {r.doc_id: r.text.count("shared") for r in found}
+    assert left.pop(1) == 60 and max(left.values()) <= 30
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     assert remove_repeats(none).count() == similar_documents(none).count() == remove_repeated_passages(none).count() == 0
