@@ -1,8 +1,9 @@
 """Removal of repeated passages by sliding runs of sentences.
 
 Every run of consecutive sentences is hashed, runs are joined over the whole
-corpus, and a sentence goes when any run over it has occurred before. Letter
-case of A-Z and white space make no difference.
+corpus, and a sentence goes when any run over it has occurred before. Runs of
+very short sentences are longer. Letter case of A-Z and white space make no
+difference.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.storage import stored
-from meterline.llm.words import combine, mix, slices, text_buffer, word_hashes
+from meterline.llm.words import Fingerprints, mix, slices, text_buffer, word_hashes
 
 # Sentences of more words count as several, so that text without stops is cut too.
 LONGEST_SENTENCE = 25
 # They are cut before words whose hash is the smallest among so many on either side.
 CUT_REACH = 3
-# Runs with fewer words than this are too common to show that text was copied.
+# Fewer words than this are too common to show that text was copied: such runs go on.
 FEWEST_WORDS = 8
 
 _STOPS = np.zeros(256, bool)
@@ -70,22 +71,28 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return digests, counts, begins[starts], np.searchsorted(starts, rows)
 
 
+def _run_ends(words: np.ndarray, width: int) -> np.ndarray:
+    """The end of the run that starts at each sentence: after ``width``
+    sentences, or as many more as it takes to have ``FEWEST_WORDS``."""
+    total = np.append(0, np.cumsum(words))
+    return np.maximum(np.arange(len(words)) + width, np.searchsorted(total, total[:-1] + FEWEST_WORDS))
+
+
 def _find_runs(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for start, texts in slices(batch.column(1)):
                 digests, words, _, rows = sentences(texts)
-                if len(digests) < width:
+                if not len(digests):
                     continue
                 row = np.repeat(np.arange(len(texts)), np.diff(rows))
-                total = np.append(0, np.cumsum(words))
-                count = len(digests) - width + 1
-                full = (row[:count] == row[width - 1:]) & (total[width:] - total[:count] >= FEWEST_WORDS)
-                at = np.flatnonzero(full)
+                ends = _run_ends(words, width)
+                at = np.flatnonzero(ends <= rows[row + 1])
+                runs = Fingerprints(np.arange(len(digests)), digests).of(at, ends[at])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(combine(digests, width)[at].view(np.int64)), pa.array(ids[start + row[at]]),
-                     pa.array(at - rows[row[at]])], ["run", "doc_id", "sentence"])
+                    [pa.array(runs.view(np.int64)), pa.array(ids[start + row[at]]), pa.array(at - rows[row[at]])],
+                    ["run", "doc_id", "sentence"])
     return run
 
 
@@ -93,15 +100,17 @@ def _drop_sentences(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in slices(batch.column(1)):
-                _, _, begins, rows = sentences(texts)
+                _, words, begins, rows = sentences(texts)
                 data, offsets = text_buffer(texts)
                 runs = batch.column(2).slice(start, len(texts))
                 row = np.repeat(np.arange(len(texts)), runs.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
                 first = runs.flatten().to_numpy(zero_copy_only=False)
-                gone = np.zeros(len(begins) + 1, bool)
-                for k in range(width):
-                    gone[np.minimum(rows[row] + first + k, rows[row + 1] - 1)] = True
-                gone = gone[:-1]
+                at = rows[row] + first
+                row, at = row[at < rows[row + 1]], at[at < rows[row + 1]]
+                marks = np.zeros(len(begins) + 1, np.int64)
+                np.add.at(marks, at, 1)
+                np.add.at(marks, np.minimum(_run_ends(words, width)[at], rows[row + 1]), -1)
+                gone = np.cumsum(marks[:-1]) > 0
                 owner = np.repeat(np.arange(len(texts)), np.diff(rows))
                 until = np.append(begins[1:], len(data))
                 until = np.minimum(until, offsets[1:][owner])

@@ -110,6 +110,14 @@ def test_copies_without_stops_go_at_any_offset(spark):
     assert left.pop(1) == 60 and max(left.values()) <= 30
 
 
+def test_copies_of_very_short_lines_go(spark):
+    shared = "\n".join(f"line{i}" for i in range(40))
+    texts = [(1, f"one\n{shared}\nend"), (2, f"two\n{shared}\nlast"), (3, "ha\n" * 300), (4, "a\nb\nc"), (5, "a\nb\nc")]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {1: texts[0][1], 2: "two\nlast", 3: "ha\n", 4: "a\nb\nc", 5: "a\nb\nc"}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], COLUMNS)
     assert remove_repeats(none).count() == similar_documents(none).count() == remove_repeated_passages(none).count() == 0
