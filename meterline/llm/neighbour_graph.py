@@ -2,8 +2,10 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from random
 projection trees, every vector meets its neighbours' neighbours in rounds of
-joins and keeps the nearest. A query walks the resulting graph: it keeps a beam
-of the nearest vectors found, and each round expands those it has not visited.
+joins and keeps the nearest, until the lists hardly change. A query walks the
+resulting graph: it keeps a beam of the nearest vectors found, and each round
+expands those it has not visited. The beam widens until that hardly finds
+nearer vectors any more, so a larger table is searched further.
 
 Nearness is the largest inner product in double precision. Equal vectors are
 one node of the graph, whatever their number.
@@ -26,11 +28,16 @@ TREES = 12
 LEAF = 1500
 # Sample of vectors, at most, that the trees' splits are taken from.
 SPLIT_SAMPLE = 20_000
-DESCENT_ROUNDS = 1
 DESCENT_BREADTH = 8
-SEARCH_ROUNDS = 4
-SEARCH_BREADTH = 80
+SEARCH_BREADTH = 100
+# Rounds before a search may count as settled: the first ones only see what the
+# graph's own lists hold.
+FEWEST_SEARCHES = 4
+# Width of the first beam; each round adds what it expands.
 BEAM = 400
+# Lists are settled when a smaller share of their entries is new.
+SETTLED = 0.001
+SETTLED_ANSWERS = 0.005
 # Vectors that a task holds while others are compared with them.
 BLOCK = 8192
 
@@ -181,6 +188,12 @@ def _others(near: str = "near") -> Column:
     return F.transform(near, lambda x: x["other"])
 
 
+def _share_new(lists: DataFrame, now: Column, before: Column) -> float:
+    """Share of the entries of all lists that they did not have before."""
+    found = lists.agg(F.sum(F.size(F.array_except(now, before))).alias("new"), F.sum(F.size(now)).alias("every")).first()
+    return (found["new"] or 0) / max(found["every"] or 0, 1)
+
+
 class NeighbourGraph:
     """A neighbour graph over a table of vectors."""
 
@@ -243,8 +256,9 @@ class NeighbourGraph:
         scored = (held.union(requests.mapInArrow(_requests_by_block(blocks), schema)).repartition("block")
                   .sortWithinPartitions("block", "kind", "node")
                   .mapInArrow(_score_in_blocks(self.size, keep), f"node long, near {_NEAR}"))
-        visited = fresh.select("node", F.concat("visited", "fresh").alias("visited"))
-        return stored(_nearest(lists.select("node", "near").union(scored), keep).join(visited, "node"), "vector-lists")
+        visited = fresh.select("node", F.concat("visited", "fresh").alias("visited"), _others().alias("before"))
+        return stored(_nearest(lists.select("node", "near").union(scored), keep).join(visited, "node").select(
+            "node", "near", "visited", "before"), "vector-lists")
 
     def _around(self, lists: DataFrame) -> DataFrame:
         """Neighbours of every node in both directions. Of the many that may
@@ -258,6 +272,15 @@ class NeighbourGraph:
         return stored(lists.join(back, "node", "left").select(
             "node", F.array_union(_others(), F.coalesce("back", empty)).alias("around")), "vector-graph")
 
+    def _walk(self, beams: DataFrame, graph: DataFrame, nodes: DataFrame, count: int, k: int) -> DataFrame:
+        """Expand beams until the ``k`` nearest of each hardly change."""
+        searches, new = 0, 1.0
+        while searches < FEWEST_SEARCHES or new >= SETTLED_ANSWERS:
+            beams = self._expand(beams, graph, nodes, count, SEARCH_BREADTH, BEAM + searches * SEARCH_BREADTH)
+            new = _share_new(beams, F.slice(_others(), 1, k), F.slice("before", 1, k))
+            beams, searches = beams.drop("before"), searches + 1
+        return beams
+
     def search(self, queries: Column, k: int = 20) -> DataFrame:
         """The ``k`` nearest other rows of every row that ``queries`` selects by
         ``id``: (query_id, rank, vec_id, score), ties to the smaller id."""
@@ -265,16 +288,18 @@ class NeighbourGraph:
         count = nodes.count()
         none = F.expr("cast(array() as array<long>)")
         lists = stored(self._first_lists(nodes, count).withColumn("visited", none), "vector-lists")
-        for _ in range(DESCENT_ROUNDS):
+        while True:
             lists = self._expand(lists, self._around(lists), nodes, count, DESCENT_BREADTH, NEIGHBOURS)
+            if _share_new(lists, _others(), F.col("before")) < SETTLED:
+                break
+            lists = lists.drop("before")
         graph = self._around(lists)
 
         asked = self.rows.where(queries).select(F.col("id").alias("query_id"), "vector").distinct().join(
             nodes.select("node", "vector"), "vector")
         asked = stored(asked.select("query_id", "node", "vector"), "vector-queries")
         beams = lists.join(asked.select("node").distinct(), "node").withColumn("visited", none)
-        for _ in range(SEARCH_ROUNDS):
-            beams = self._expand(beams, graph, nodes, count, SEARCH_BREADTH, BEAM)
+        beams = self._walk(beams.select("node", "near", "visited"), graph, nodes, count, k)
 
         itself = asked.dropDuplicates(["node"]).mapInArrow(_with_itself(self.size), f"node long, near {_NEAR}")
         near = _nearest(beams.select("node", "near").union(itself), k + 1)

@@ -8,6 +8,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from meterline.llm import neighbour_graph
 from meterline.llm.neighbour_graph import NeighbourGraph
 from meterline.llm.quote_threads import rebuild_conversations
 from meterline.llm.url_templates import SITE_RULES, Rule, judge
@@ -82,3 +83,18 @@ def test_neighbours_against_brute_force(spark):
         assert np.allclose(part["score"], scores[query][part["vec_id"]])
         hits += len(set(best) & set(part["vec_id"]))
     assert found["query_id"].nunique() == 20 and hits >= 0.9 * 200
+
+
+def test_search_goes_on_until_neighbours_settle(spark, monkeypatch):
+    """Small trees and steps stand for a table that is large beside them."""
+    for name, value in {"TREES": 2, "LEAF": 40, "DESCENT_BREADTH": 3, "SEARCH_BREADTH": 4}.items():
+        monkeypatch.setattr(neighbour_graph, name, value)
+    vectors = np.random.default_rng(8).normal(size=(3000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found, hits = NeighbourGraph(frame).search(F.col("id") % 50 == 0, 10).toPandas(), 0
+    for query, part in found.groupby("query_id"):
+        scores = vectors @ vectors[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & set(part["vec_id"]))
+    assert hits >= 0.9 * 600
