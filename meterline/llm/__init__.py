@@ -2,8 +2,9 @@
 
 Each module holds one operator over a table of documents, messages, pages or
 vectors: de-duplication by sentences, suffixes and shingles, language
-identification, benchmark decontamination, tokenisation, URL filtering, WARC
-archives, quotation threads and nearest neighbours.
+identification, quality rules, benchmark decontamination, tokenisation, URL
+filtering, WARC archives, quotation threads, nearest neighbours, ranked search and
+the comparison of sources.
 """
 
 import sys

@@ -8,6 +8,7 @@ every other character is left as it is.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,14 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _LOWERED = _BYTE_CODES.copy()
 _LOWERED[ord("A"):ord("Z") + 1] = _BYTE_CODES[ord("a"):ord("z") + 1]
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
+def byte_class(pattern: bytes) -> np.ndarray:
+    """Which of the 256 bytes match a regular expression for one byte."""
+    return np.array([re.fullmatch(pattern, bytes([b]), re.DOTALL) is not None for b in range(256)])
+
+
+WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 
 # Texts are hashed in slices of about this many bytes to bound a task's memory.
 SLICE_BYTES = 1 << 19
@@ -94,15 +101,19 @@ class Fingerprints:
         return mix((self._sums[width:] - self._sums[:-width]) * self._inverse[:len(self._sums) - width])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, members: np.ndarray = WORD_BYTES,
+                fold: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of every row: their hashes, first bytes and ends in the row's
     buffer, and per row the index of its first word (one more entry at the
-    end)."""
+    end).
+
+    A word is a maximal run of the bytes in ``members``; without ``fold`` upper
+    and lower case differ."""
     data, offsets = text_buffer(texts)
     if not len(data):
         empty = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), empty, empty, np.zeros(len(texts) + 1, np.int64)
-    inside = ~_SPACE[data]
+    inside = members[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
@@ -112,7 +123,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     first[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
     begins, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-    hashes = Fingerprints(data, _LOWERED).of(begins, ends)
+    hashes = Fingerprints(data, _LOWERED if fold else None).of(begins, ends)
     return hashes, begins, ends, np.searchsorted(begins, offsets)
 
 
