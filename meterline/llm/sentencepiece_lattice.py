@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from meterline.llm.words import Fingerprints, slices, text_buffer
 
 # Bytes of text whose words are looked up together.
-DICTIONARY_BYTES = 8 << 20
-_CHUNK = 1 << 18
+DICTIONARY_BYTES = 4 << 20
+# Bytes of words whose lattice is laid out at once; it has an edge score for every
+# byte and piece length.
+_CHUNK = 1 << 16
 _FILTER_BITS = 22
 # What a character without a piece costs beyond the worst piece.
 _UNKNOWN_PENALTY = 10.0
