@@ -28,6 +28,7 @@ TOP_TERMS = 50
 # whose prices Spark adds up.
 TREE_TERMS = 4096
 _PAD = -1
+_MERGED_ROWS = 1 << 18
 
 
 def _lowered(data: np.ndarray) -> np.ndarray:
@@ -43,6 +44,14 @@ def _strings(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> pa.Array
         None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(data[places].tobytes())])
 
 
+def _merged(parts: list[tuple]) -> tuple:
+    """One part with a row per key: key, group, occurrences, documents, term."""
+    key, group, *counts = (np.concatenate([part[k] for part in parts]) for k in range(4))
+    key, first, which = np.unique(key, return_index=True, return_inverse=True)
+    return (key, group[first], *(np.bincount(which, v).astype(np.int64) for v in counts),
+            pa.concat_arrays([part[4] for part in parts]).take(pa.array(first)))
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of every term per group of a batch."""
     for batch in batches:
@@ -64,15 +73,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts.append((key[starts], group[row[starts]], np.diff(np.append(starts, len(key))),
                           np.add.reduceat(in_new_row.astype(np.int64), starts),
                           _strings(data, begins[first], ends[first])))
+            # Merging as rows double bounds what a batch holds at once.
+            if sum(len(part[0]) for part in parts[1:]) > max(len(parts[0][0]), _MERGED_ROWS):
+                parts = [_merged(parts)]
         if not parts:
             continue
-        key, owner, count, documents = (np.concatenate([part[k] for part in parts]) for k in range(4))
-        _, first, which = np.unique(key, return_index=True, return_inverse=True)
-        lang, source = np.divmod(owner[first], width)
+        _, group_of, count, documents, terms = _merged(parts)
+        lang, source = np.divmod(group_of, width)
         yield pa.RecordBatch.from_arrays(
             [langs.dictionary.take(pa.array(lang)), sources.dictionary.take(pa.array(source)),
-             pa.concat_arrays([part[4] for part in parts]).take(pa.array(first)),
-             *(pa.array(np.bincount(which, v).astype(np.int64)) for v in (count, documents))],
+             terms, pa.array(count), pa.array(documents)],
             ["lang", "source", "term", "count", "documents"])
 
 
