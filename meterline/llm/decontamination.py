@@ -109,6 +109,10 @@ def find_windows(data: np.ndarray, offsets: np.ndarray, windows: Windows) -> tup
     byte after the last, edits."""
     none = np.zeros(0, np.int64)
     text, source = normalise(data)
+    # Rows are set apart by bytes that no text has, one more than a window may have edits.
+    breaks = np.repeat(offsets[1:-1], int(WINDOW * EDIT_SHARE) + 1)
+    places = np.searchsorted(source, breaks)
+    text, source = np.insert(text, places, 0xFF), np.insert(source, places, breaks)
     if windows.empty or len(text) < GRAM:
         return none, none, none, none, none
     grams = Fingerprints(text).every(GRAM)

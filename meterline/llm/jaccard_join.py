@@ -148,7 +148,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, width: int,
     wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
     # Stored first, so that its real size decides whether all texts are shuffled.
     chosen = stored(owners.join(wanted, "set_key"), "jaccard-chosen")
-    held = texts.join(chosen, ["doc_id", "text_key"]).select("set_key", "text").dropDuplicates(["set_key"])
+    same = F.col("doc_id").eqNullSafe(F.col("owner_id")) & (F.col("text_key") == F.col("owner_key"))
+    held = texts.join(chosen, same).select("set_key", "text").dropDuplicates(["set_key"])
     both = (pairs.join(held.select(F.col("set_key").alias("a"), F.col("text").alias("of_a")), "a")
             .join(held.select(F.col("set_key").alias("b"), F.col("text").alias("of_b")), "b")
             .select("a", "b", "n", "m", _shared_shingles(width)("of_a", "of_b").alias("shared")))
@@ -193,10 +194,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     Two documents are linked when ``100 * shared >= percent * union`` over
     their sets of ``width``-word shingles. A text with fewer words is one
     shingle. A text without words, or null, is linked with nothing. Returns
-    one row per row of ``docs``: (doc_id, n_shingles, component_id), where the
-    component is the smallest id in the group, the row's own included. Rows
-    that repeat an id are in one group if their texts are linked; other columns
-    of ``docs`` are not read.
+    one row per row of ``docs``: (doc_id, n_shingles, component_id, text_key,
+    stays), where the component is the smallest id in the group, the row's own
+    included, and ``stays`` marks the one text of the group that a corpus without
+    near copies keeps. ``text_key``, the text's ``xxhash64``, tells rows that
+    repeat an id apart; they are in one group if their texts are linked. Rows
+    without an id link like others, but only a group of nothing else has no
+    component id. Other columns of ``docs`` are not read.
     """
     spark: SparkSession = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
@@ -208,8 +212,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
         _describe_sets(width, percent, counters),
         f"doc_id long, text_key long, size long, set_key long, {parity}, tokens array<long>"), "jaccard-documents")
     filled = described.where("size > 0")
-    owners = filled.groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("owner")).select("set_key", "owner.*")
+    # A row without an id owns its set only if no other row has it.
+    owner = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("owner_id"),
+                     F.col("text_key").alias("owner_key"))
+    owners = filled.groupBy("set_key").agg(F.min(owner).alias("owner")).select("set_key", "owner.*")
     sets = stored(filled.drop("doc_id", "text_key").dropDuplicates(["set_key"]), "jaccard-distinct")
     sketches = sets.select("set_key", "size", *_PARITY)
 
@@ -231,15 +237,19 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     labels = stored(components(links, "a", "b"), "jaccard-components")
     members = owners.join(labels.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
-    smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = members.join(smallest, "component").select("set_key", "component_id")
-    return (described.select("doc_id", F.col("size").alias("n_shingles"), "set_key")
+    smallest = members.groupBy("component").agg(
+        F.min(F.struct("unnamed", "owner_id", "owner_key")).alias("first"))
+    classes = members.join(smallest, "component").select("set_key", "first")
+    alone = F.col("n_shingles") == 0
+    return (described.select("doc_id", F.col("size").alias("n_shingles"), "text_key", "set_key")
             .join(classes, "set_key", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id")))
+                    F.when(alone, F.col("doc_id")).otherwise(F.col("first.owner_id")).alias("component_id"), "text_key",
+                    (alone | (F.col("doc_id").eqNullSafe(F.col("first.owner_id"))
+                              & (F.col("text_key") == F.col("first.owner_key")))).alias("stays")))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near copies in ``documents``: 3-word shingles, similarity of 0.9."""
-    return similar_documents(spark.read.parquet(f"{root}/documents.parquet"), width=3, percent=90)
+    groups = similar_documents(spark.read.parquet(f"{root}/documents.parquet"), width=3, percent=90)
+    return groups.select("doc_id", "n_shingles", "component_id")

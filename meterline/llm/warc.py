@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from meterline.session import run_dir
 
+# Keeps files well below the 2 GB that Spark can read back as one value.
+RECORDS_PER_FILE = 10_000
 _END = "\r\n\r\n"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -39,8 +41,8 @@ def deduplicate(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     ``pages`` has page_id, url and html. Of pages with equal payloads of at
     least ``least_bytes`` bytes the smallest id is the response and the others
     refer to it; every smaller payload is a response. Adds (digest, refers_to).
-    Null html is an empty payload. Rows without an id are left out; rows that
-    repeat an id are alike.
+    Null html is an empty payload. Rows without an id are left out. Rows that
+    repeat an id are records of their own; equal ones are alike.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit("").cast("binary"))
     rows = pages.where("page_id is not null").select(
@@ -49,8 +51,8 @@ def deduplicate(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     headers = rows.where(F.octet_length("html") >= least_bytes).select("page_id", "digest")
     originals = headers.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
     revisits = (headers.join(originals.where("refers_to <> last").drop("last"), "digest")
-                .where("page_id <> refers_to").select("page_id", "refers_to").distinct())
-    return rows.join(revisits, "page_id", "left")
+                .where("page_id <> refers_to").distinct())
+    return rows.join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archives(records: DataFrame, path: str, date: str = "2026-07-01T00:00:00Z") -> None:
@@ -72,7 +74,8 @@ def write_archives(records: DataFrame, path: str, date: str = "2026-07-01T00:00:
                                  header("WARC-Profile", _REVISIT_PROFILE))).otherwise(""),
         header("Content-Type", "application/http; msgtype=response"),
         header("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
-    records.select(record.alias("value")).write.option("lineSep", _END).text(path)
+    (records.select(record.alias("value")).write.option("lineSep", _END)
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
@@ -119,10 +122,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).select("content")
     records = files.mapInArrow(_read_headers, "page_id long, payload_bytes long, payload_digest string, "
                                               "record_type string, refers_to long")
-    wanted = records.where("refers_to is not null").select(F.col("refers_to").alias("page_id")).distinct()
-    sizes = records.where("record_type = 'response'").join(wanted, "page_id", "left_semi").groupBy(
-        F.col("page_id").alias("refers_to")).agg(F.max("payload_bytes").alias("original_bytes"))
-    return records.join(sizes, "refers_to", "left").select(
+    key = ["page_id", "payload_digest"]
+    wanted = records.where("refers_to is not null").select(F.col("refers_to").alias("page_id"), key[1]).distinct()
+    sizes = records.where("record_type = 'response'").join(wanted, key, "left_semi").groupBy(
+        F.col("page_id").alias("refers_to"), key[1]).agg(F.max("payload_bytes").alias("original_bytes"))
+    return records.join(sizes, ["refers_to", key[1]], "left").select(
         "page_id", F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"), "payload_digest",
         "record_type", "refers_to")
 
