@@ -5,23 +5,23 @@ series key and run over already aggregated rows, one per period.
 
 Ranks and running totals over a whole table, or over a handful of segments,
 would put every row in one task if written as a plain window. Here they are
-computed in value buckets instead: approximate quantiles (a scalar subquery,
-one row) cut the metric's range into buckets, each bucket is ranked and
-summed on its own, and a small per-bucket table adds the counts and sums of
-the buckets before it. Equal values always fall in one bucket, so ties rank
-exactly as a single window would rank them.
+prefix sums over range partitions instead: rows are dealt out in the order of the
+metric, each partition is ranked and summed on its own, and a small table with a
+row per partition adds the counts and sums of those before it. Equal values may
+spread over many partitions and still rank as a single window would rank them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.exprs import round_ratio
-
-DEFAULT_BUCKETS = 64
+from meterline.session import materialize
 
 
 def prior_period(df: DataFrame, metrics: dict[str, str], keys: Sequence[str],
@@ -48,54 +48,58 @@ def period_pct_change(change: str, prior: str, scale: int) -> Column:
                   round_ratio(F.col(change), F.col(prior), 2, factor=100, scale=scale))
 
 
-def _bucket_bounds(df: DataFrame, metric: str, buckets: int) -> Column:
-    """Descending bucket boundaries of ``metric`` as a one-row scalar subquery."""
-    probs = [i / buckets for i in range(1, buckets)]
-    return df.select(F.percentile_approx(F.col(metric), probs, 1000).alias("b")).scalar()
+def _null_safe_join(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join on ``keys`` with NULL equal to NULL."""
+    other = other.withColumnsRenamed({k: f"_o_{k}" for k in keys})
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_o_{k}")) for k in keys))
+    return df.join(other, same, "left").drop(*[f"_o_{k}" for k in keys])
 
 
-def with_value_bucket(df: DataFrame, metric: str, buckets: int = DEFAULT_BUCKETS,
-                      name: str = "_bucket") -> DataFrame:
-    """Add an integer bucket that orders rows by ``metric`` descending.
+def with_value_bucket(df: DataFrame, metric: str, buckets: int | None = None,
+                      name: str = "_bucket", tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` in buckets that follow one another by ``metric``, descending
+    with NULLs first, then by ``tiebreak``.
 
-    Bucket = number of boundaries strictly above the value, so larger values
-    get smaller buckets and equal values share one. NULL metrics get -1 and
-    come first, as in a descending order with NULLs first.
+    Buckets are range partitions, by default as many as the session's shuffle
+    partitions, so they hold about as many rows each even if a million rows have
+    the same value. ``df`` is computed once: range partitioning samples it first.
     """
-    m = F.col(metric)
-    with_bounds = df.withColumn("_bounds", _bucket_bounds(df, metric, buckets))
-    bucket = F.when(m.isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter(F.col("_bounds"), lambda b: b > m)))
-    return with_bounds.withColumn(name, bucket.cast("int")).drop("_bounds")
+    order = [F.col(metric).desc_nulls_first(), *(F.col(c).asc_nulls_last() for c in tiebreak)]
+    rows = materialize(df)
+    ranged = rows.repartitionByRange(buckets, *order) if buckets else rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn(name, F.spark_partition_id()))
 
 
 def bucketed_rank(df: DataFrame, metric: str, partition: Sequence[str], out: str,
                   bucket: str = "_bucket") -> DataFrame:
     """``rank()`` by ``metric`` descending, NULLs first, within ``partition``.
 
-    Needs a bucket column from :func:`with_value_bucket`. Each
-    (partition, bucket) is ranked alone; the count of rows in the partition's
-    earlier buckets is added.
+    Needs a bucket column from :func:`with_value_bucket`. Each (partition, bucket)
+    is ranked alone; prefix sums over the buckets add the rows before it. A value
+    that began in an earlier bucket takes its rank from there: the rows that
+    earlier buckets end with at this value are taken off again.
     """
     local = Window.partitionBy(*partition, bucket).orderBy(F.col(metric).desc_nulls_first())
     ranked = df.withColumn("_local_rank", F.rank().over(local))
-    counts = df.groupBy(*partition, bucket).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*partition).orderBy(bucket).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *[F.col(c).alias(f"_o_{c}") for c in [*partition, bucket]],
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"))
-    if not partition:
-        offsets = F.broadcast(offsets)  # at most one row per bucket
-    # NULL partition values form their own partition, so match NULL-safely.
-    cond = None
-    for c in [*partition, bucket]:
-        eq = F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-        cond = eq if cond is None else cond & eq
-    joined = ranked.join(offsets, on=cond, how="left").drop(
-        *[f"_o_{c}" for c in [*partition, bucket]])
-    return (joined.withColumn(out, (F.col("_rows_before") + F.col("_local_rank")).cast("bigint"))
-            .drop("_local_rank", "_rows_before"))
+    # One row per partition and bucket from here on.
+    values = df.groupBy(*partition, bucket, metric).agg(F.count(F.lit(1)).alias("_n"))
+    # NULL comes first, so that it is the largest value.
+    key = F.struct(F.col(metric).isNull().alias("_null"), F.col(metric).alias("_value"))
+    ends = values.groupBy(*partition, bucket).agg(
+        F.sum("_n").alias("_rows"), F.max(key).alias("_first"), F.min(key).alias("_last"),
+        F.min_by("_n", key).alias("_at_end"))
+    series = Window.partitionBy(*partition).orderBy(bucket)
+    tied = Window.partitionBy(*partition, "_last").orderBy(bucket)
+    offsets = (ends.withColumn("_tied", F.sum("_at_end").over(tied))
+               .withColumns({
+                   "_before": F.coalesce(F.sum("_rows").over(series.rowsBetween(Window.unboundedPreceding, -1)),
+                                         F.lit(0)),
+                   "_carried": F.when(F.lag("_last").over(series) == F.col("_first"), F.lag("_tied").over(series))})
+               .select(*partition, bucket, "_before", F.coalesce("_carried", F.lit(0)).alias("_carried")))
+    joined = _null_safe_join(ranked, offsets, [*partition, bucket])
+    carried = F.when(F.col("_local_rank") == 1, F.col("_carried")).otherwise(0)
+    return (joined.withColumn(out, (F.col("_before") + F.col("_local_rank") - carried).cast("bigint"))
+            .drop("_local_rank", "_before", "_carried"))
 
 
 def bucketed_running_share(df: DataFrame, metric: str, tiebreak: Sequence[str], out: str,
@@ -104,7 +108,7 @@ def bucketed_running_share(df: DataFrame, metric: str, tiebreak: Sequence[str],
     ``tiebreak``) over the grand total x 100, rounded to 2 places.
 
     NULL when the total is 0 or NULL. Needs a bucket column from
-    :func:`with_value_bucket`.
+    :func:`with_value_bucket` with the same ``tiebreak``.
     """
     m = F.col(metric)
     local = (Window.partitionBy(bucket)

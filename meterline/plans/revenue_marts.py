@@ -19,7 +19,7 @@ from meterline.functions.exprs import (
     as_datetime, conform, date_lit, month_end, month_start, monday_of, round_ratio,
     schema_of,
 )
-from meterline.session import materialize
+from meterline.plans.facts import revenue_since
 from meterline.operators.windows import (
     bucketed_rank, bucketed_running_share, period_change, period_pct_change,
     prior_period, with_value_bucket,
@@ -220,13 +220,13 @@ MODEL_REVENUE_YTD = (
 
 def current_year_filter(df: DataFrame, col: str, as_of) -> DataFrame:
     """Rows dated in ``as_of``'s calendar year (later dates of the year too);
-    a half-open range on the raw column, so it prunes partitions."""
+    a half-open range on the raw column, which reaches the scan."""
     year = as_datetime(as_of).year
     return df.where((F.col(col) >= date_lit(dt.date(year, 1, 1)))
                     & (F.col(col) < date_lit(dt.date(year + 1, 1, 1))))
 
 
-def revenue_ytd(fact: DataFrame, level: str, as_of, buckets: int = 64) -> DataFrame:
+def revenue_ytd(fact: DataFrame, level: str, as_of) -> DataFrame:
     net = F.col("net_revenue")
     dims = CUSTOMER_DIMS if level == "customer" else MODEL_DIMS
     aggs = [
@@ -243,7 +243,8 @@ def revenue_ytd(fact: DataFrame, level: str, as_of, buckets: int = 64) -> DataFr
     ]
     if level == "model":
         aggs.append(F.count_distinct("account_id").alias("unique_customers_ytd"))
-    ytd = (current_year_filter(fact, "revenue_date", as_of).groupBy(*dims).agg(*aggs)
+    this_year = revenue_since(fact, dt.date(as_datetime(as_of).year, 1, 1))
+    ytd = (current_year_filter(this_year, "revenue_date", as_of).groupBy(*dims).agg(*aggs)
            .withColumns({
                "year": F.year("ytd_end_date"),
                "avg_monthly_net_revenue": round_ratio(
@@ -259,7 +260,7 @@ def revenue_ytd(fact: DataFrame, level: str, as_of, buckets: int = 64) -> DataFr
         tiebreak = ["account_id"]
         ddl = CUSTOMER_REVENUE_YTD
     # Ranks and the running share make several passes over the per-key rows.
-    out = materialize(with_value_bucket(ytd, "ytd_net_revenue", buckets))
+    out = with_value_bucket(ytd, "ytd_net_revenue", tiebreak=tiebreak)
     for name, part in partitions.items():
         out = bucketed_rank(out, "ytd_net_revenue", part, name)
     out = bucketed_rank(out, "ytd_net_revenue", [], "rank_overall")

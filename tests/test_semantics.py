@@ -141,9 +141,25 @@ def test_bucketed_rank_equals_plain_rank(spark):
     df = spark.createDataFrame(rows, "account_id string, v decimal(32,4), seg string")
     plain = df.withColumn("r", F.rank().over(
         Window.partitionBy("seg").orderBy(F.col("v").desc_nulls_first())))
-    bucketed = bucketed_rank(with_value_bucket(df, "v", 8), "v", ["seg"], "r")
-    assert sorted(plain.select("account_id", "r").collect()) == \
-        sorted(bucketed.select("account_id", "r").collect())
+    for tiebreak in ([], ["account_id"]):
+        bucketed = bucketed_rank(with_value_bucket(df, "v", 8, tiebreak=tiebreak), "v", ["seg"], "r")
+        assert sorted(plain.select("account_id", "r").collect()) == \
+            sorted(bucketed.select("account_id", "r").collect())
+
+
+def test_equal_values_spread_over_tasks_and_rank_alike(spark):
+    df = spark.range(40_000).select(
+        F.col("id"), F.when(F.col("id") > 2, F.when(F.col("id") < 30_000, 7)).otherwise(9).cast("decimal(32,4)").alias("v"))
+    rows = with_value_bucket(df, "v", 16, tiebreak=["id"])
+    sizes = [r["count"] for r in rows.groupBy("_bucket").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 3 * 40_000 / 16
+    out = bucketed_rank(rows, "v", [], "r")
+    out = bucketed_running_share(out, "v", ["id"], "share", scale=4)
+    ranks = {(r.v, r.r): r["count"] for r in out.groupBy("v", "r").count().collect()}
+    # NULLs come first, then the three nines, then all sevens
+    assert ranks == {(None, 1): 10_000, (9, 10_001): 3, (7, 10_004): 29_997}
+    total, up_to = 3 * 9 + 29_997 * 7, 3 * 9 + 9_998 * 7
+    assert out.where("id = 10000").first().share == round(Decimal(100 * up_to) / total, 2)
 
 
 def test_ytd_keeps_later_dates_of_the_year(spark):
