@@ -17,10 +17,11 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from meterline.functions.exprs import conform, round_ratio
 from meterline.operators import staging
@@ -249,44 +250,36 @@ def start_rate_limit_breach_stream(spark: SparkSession, source: str, limits: Dat
     return writer.start()
 
 
+def _first_copies(rows: pa.Table) -> pa.Table:
+    """The row of every ``_key`` that was loaded first."""
+    rows = rows.take(pc.sort_indices(rows, [("_key", "ascending"), ("loaded_at", "ascending")]))
+    keys = rows["_key"].combine_chunks()
+    first = pa.concat_arrays([pa.array([True]), pc.not_equal(keys[1:], keys[:-1])])
+    return rows.filter(first)
+
+
 def start_dedup_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                        delay: dt.timedelta = dt.timedelta(days=7), available_now: bool = True,
-                       max_files_per_trigger: int = 14) -> StreamingQuery:
+                       max_files_per_trigger: int = 14, groups: int = 64) -> StreamingQuery:
     """Pass each request id through once: its first copy (smallest
     ``loaded_at``); rows without a request id pass through unchanged.
 
-    Each micro-batch keeps its earliest copy per id and drops ids already
-    emitted by earlier batches whose first copy was loaded within ``delay``
-    before the batch (older ids may pass again, which bounds the state
-    read). Output partitions are keyed by batch id and overwritten, so a
-    replayed batch after a failure writes the same rows once.
+    A micro-batch is reduced to its first copy per id, in hash groups. The stream's
+    state then holds every id that has passed until ``delay`` after its load time,
+    so a later copy is dropped without reading what was written; requests are
+    expected in the order of their load times, and one that comes over ``delay``
+    behind the newest is dropped. Output partitions are keyed by batch id and
+    overwritten, so a replayed batch writes its rows once. For many ids, keep the
+    state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
     """
     raw = read_request_stream(spark, source, max_files_per_trigger).drop("_file")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        with_id = batch.where(F.col("request_id").isNotNull())
-        first = (with_id.withColumn("_rn", F.row_number().over(
-            Window.partitionBy("request_id").orderBy(F.col("loaded_at").asc_nulls_last())))
-            .where("_rn = 1").drop("_rn"))
-        stored_schema = StructType([*batch.schema.fields, StructField(BATCH, IntegerType())])
-        stored = (spark.read.schema(stored_schema).parquet(table_path)
-                  if path_exists(spark, table_path) else None)
-        if stored is not None:
-            lo = batch.agg(F.min("loaded_at").alias("m")).first()["m"]
-            if lo is not None:
-                seen = (stored.where((F.col("batch_id") < batch_id)
-                                     & (F.col("loaded_at") >= F.lit(lo - delay))
-                                     & F.col("request_id").isNotNull())
-                        .select("request_id").distinct())
-                first = first.join(seen, on="request_id", how="left_anti")
-        out = first.unionByName(batch.where(F.col("request_id").isNull())) \
-            .withColumn("batch_id", F.lit(batch_id))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(table_path))
-        batch.unpersist()
-
-    writer = raw.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    keyed = raw.withColumn("_key", F.coalesce("request_id", F.uuid()))
+    first = keyed.groupBy(F.pmod(F.xxhash64("_key"), F.lit(groups)).alias("_group")).applyInArrow(
+        _first_copies, keyed.schema)
+    once = (first.withColumn("_loaded", F.col("loaded_at").cast("timestamp"))
+            .withWatermark("_loaded", f"{int(delay.total_seconds())} seconds")
+            .dropDuplicatesWithinWatermark(["_key"]).drop("_key", "_loaded"))
+    writer = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_log_to(table_path))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -103,3 +103,16 @@ def test_dedup_stream_keeps_the_first_copy(spark, scratch):
     out = spark.read.parquet(table)
     assert out.count() == 2
     assert out.where("request_id = 'R1'").first().loaded_at == dt.datetime(2026, 6, 1, 12, 0)
+
+
+def test_dedup_state_outlives_restarts_without_its_output(spark, scratch):
+    # made-up requests: copies in one batch, in later batches, and rows without an id
+    days = [[("R1", "A", 0, 1, False), ("R1", "A", 0, 0, False), (None, "B", 0, 0, False), (None, "B", 0, 0, False)],
+            [("R1", "A", 0, 3, False), ("R2", "A", 0, 3, False)], [("R2", "A", 0, 6, False), ("R3", "A", 0, 6, False)]]
+    found = []
+    for number, rows in enumerate(days):
+        _land(_requests(spark, rows), f"{scratch}/src/proprietary/day={number}")
+        # each run writes elsewhere, so only the checkpoint can tell what has passed
+        us.start_dedup_stream(spark, f"{scratch}/src", f"{scratch}/out{number}", f"{scratch}/ckpt").awaitTermination()
+        found.append(sorted((r.request_id or "", r.loaded_at.day) for r in spark.read.parquet(f"{scratch}/out{number}").collect()))
+    assert found == [[("", 1), ("", 1), ("R1", 1)], [("R2", 4)], [("R3", 7)]]
