@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from functools import reduce
+from operator import and_, or_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,12 +51,23 @@ def after_high_water_mark(src: DataFrame, mark, col: str) -> DataFrame:
     return src.where(F.col(col) > F.lit(mark))
 
 
-def lookback_window(src: DataFrame, mark, col: str, lookback: dt.timedelta) -> DataFrame:
-    """Rows from the stored maximum minus ``lookback`` on; an empty target
-    loads everything."""
+def on_dates(col: str, dates: Sequence[dt.date]) -> Column:
+    """Whether a date or time column falls on one of ``dates``. The outer
+    bounds reach the scan; the list picks the dates between them."""
+    if not dates:
+        return F.lit(False)
+    after = max(dates) + dt.timedelta(days=1)
+    return ((F.col(col) >= F.lit(min(dates))) & (F.col(col) < F.lit(after))
+            & F.to_date(col).isin(list(dates)))
+
+
+def lookback_window(src: DataFrame, mark, col: str, lookback: dt.timedelta,
+                    late: Sequence[dt.date] = ()) -> DataFrame:
+    """Rows from the stored maximum minus ``lookback`` on, and those of the
+    ``late`` dates before it; an empty target loads everything."""
     if mark is None:
         return src
-    return src.where(F.col(col) >= F.lit(mark - lookback))
+    return src.where((F.col(col) >= F.lit(mark - lookback)) | on_dates(col, late))
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -178,12 +191,41 @@ def replace_partitions(spark: SparkSession, next_state: DataFrame, path: str,
     remove_own_folder(spark, staging)
 
 
+class LayoutError(ValueError):
+    pass
+
+
+def stored_layout(spark: SparkSession, path: str) -> list[str]:
+    """Partition columns of the table at ``path``, outermost first, from the
+    names of its folders."""
+    folder, fs = _hadoop_path(spark, path)
+    columns: list[str] = []
+    while folder is not None:
+        inner = [f.getPath() for f in fs.listStatus(folder) if f.isDirectory()]
+        folder = next((f for f in inner if "=" in f.getName() and f.getName()[0] not in "._"), None)
+        if folder is not None:
+            columns.append(folder.getName().partition("=")[0])
+    return columns
+
+
+def _require_layout(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Refuse to mix two layouts in one table, which no reader could open."""
+    layout = stored_layout(spark, path)
+    if layout and layout != list(partition_by):
+        raise LayoutError(f"{path} is partitioned by {layout}, not by {list(partition_by)}")
+
+
 def touched_partition_rows(stored: DataFrame, batch: DataFrame,
                            partition_by: Sequence[str]) -> DataFrame:
-    """Stored rows of the partitions the batch touches (a semi-join on the
-    partition columns; Parquet prunes the others when they are literals)."""
-    parts = batch.select(*partition_by).distinct()
-    return stored.join(parts, on=list(partition_by), how="left_semi")
+    """Stored rows of the partitions the batch touches. Their values, one row
+    per partition, become literals, so that the scan opens no other file."""
+    touched = batch.select(*partition_by).distinct().collect()
+    if len(partition_by) == 1:
+        column, values = F.col(partition_by[0]), [r[0] for r in touched]
+        found = column.isin([v for v in values if v is not None])
+        return stored.where(found | column.isNull() if None in values else found)
+    same = [reduce(and_, (F.col(c).eqNullSafe(F.lit(r[c])) for c in partition_by)) for r in touched]
+    return stored.where(reduce(or_, same, F.lit(False)))
 
 
 def apply_delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
@@ -195,6 +237,7 @@ def apply_delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys:
     if stored is None:
         write_table(batch, path, partition_by)
         return
+    _require_layout(spark, path, partition_by)
     # The batch is computed once; its partitions, keys and rows are read back.
     landed = f"{path.rstrip('/')}_batch_{uuid.uuid4().hex}"
     batch.write.parquet(landed)
@@ -211,4 +254,5 @@ def overwrite_partitions(spark: SparkSession, path: str, batch: DataFrame,
     if not path_exists(spark, path):
         write_table(batch, path, partition_by)
         return
+    _require_layout(spark, path, partition_by)
     replace_partitions(spark, batch, path, partition_by)

@@ -7,15 +7,14 @@ compares them with what is stored, and rewrites the dates that lack rows.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.functions.exprs import conform, date_lit
+from meterline.functions.exprs import conform
 from meterline.operators import staging
-from meterline.operators.incremental import overwrite_partitions, read_table
+from meterline.operators.incremental import apply_delete_insert, on_dates, read_table, stored_layout
 from meterline.plans import facts
 from meterline.sources.bronze import Bronze
 
@@ -25,12 +24,13 @@ REPAIRED_DATES = "table_name string, fact_date date, rows_before bigint, rows_ad
 def repair_late_dates(spark: SparkSession, name: str, path: str, date_col: str, counted: Column,
                       source: DataFrame, time_col: str,
                       build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Rewrite the partitions ``date_col`` of the fact at ``path`` that hold
+    """Replace the rows of the fact at ``path`` on the dates for which it holds
     fewer source rows than ``source``; returns one row per repaired date.
 
     ``counted`` is how many source rows a fact row stands for, ``time_col``
-    dates a source row, and ``build`` turns source rows into fact rows. A
-    second run finds nothing to repair.
+    dates a source row, and ``build`` turns source rows into fact rows. The
+    table keeps its partitions, by date or by a longer period, and only those
+    of repaired dates are rewritten. A second run finds nothing to repair.
     """
     due = source.groupBy(F.to_date(time_col).alias("fact_date")).agg(F.count(F.lit(1)).alias("due"))
     stored = read_table(spark, path).groupBy(F.col(date_col).alias("fact_date")).agg(
@@ -42,19 +42,17 @@ def repair_late_dates(spark: SparkSession, name: str, path: str, date_col: str,
     # At most one row per day that the retention period keeps.
     found = lacking.collect()
     if found:
-        dates = [r.fact_date for r in found]
-        # The outer bounds reach the scan; the list picks the dates between.
-        late = source.where((F.col(time_col) >= date_lit(min(dates)))
-                            & (F.col(time_col) < date_lit(max(dates) + dt.timedelta(days=1)))
-                            & F.to_date(time_col).isin(dates))
-        overwrite_partitions(spark, path, build(late), [date_col])
+        rows = build(source.where(on_dates(time_col, [r.fact_date for r in found])))
+        layout = stored_layout(spark, path) or [date_col]
+        rows = rows.withColumns({c: F.expr(facts.PERIODS[c]) for c in layout if c not in rows.columns})
+        apply_delete_insert(spark, path, rows, [date_col], layout)
     return spark.createDataFrame(found, lacking.schema)
 
 
 def repair_facts(spark: SparkSession, bronze: Bronze, as_of, revenue_path: str,
                  minutes_path: str) -> DataFrame:
-    """Bring both stored facts, partitioned by date, to what a full rebuild
-    gives, rewriting only the dates that lack rows."""
+    """Bring both stored facts to what a full rebuild gives, replacing only the
+    dates that lack rows."""
     customers = staging.stg_customer_details(bronze.customer_details)
     models = staging.stg_config_model_dimensions(bronze.config_model_dimensions)
     revenue = repair_late_dates(

@@ -9,10 +9,12 @@ joins see far fewer of them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.functions.exprs import conform, round_ratio
+from meterline.functions.exprs import conform, date_lit, round_ratio
 from meterline.operators import staging
 from meterline.operators.joins import (
     current_customers, enrich_dimensions, latest_model_config,
@@ -42,6 +44,9 @@ TOKEN_USAGE_MINUTE_FACT = (
     "cache_write_tokens bigint, total_tokens bigint, error_count bigint, "
     "error_rate_pct decimal(28,2), loaded_at timestamp_ntz")
 
+# Columns that stored facts are partitioned by, beside the dates they have anyway.
+PERIODS = {"revenue_month": "trunc(revenue_date, 'MM')"}
+
 # Grain of the per-minute usage fact.
 USAGE_MINUTE_KEY = (
     "account_id", "model_variant", "model_type", "source_region", "inference_region",
@@ -111,6 +116,13 @@ def token_usage_minute_fact(requests: DataFrame, customers: DataFrame | None, mo
     return _conform_fact(enriched, customers, TOKEN_USAGE_MINUTE_FACT)
 
 
+def revenue_since(fact: DataFrame, day: dt.date) -> DataFrame:
+    """Revenue from ``day`` on; of a stored fact, no earlier month is opened."""
+    if "revenue_month" in fact.columns:
+        fact = fact.where(F.col("revenue_month") >= date_lit(day.replace(day=1)))
+    return fact.where(F.col("revenue_date") >= date_lit(day))
+
+
 # ---------------------------------------------------------------------------
 # Convenience builders over a folder of raw tables
 

@@ -3,11 +3,13 @@
 1. freshness of every source (optionally stopping the build on an error);
 2. the tests of the raw and staged tables;
 3. both facts, incrementally: rows from the stored maximum minus a seven-day
-   lookback are recomputed and replace their keys (delete+insert), touching
-   only the partitions they fall in; then their tests;
+   lookback, and those of earlier dates that got rows since the last run, are
+   recomputed and replace their keys (delete+insert), touching only the
+   partitions they fall in; then their tests;
 4. the eleven marts, read from the stored facts: the periodic ones are
-   refreshed from a cutoff on (priors seeded from the stored rows), the
-   year-to-date ones rebuilt; then their tests;
+   refreshed from a cutoff on (priors seeded from the stored rows), or from the
+   first period that got late rows; the year-to-date ones are rebuilt; then
+   their tests;
 5. both histories, merging the customers loaded since the last run and every
    availability snapshot not applied yet, each state stored as a new version.
 
@@ -24,7 +26,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators import history, quality, staging
+from meterline.operators import arrivals, history, quality, staging
 from meterline.operators.incremental import (
     apply_delete_insert, high_water_mark, latest_version, lookback_window, overwrite_partitions,
     read_table, write_table, write_version,
@@ -40,27 +42,43 @@ MINUTE_REPLACE_KEY = ("account_id", "model_variant", "model_type", "source_regio
                       "inference_region", "minute_timestamp")
 
 
-def refresh_revenue_fact(spark: SparkSession, bronze: Bronze, as_of, path: str) -> None:
-    """Recompute revenue rows dated from the stored maximum minus the
-    lookback and replace their (account, model, region, date) keys."""
-    stored = read_table(spark, path)
-    mark = high_water_mark(stored, "revenue_date")
+def _first_day(mark) -> dt.date | None:
+    """First whole day of the lookback window."""
+    if mark is None:
+        return None
+    day = mark - LOOKBACK
+    return day.date() + dt.timedelta(days=1) if isinstance(day, dt.datetime) else day
+
+
+def refresh_revenue_fact(spark: SparkSession, bronze: Bronze, as_of, path: str, ledger: str) -> list[dt.date]:
+    """Recompute revenue rows dated from the stored maximum minus the lookback,
+    or on earlier dates that got rows, and replace their (account, model,
+    region, date) keys. Returns the earlier dates."""
+    mark = high_water_mark(read_table(spark, path), "revenue_date")
+    staged = staging.stg_revenue_account_daily(bronze.revenue_account_daily, as_of)
+    arrived = arrivals.new_arrivals(spark, ledger, "revenue", staged, "revenue_date")
+    late = arrivals.late_dates(arrived, _first_day(mark))
     fact = facts.build_revenue_daily_fact(bronze, as_of)
-    batch = lookback_window(fact, mark, "revenue_date", LOOKBACK).withColumn(
-        "revenue_month", F.trunc("revenue_date", "month"))
+    batch = lookback_window(fact, mark, "revenue_date", LOOKBACK, late).withColumn(
+        "revenue_month", F.expr(facts.PERIODS["revenue_month"]))
     apply_delete_insert(spark, path, batch, REVENUE_KEY, ["revenue_month"])
+    arrivals.record_arrivals(arrived, ledger)
+    return late
 
 
-def refresh_minute_fact(spark: SparkSession, bronze: Bronze, as_of, path: str) -> None:
-    """Recompute usage minutes from the stored maximum minus the lookback;
-    late requests inside the window are counted."""
-    stored = read_table(spark, path)
-    mark = high_water_mark(stored, "minute_timestamp")
+def refresh_minute_fact(spark: SparkSession, bronze: Bronze, as_of, path: str, ledger: str) -> list[dt.date]:
+    """Recompute usage minutes from the stored maximum minus the lookback, and
+    all minutes of earlier dates that got requests. Returns the earlier dates."""
+    mark = high_water_mark(read_table(spark, path), "minute_timestamp")
     requests = facts.staged_requests(bronze, as_of)
+    arrived = arrivals.new_arrivals(spark, ledger, "requests", requests, "event_timestamp")
+    late = arrivals.late_dates(arrived, _first_day(mark))
     # The mark is a whole minute, so the raw time gives the same cut and reaches the scan.
-    recent = lookback_window(requests, mark, "event_timestamp", LOOKBACK)
+    recent = lookback_window(requests, mark, "event_timestamp", LOOKBACK, late)
     batch = facts.build_token_usage_minute_fact(bronze, as_of, recent)
     apply_delete_insert(spark, path, batch, MINUTE_REPLACE_KEY, ["event_date"])
+    arrivals.record_arrivals(arrived, ledger)
+    return late
 
 
 PERIOD = "period_start"
@@ -71,7 +89,15 @@ def months_before(month: dt.date, n: int) -> dt.date:
     return dt.date(y, m + 1, 1)
 
 
-def refresh_periodic_mart(spark: SparkSession, path: str, start_col: str,
+def period_before(day: dt.date, start_col: str) -> dt.date:
+    """A period start at or before the one that ``day`` falls in. Usage weeks may
+    begin on another day than Monday, so weeks go one further back."""
+    if start_col.startswith("month"):
+        return day.replace(day=1)
+    return day - dt.timedelta(days=day.weekday() + 7)
+
+
+def refresh_periodic_mart(spark: SparkSession, path: str, late: list[dt.date], start_col: str,
                           full: Callable[[], DataFrame],
                           refresh: Callable[[DataFrame, object], DataFrame],
                           cutoff_of: Callable[[object], object],
@@ -79,16 +105,20 @@ def refresh_periodic_mart(spark: SparkSession, path: str, start_col: str,
     """Build a periodic mart, or refresh its recent periods.
 
     The table is partitioned by period start. A first run stores ``full()``;
-    later runs recompute periods from ``cutoff_of(stored maximum)`` on with
-    ``refresh(stored, cutoff)`` (priors seeded from the stored rows) and
-    overwrite exactly those periods' partitions.
+    later runs recompute periods from ``cutoff_of(stored maximum)``, or from the
+    first of the ``late`` dates, on with ``refresh(stored, cutoff)`` (priors
+    seeded from the stored rows) and overwrite exactly those periods' partitions.
     """
     stored = read_table(spark, path)
     if stored is None:
         rows = full()
     else:
         stored = stored.drop(PERIOD)
-        rows = refresh(stored, cutoff_of(high_water_mark(stored, start_col)))
+        cutoff = cutoff_of(high_water_mark(stored, start_col))
+        if late:
+            first = period_before(min(late), start_col)
+            cutoff = min(cutoff, dt.datetime.combine(first, dt.time()) if isinstance(cutoff, dt.datetime) else first)
+        rows = refresh(stored, cutoff)
     if contract:
         rows = quality.enforce_contract(rows, revenue_marts.schema_of(contract))
     rows = rows.withColumn(PERIOD, F.to_date(start_col))
@@ -225,10 +255,11 @@ def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
     tables |= staging.stage_all(bronze, as_of, tables["resource_model_instance_allocation"])
     build.test("sources", tables, list(tables))
 
+    late: dict[str, list[dt.date]] = {}
     for name, refresh_fact in (("revenue_daily_fact", refresh_revenue_fact),
                                ("token_usage_minute_fact", refresh_minute_fact)):
         if build.may_build(name, FACT_PARENTS[name]):
-            refresh_fact(spark, bronze, as_of, f"{out}/{name}")
+            late[name] = refresh_fact(spark, bronze, as_of, f"{out}/{name}", f"{out}/arrivals")
             written[name] = f"{out}/{name}"
             tables[name] = build.table(name)
     build.test("facts", tables, [n for n in FACT_PARENTS if n in written])
@@ -236,8 +267,9 @@ def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
     fact, minutes = (tables.get(name) for name in FACT_PARENTS)
     marts = []
     for name, spec in periodic_marts(fact, minutes).items():
-        if build.may_build(name, ["revenue_daily_fact" if "revenue" in name else "token_usage_minute_fact"]):
-            refresh_periodic_mart(spark, f"{out}/{name}", *spec)
+        parent = "revenue_daily_fact" if "revenue" in name else "token_usage_minute_fact"
+        if build.may_build(name, [parent]):
+            refresh_periodic_mart(spark, f"{out}/{name}", late[parent], *spec)
             written[name] = f"{out}/{name}"
             tables[name] = build.table(name)
             marts.append(name)

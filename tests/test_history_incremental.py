@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from meterline.operators import history
+from meterline.operators import arrivals, history
 from meterline.operators import incremental as inc
 
 CUSTOMER_DDL = ("account_id string, company_id string, company_name string, segment string, "
@@ -161,14 +162,65 @@ def test_an_interrupted_version_is_not_read(spark, scratch):
     assert spark.read.parquet(inc.latest_version(spark, scratch)).count() == 3
 
 
-def test_backfill_rewrites_only_the_dates_that_lack_rows(spark, scratch):
+def test_a_merge_opens_only_touched_partitions(spark, scratch):
+    path, ddl = f"{scratch}/t", "day date, part string, v int"
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    inc.write_table(spark.createDataFrame([(d, p, 1) for d in (*days, None) for p in ("x", None)], ddl), path, ["day"])
+    stored = spark.read.parquet(path)
+    for batch in ([(days[1], "x", 2)], [(None, "x", 2), (days[0], "x", 2)]):
+        rows = inc.touched_partition_rows(stored, spark.createDataFrame(batch, ddl), ["day"])
+        assert {r.day for r in rows.collect()} == {r[0] for r in batch}
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        filters = next(line for line in plan.splitlines() if "PartitionFilters" in line)
+        assert str(batch[-1][0].toordinal() - dt.date(1970, 1, 1).toordinal()) in filters or str(batch[-1][0]) in filters
+        assert "Join" not in plan
+    inc.apply_delete_insert(spark, path, spark.createDataFrame([(None, "x", 5)], ddl), ["part"], ["day"])
+    assert sorted(r.v for r in spark.read.parquet(path).where("day is null").collect()) == [1, 5]
+
+
+def test_another_layout_is_refused(spark, scratch):
+    path, ddl = f"{scratch}/t", "month date, day date, v int"
+    day = dt.date(2026, 1, 2)
+    rows = spark.createDataFrame([(day.replace(day=1), day, 1)], ddl)
+    inc.write_table(rows, path, ["month"])
+    assert inc.stored_layout(spark, path) == ["month"]
+    for write in (lambda: inc.overwrite_partitions(spark, path, rows, ["day"]),
+                  lambda: inc.apply_delete_insert(spark, path, rows, ["v"], ["day"])):
+        with pytest.raises(inc.LayoutError, match="month"):
+            write()
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_ledger_names_the_dates_that_got_late_rows(spark, scratch):
+    # made-up arrivals: (event day, load day)
+    def loaded(*rows):
+        return spark.createDataFrame([(dt.date(2026, 1, e), dt.datetime(2026, 1, l)) for e, l in rows],
+                                     "day date, loaded_at timestamp_ntz")
+    path, first = f"{scratch}/ledger", [(1, 2), (2, 3), (20, 20)]
+    arrived = arrivals.new_arrivals(spark, path, "s", loaded(*first), "day")
+    assert arrivals.late_dates(arrived, None) == []
+    arrivals.record_arrivals(arrived, path)
+    everything = loaded(*first, (1, 21), (1, 22), (19, 21), (21, 21))
+    again = arrivals.new_arrivals(spark, path, "s", everything, "day")
+    assert {(r.event_date.day, r.row_count) for r in again.collect()} == {(1, 2), (19, 1), (21, 1)}
+    assert arrivals.late_dates(again, dt.date(2026, 1, 13)) == [dt.date(2026, 1, 1)]
+    arrivals.record_arrivals(again, path)
+    assert arrivals.new_arrivals(spark, path, "s", everything, "day").count() == 0
+    assert arrivals.new_arrivals(spark, path, "other", everything, "day").count() == 5
+
+
+@pytest.mark.parametrize("layout", ["day", "month"])
+def test_backfill_rewrites_only_the_dates_that_lack_rows(spark, scratch, layout, monkeypatch):
+    from meterline.plans import facts
     from meterline.plans.backfill import repair_late_dates
     path = f"{scratch}/fact"
     rows = [("a", 1), ("b", 1), ("c", 2), ("d", 3)]  # made-up rows: (key, day)
     source = spark.createDataFrame([(k, dt.date(2026, 1, d)) for k, d in rows], "k string, day date")
-    inc.write_table(source.where("k in ('a', 'c')"), path, ["day"])
+    monkeypatch.setitem(facts.PERIODS, "month", "trunc(day, 'MM')")
+    inc.write_table(source.where("k in ('a', 'c')").withColumn("month", F.trunc("day", "month")), path, [layout])
     def repair():
-        return repair_late_dates(spark, "fact", path, "day", F.lit(1), source, "day", lambda late: late)
+        return repair_late_dates(spark, "fact", path, "day", F.lit(1), source, "day",
+                                 lambda late: late)
     found = sorted((r.fact_date.day, r.rows_before, r.rows_added) for r in repair().collect())
     assert found == [(1, 1, 1), (3, 0, 1)]
     assert sorted((r.k, r.day.day) for r in spark.read.parquet(path).collect()) == rows
