@@ -224,6 +224,34 @@ def quarterly_business_review(spark, root):
     return reports.quarterly_business_review(revenue_fact(spark, root), minute_fact(spark, root))
 
 
+def revenue_retention_cohorts(spark, root):
+    """Customer and revenue retention by the month customers started in."""
+    return reports.revenue_retention_cohorts(materialize(
+        revenue_marts.customer_revenue_monthly(revenue_fact(spark, root)).select(
+            "account_id", "month_start_date", "total_net_revenue")))
+
+
+def customer_statement_monthly(spark, root):
+    """Monthly statement per customer: charges, amounts due and usage."""
+    return reports.customer_statement_monthly(model_revenue_fact(spark, root), model_minute_fact(spark, root))
+
+
+def model_performance_monthly(spark, root):
+    """Revenue, usage, errors, peaks and capacity use per model and month."""
+    b, as_of = _ctx(spark, root)
+    return reports.model_performance_monthly(
+        model_revenue_fact(spark, root), model_minute_fact(spark, root), stg_model_utilization(spark, root),
+        staging.stg_model_instance_allocation(b.resource_model_instance_allocation, as_of))
+
+
+def rate_limit_request_review(spark, root):
+    """Pending requests for rate limits beside the limits and usage of their routes."""
+    b, as_of = _ctx(spark, root)
+    return reports.rate_limit_request_review(
+        stg_quota_customer_rate_limit_requests(spark, root), staged_requests(spark, root),
+        b.quota_default_rate_limits, b.quota_customer_rate_limit_adjustments, as_of)
+
+
 def surrogate_keys(spark, root):
     return analyses.surrogate_keys(model_revenue_fact(spark, root))
 
@@ -249,6 +277,13 @@ def customer_history_applied_daily(spark, root):
     return spark.createDataFrame([], history.CUSTOMER_HISTORY_BY_DAY) if stored is None else stored
 
 
+def model_config_history(spark, root):
+    """History of every setting of the models, stored after each snapshot."""
+    models = _bronze(spark, root).config_model_dimensions
+    stored = pipeline.update_model_config_history(spark, models, run_dir(spark, "model_config_history"))
+    return spark.createDataFrame([], history.MODEL_CONFIG_HISTORY) if stored is None else stored
+
+
 def availability_history_snapshot(spark, root):
     return history.replay_availability_history(
         _bronze(spark, root).config_model_region_availability)

@@ -17,12 +17,16 @@ Replaying all loads equals applying them one by one.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.exprs import conform, ts_lit
+from meterline.operators.incremental import latest_per_key_desc
+from meterline.sources.schemas import BRONZE_DDL
 
 CUSTOMER_TRACKED = ("account_id", "company_id", "company_name", "segment", "vertical",
                     "account_size", "is_active", "date_updated")
@@ -36,6 +40,9 @@ CUSTOMER_HISTORY = (
     "scd_id string, updated_at timestamp_ntz, valid_from timestamp_ntz, "
     "valid_to timestamp_ntz")
 CUSTOMER_HISTORY_BY_DAY = CUSTOMER_HISTORY + ", opened_on date, closed_on date"
+CUSTOMER_HISTORY_OF_EXTRACTS = CUSTOMER_HISTORY + ", opened_on date"
+MODEL_CONFIG_HISTORY = BRONZE_DDL["config_model_dimensions"] + (
+    ", scd_id string, valid_from timestamp_ntz, valid_to timestamp_ntz")
 AVAILABILITY_HISTORY = (
     "model_variant string, source_region string, deployed_at timestamp_ntz, "
     "is_active boolean, snapshot_date date, source_file string, loaded_at timestamp_ntz, "
@@ -138,6 +145,38 @@ def apply_customer_day(history: DataFrame | None, customers: DataFrame, day: dt.
             .select(*history.columns))
 
 
+def apply_customer_extract(history: DataFrame | None, extract: DataFrame, day: dt.date) -> DataFrame:
+    """The history after the full extract of ``day``, one row per existing account.
+
+    Accounts are opened and updated as by :func:`apply_customer_load`; one that is
+    missing from the extract is closed at the day's end, and one that returns is
+    opened again. A version never begins before an earlier one of its account
+    ended. The same extract again changes nothing.
+    """
+    end = ts_lit(dt.datetime.combine(day, dt.time()) + dt.timedelta(days=1))
+    presented = extract.select(*CUSTOMER_TRACKED)
+    if history is None:
+        history = extract.sparkSession.createDataFrame([], CUSTOMER_HISTORY_OF_EXTRACTS)
+    is_open = F.col("valid_to").isNull()
+    accounts = history.groupBy(F.col("account_id").alias("_account")).agg(
+        F.max(F.greatest("valid_from", "valid_to")).alias("_boundary"),
+        *(F.max(F.when(is_open, F.col(c))).alias(f"_open_{c}") for c in ("scd_id", "updated_at", "valid_from")))
+    state = presented.withColumn("_in_extract", F.lit(True)).join(
+        accounts, F.col("account_id").eqNullSafe(F.col("_account")), "full").withColumns({
+            "valid_from": F.greatest("date_updated", "_boundary"),
+            "_opens": F.col("_in_extract").isNotNull() & (
+                F.col("_open_scd_id").isNull()
+                | F.coalesce(F.col("date_updated") > F.col("_open_updated_at"), F.lit(False)))})
+    until = (F.when(F.col("_in_extract").isNull(), F.greatest(end, "_open_valid_from"))
+             .when(F.col("_opens"), F.col("valid_from")))
+    ended = state.where(F.col("_open_scd_id").isNotNull()).select(F.col("_open_scd_id").alias("scd_id"), until.alias("_until"))
+    opened = state.where("_opens").withColumns({
+        "updated_at": F.col("date_updated"), "opened_on": F.lit(day), "valid_to": F.lit(None).cast("timestamp_ntz"),
+    }).withColumn("scd_id", scd_id(["account_id", "opened_on"], "valid_from"))
+    closed = history.join(ended, "scd_id", "left").withColumn("valid_to", F.coalesce("valid_to", "_until"))
+    return conform(closed, CUSTOMER_HISTORY_OF_EXTRACTS).unionByName(conform(opened, CUSTOMER_HISTORY_OF_EXTRACTS))
+
+
 # ---------------------------------------------------------------------------
 # By checked columns
 
@@ -181,34 +220,42 @@ def replay_availability_history(availability: DataFrame,
     return conform(out, AVAILABILITY_HISTORY)
 
 
-def apply_availability_load(history: DataFrame | None, load: DataFrame, run_time: dt.datetime,
-                            check_cols: Sequence[str] = ("is_active",)) -> DataFrame:
-    """Merge one availability load (one row per key) run at ``run_time``."""
-    presented = load.select(*AVAILABILITY_TRACKED)
+def apply_checked_load(history: DataFrame | None, load: DataFrame, run_time: dt.datetime, keys: Sequence[str],
+                       ddl: str, check_cols: Sequence[str] | str = "all",
+                       unwatched: Sequence[str] = ("snapshot_date", "source_file", "loaded_at")) -> DataFrame:
+    """Merge one full load, run at ``run_time``, into a history with columns ``ddl``.
+
+    A version closes when its key vanishes or a checked column changes, and a new
+    one opens for a new or changed key. ``check_cols`` names the checked columns;
+    "all" stands for every column but the keys and those in ``unwatched``. Of
+    several rows with one key the one loaded last counts.
+    """
+    presented = latest_per_key_desc(load, keys, ["loaded_at"])
+    if check_cols == "all":
+        check_cols = [c for c in load.columns if c not in {*keys, *unwatched}]
     at = ts_lit(run_time)
-    opened_cols = {"valid_from": at, "updated_at": at,
-                   "valid_to": F.lit(None).cast("timestamp_ntz")}
+    opened_cols = {"valid_from": at, "updated_at": at, "valid_to": F.lit(None).cast("timestamp_ntz")}
+
+    def opened(rows: DataFrame) -> DataFrame:
+        return conform(rows.withColumns(opened_cols).withColumn("scd_id", scd_id(keys, "valid_from")), ddl)
+
     if history is None:
-        return conform(presented.withColumns(opened_cols).withColumn(
-            "scd_id", scd_id(AVAILABILITY_KEY, "valid_from")), AVAILABILITY_HISTORY)
-    open_v = history.where(F.col("valid_to").isNull())
-    o, p = open_v.alias("o"), presented.alias("p")
-    cond = None
-    for k in AVAILABILITY_KEY:
-        c = F.col(f"o.{k}") == F.col(f"p.{k}")
-        cond = c if cond is None else cond & c
-    both = o.join(p, on=cond, how="full")
-    same = F.lit(True)
-    for c in check_cols:
-        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"p.{c}"))
-    present_o = F.col("o.scd_id").isNotNull()
-    present_p = F.col(f"p.{AVAILABILITY_KEY[0]}").isNotNull()
-    # open versions to close: vanished keys, or changed checked columns
-    to_close = both.where(present_o & (~present_p | ~same)).select("o.scd_id")
-    to_open = both.where(present_p & (~present_o | ~same)).select("p.*")
-    closed = (history.join(to_close.withColumn("_close", F.lit(True)), on="scd_id", how="left")
-              .withColumn("valid_to", F.when(F.col("_close"), at).otherwise(F.col("valid_to")))
-              .drop("_close"))
-    opened = to_open.withColumns(opened_cols).withColumn(
-        "scd_id", scd_id(AVAILABILITY_KEY, "valid_from"))
-    return conform(closed, AVAILABILITY_HISTORY).unionByName(conform(opened, AVAILABILITY_HISTORY))
+        return opened(presented)
+    o = history.where(F.col("valid_to").isNull()).alias("o")
+    p = presented.withColumn("_in_load", F.lit(True)).alias("p")
+    same_key = reduce(and_, (F.col(f"o.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys))
+    same = reduce(and_, (F.col(f"o.{c}").eqNullSafe(F.col(f"p.{c}")) for c in check_cols), F.lit(True))
+    both = o.join(p, same_key, "full")
+    known, in_load = F.col("o.scd_id").isNotNull(), F.col("p._in_load").isNotNull()
+    to_close = both.where(known & (~in_load | ~same)).select("o.scd_id", F.lit(True).alias("_close"))
+    to_open = both.where(in_load & (~known | ~same)).select("p.*")
+    closed = history.join(to_close, "scd_id", "left").withColumn(
+        "valid_to", F.when(F.col("_close"), at).otherwise(F.col("valid_to")))
+    return conform(closed, ddl).unionByName(opened(to_open))
+
+
+def apply_availability_load(history: DataFrame | None, load: DataFrame, run_time: dt.datetime,
+                            check_cols: Sequence[str] = ("is_active",)) -> DataFrame:
+    """Merge one availability load run at ``run_time``."""
+    return apply_checked_load(history, load.select(*AVAILABILITY_TRACKED), run_time, AVAILABILITY_KEY,
+                              AVAILABILITY_HISTORY, check_cols)

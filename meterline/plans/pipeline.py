@@ -184,8 +184,24 @@ def update_customer_history(spark: SparkSession, customers: DataFrame, path: str
     return write_version(history.apply_customer_day(read_history(spark, path), customers, day), path)
 
 
+def update_customer_history_from_extract(spark: SparkSession, extract: DataFrame, path: str, day: dt.date) -> str:
+    """Store the history after the full extract of ``day`` as a new version."""
+    return write_version(history.apply_customer_extract(read_history(spark, path), extract, day), path)
+
+
+def update_model_config_history(spark: SparkSession, models: DataFrame, path: str) -> DataFrame | None:
+    """Apply every configuration snapshot not applied yet, oldest first, storing
+    the history after each; returns the current one."""
+    for date in unapplied_snapshots(read_history(spark, path), models):
+        load = models.where(F.col("snapshot_date") == F.lit(date))
+        write_version(history.apply_checked_load(
+            read_history(spark, path), load, dt.datetime.combine(date, dt.time()), ["model_variant"],
+            history.MODEL_CONFIG_HISTORY), path)
+    return read_history(spark, path)
+
+
 def unapplied_snapshots(stored: DataFrame | None, loads: DataFrame) -> list[dt.date]:
-    """Dates of the availability snapshots from the history's last change on,
+    """Dates of the snapshots in ``loads`` from the history's last change on,
     oldest first. Applying the last one again changes nothing."""
     dates = sorted(r[0] for r in loads.select("snapshot_date").distinct().collect() if r[0])
     last = None if stored is None else stored.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
@@ -289,8 +305,7 @@ def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
         avail = bronze.config_model_region_availability
         state = read_history(spark, avail_path)
         for date in unapplied_snapshots(state, avail):
-            load = avail.where(F.col("snapshot_date") == F.lit(date)).dropDuplicates(
-                list(history.AVAILABILITY_KEY))
+            load = avail.where(F.col("snapshot_date") == F.lit(date))
             state = materialize(history.apply_availability_load(
                 state, load, dt.datetime.combine(date, dt.time())))
         if state is not None:

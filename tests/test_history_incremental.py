@@ -162,6 +162,43 @@ def test_an_interrupted_version_is_not_read(spark, scratch):
     assert spark.read.parquet(inc.latest_version(spark, scratch)).count() == 3
 
 
+def test_any_changed_setting_opens_a_version(spark, scratch):
+    from meterline.plans import pipeline
+    from meterline.sources.schemas import BRONZE_DDL
+    ddl = BRONZE_DDL["config_model_dimensions"]
+    columns = spark.createDataFrame([], ddl).columns
+    def rows(*settings):  # made-up models: (name, month, endpoint, replicas, file)
+        return spark.createDataFrame([tuple(
+            {"model_variant": m, "snapshot_date": dt.date(2026, month, 1), "endpoint": e, "replicas": r, "source_file": f,
+             "loaded_at": dt.datetime(2026, month, 1)}.get(c) for c in columns) for m, month, e, r, f in settings], ddl)
+    models = rows(("a", 1, "x", 1, "f1"), ("a", 1, "x", 1, "f1"), ("b", 1, None, 1, "f1"), ("a", 2, "x", 1, "f2"),
+                  ("b", 2, "y", 1, "f2"), ("c", 2, None, None, "f2"), ("a", 3, "x", 2, "f3"), ("b", 3, "y", 1, "f3"),
+                  ("a", 4, "x", 2, "f4"), ("c", 4, None, None, "f4"))
+    for _ in range(2):  # a repeated run changes nothing
+        found = pipeline.update_model_config_history(spark, models, scratch).collect()
+        assert sorted((r.model_variant, r.valid_from.month, r.valid_to and r.valid_to.month, r.source_file) for r in found) == [
+            ("a", 1, 3, "f1"), ("a", 3, None, "f3"), ("b", 1, 2, "f1"), ("b", 2, 4, "f2"), ("c", 2, 3, "f2"), ("c", 4, None, "f4")]
+        assert len({r.scd_id for r in found}) == len(found)
+
+
+def test_full_extracts_close_and_reopen_accounts(spark, scratch):
+    from meterline.plans import pipeline
+    d = dt.datetime
+    extracts = {1: [("A", d(2026, 1, 1)), ("B", d(2025, 5, 1)), ("C", None)], 2: [("A", d(2026, 1, 1))],
+                3: [("A", d(2026, 1, 2, 9)), ("B", d(2025, 5, 1)), ("C", None)], 4: [("B", d(2026, 1, 3))]}
+    for day in (1, 2, 3, 4, 4):
+        extract = _customers(spark, [(a, a, "SMB", at, d(2026, 1, day)) for a, at in extracts[day]])
+        pipeline.update_customer_history_from_extract(spark, extract, scratch, dt.date(2026, 1, day))
+    found = sorted((r.account_id, r.opened_on.day, r.valid_from and str(r.valid_from), r.valid_to and str(r.valid_to))
+                   for r in pipeline.read_history(spark, scratch).collect())
+    assert found == [
+        ("A", 1, "2026-01-01 00:00:00", "2026-01-02 09:00:00"), ("A", 3, "2026-01-02 09:00:00", "2026-01-05 00:00:00"),
+        # B vanished on the second day and came back with an old update time
+        ("B", 1, "2025-05-01 00:00:00", "2026-01-03 00:00:00"), ("B", 3, "2026-01-03 00:00:00", "2026-01-03 00:00:00"),
+        ("B", 4, "2026-01-03 00:00:00", None),
+        ("C", 1, None, "2026-01-03 00:00:00"), ("C", 3, "2026-01-03 00:00:00", "2026-01-05 00:00:00")]
+
+
 def test_a_merge_opens_only_touched_partitions(spark, scratch):
     path, ddl = f"{scratch}/t", "day date, part string, v int"
     days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
