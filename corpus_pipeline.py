@@ -72,7 +72,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     and rows without an id stay whole.
     """
     key, found, left = (_beside(docs, name) for name in ("run_id", "runs", "cut"))
-    runs = suffix_dedup.repeated_runs(docs, REPEATED_BYTES, keep_first=True).select(
+    # The length is counted anew, so it is not read.
+    runs = suffix_dedup.repeated_runs(docs.drop("n_chars"), REPEATED_BYTES, keep_first=True, carry=True).select(
         F.col("doc_id").alias(key), F.col("runs").alias(found))
     cut = docs.join(runs, docs["doc_id"] == F.col(key), "left").withColumn(
         left, suffix_dedup.without_runs(F.col("text"), F.col(found), REPEATED_BYTES))

@@ -207,10 +207,11 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", carry: bool = False) -> DataFrame:
     """Where repeated strings of ``min_bytes`` bytes start: (doc_id, runs), one
     row per document with any, ``runs`` holding first starts and their number.
-    See :func:`remove_repeats`."""
+    See :func:`remove_repeats`. A caller that joins the result to all columns of
+    ``docs`` asks to ``carry`` them, so that both joins share one shuffle."""
     texts = _texts(docs, id_col, text_col)
     runs = texts.where("doc_id is not null").mapInArrow(
         _find_runs(min_bytes), "anchor long, content long, doc_id long, begin long, detail long")
@@ -233,8 +234,15 @@ def repeated_runs(docs: DataFrame, min_bytes: int = 200, keep_first: bool = True
     run = F.struct("begin", "starts")
     unsure = judged.where("open").groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
     # The same shuffle of texts serves the removal of what is found.
-    strings = texts.join(unsure, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
-        _find_strings(min_bytes), "string long, doc_id long, detail long")
+    if carry:
+        unsure = unsure.withColumnsRenamed({"doc_id": "_found_id", "runs": "_found_runs"})
+        asked = docs.join(unsure, docs[id_col] == unsure["_found_id"], "left").select(
+            docs[id_col].cast("long"), docs[text_col], unsure["_found_runs"],
+            *(docs[c] for c in docs.columns if c not in (id_col, text_col)))
+        asked = asked.toDF("doc_id", "text", "runs", *(f"_{k}" for k in range(len(asked.columns) - 3)))
+    else:
+        asked = texts.join(unsure, "doc_id", "left").select("doc_id", "text", "runs")
+    strings = asked.mapInArrow(_find_strings(min_bytes), "string long, doc_id long, detail long")
     strings = strings.repartition("string").select(
         "string", "doc_id", F.shiftright("detail", 2).alias("begin"), (F.col("detail").bitwiseAND(1) != 0).alias("sent"),
         (F.col("detail").bitwiseAND(2) != 0).alias("repeated"))
