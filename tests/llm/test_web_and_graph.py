@@ -67,6 +67,26 @@ def test_conversations_from_quotes(spark):
     assert found[2].text == "Yes." and found[5].text is None
 
 
+def test_common_lines_and_copied_conversations_keep_their_replies(spark):
+    talks = [["Hello", "Thanks"], ["Hello", "Thanks", "Bye"], ["Hello", "Thanks", "Bye"], ["Other start", "Thanks", "Bye"]]
+    messages, parents = [], {}
+    for talk, turns in enumerate(talks):
+        for turn, text in enumerate(turns):
+            number = talk * 10 + turn
+            quoted = "".join(f"\n{'>' * k} {turns[turn - k]}" for k in range(1, turn + 1))
+            messages.append((number, text + quoted))
+            parents[number] = number - 1 if turn else None
+    # a reply that quotes one line of two, and one to a text that only it has
+    messages += [(100, "First line.\nSecond line."), (101, "Hello\nSecond line, too"), (102, "Indeed\n> Second line."),
+                 (103, "> quotes itself\nquotes itself")]
+    parents |= {100: None, 101: None, 102: 100, 103: None}
+    found = {r.message_id: r for r in rebuild_conversations(
+        spark.createDataFrame(messages, "message_id long, text string").repartition(5)).collect()}
+    assert {i: r.parent_id for i, r in found.items()} == parents
+    assert found[22].conversation_id == 20 and found[32].conversation_id == 30 and found[32].text == "Bye"
+    assert rebuild_conversations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(400, 12)).astype(np.float32)
