@@ -100,19 +100,20 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
     """
     messages = messages.select(F.col("message_id").cast("long").alias("message_id"), "text").where("message_id is not null")
     parents = stored(link_replies(messages), "quote-links")
-    # Each pass doubles the number of replies that a link spans.
-    spans = parents.select("message_id", F.col("parent_id").alias("root"), F.lit(1).cast("long").alias("depth"))
-    while True:
-        further = spans.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        spans = stored(spans.join(further, "root", "left").select(
+    # Each pass doubles the number of replies that an open link spans. A link is
+    # closed once it reaches the first message; short conversations soon are.
+    spans = parents.select("message_id", F.col("parent_id").alias("root"), F.lit(1).cast("long").alias("depth"),
+                           F.lit(True).alias("open"))
+    while not spans.where("open").isEmpty():
+        further = spans.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"),
+                               F.col("open").alias("goes_on"))
+        longer = spans.where("open").join(further, "root", "left").select(
             "message_id", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved")), "quote-spans")
-        if spans.where("moved").isEmpty():
-            break
-        spans = spans.drop("moved")
+            F.coalesce("goes_on", F.lit(False)).alias("open"))
+        spans = stored(longer.unionByName(spans.where("not open")), "quote-spans")
     own = F.filter(F.split("text", "\r?\n"), lambda line: ~line.rlike(_MARKS))
     return (messages.select("message_id", F.regexp_replace(F.array_join(own, "\n"), r"\s+$", "").alias("text"))
-            .join(parents, "message_id", "left").join(spans.drop("moved"), "message_id", "left")
+            .join(parents, "message_id", "left").join(spans.drop("open"), "message_id", "left")
             .select(F.coalesce("root", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
                     "message_id", "parent_id", "text")
             .orderBy("conversation_id", "depth", "message_id"))
