@@ -301,11 +301,19 @@ def contract_violations(df: DataFrame, schema: StructType) -> list[str]:
 
 def enforce_contract(df: DataFrame, schema: StructType) -> DataFrame:
     """Return ``df`` in declared column order, or raise naming each
-    offending column."""
+    offending column.
+
+    A NULL in a column declared NOT NULL ends the write of the rows with an error
+    that names the column; they are not read an extra time.
+    """
     problems = contract_violations(df, schema)
     if problems:
         raise ContractError("contract violated: " + "; ".join(problems))
-    return df.select(*[f.name for f in schema.fields])
+
+    def checked(name: str) -> Column:
+        refused = F.raise_error(F.lit(f"contract violated: NULL in column {name}"))
+        return F.coalesce(F.col(name), refused).alias(name)
+    return df.select(*[f.name if f.nullable else checked(f.name) for f in schema.fields])
 
 
 @dataclass(frozen=True)

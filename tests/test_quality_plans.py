@@ -32,6 +32,17 @@ def test_checks_find_planted_faults(spark):
     assert quality.check_relationships(df, "id", parent, "id").count() == 0
 
 
+def test_contract_refuses_nulls_in_required_columns(spark, scratch):
+    schema = spark.createDataFrame([], "a int not null, b string").schema
+    rows = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
+    path = f"{scratch}/t"
+    quality.enforce_contract(rows, schema).write.parquet(path)
+    bad = quality.enforce_contract(rows.union(spark.createDataFrame([(None, "y")], "a int, b string")), schema)
+    with pytest.raises(Exception, match="NULL in column a"):
+        bad.write.mode("append").parquet(path)
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_contract_refuses_mismatched_columns(spark):
     schema = StructType.fromDDL("a string, b bigint")
     ok = spark.createDataFrame([("x", 1)], "a string, b bigint")
