@@ -6,11 +6,13 @@
    lookback, and those of earlier dates that got rows since the last run, are
    recomputed and replace their keys (delete+insert), touching only the
    partitions they fall in; then their tests;
-4. the eleven marts, read from the stored facts: the periodic ones are
+4. the stored daily partial results of both facts, on the dates whose facts
+   changed;
+5. the eleven marts: the periodic ones merge the daily results and are
    refreshed from a cutoff on (priors seeded from the stored rows), or from the
-   first period that got late rows; the year-to-date ones are rebuilt; then
-   their tests;
-5. both histories, merging the customers loaded since the last run and every
+   first period that got late rows; the year-to-date ones are rebuilt
+   from the revenue fact; then their tests;
+6. both histories, merging the customers loaded since the last run and every
    availability snapshot not applied yet, each state stored as a new version.
 
 With ``block_on_failures`` a table with a failed error-level test stops what is
@@ -31,7 +33,7 @@ from meterline.operators.incremental import (
     apply_delete_insert, high_water_mark, latest_version, lookback_window, overwrite_partitions,
     read_table, write_table, write_version,
 )
-from meterline.plans import analyses, checks, facts, refresh, revenue_marts, usage_marts
+from meterline.plans import analyses, checks, day_tables, facts, refresh, revenue_marts, usage_marts
 from meterline.session import materialize
 from meterline.sources.bronze import Bronze
 from meterline.sources.schemas import BRONZE_DDL
@@ -128,45 +130,47 @@ def refresh_periodic_mart(spark: SparkSession, path: str, late: list[dt.date], s
         overwrite_partitions(spark, path, rows, [PERIOD])
 
 
-def periodic_marts(fact: DataFrame, minutes: DataFrame) -> dict[str, tuple]:
+def periodic_marts(customer_days: DataFrame, model_days: DataFrame, usage_days: DataFrame) -> dict[str, tuple]:
     """Per mart: period column, full build, refresh and how far back a
-    refresh reaches (two weeks or months of revenue, one period of usage)."""
-    rm, um = revenue_marts, usage_marts
+    refresh reaches (two weeks or months of revenue, one period of usage).
+    All merge stored daily results."""
+    rm, um, merged = revenue_marts, usage_marts, day_tables.revenue_of_days
 
     def two_weeks(top):
         return top - dt.timedelta(days=14)
 
     specs = {}
-    for level in ("customer", "model"):
+    for level, days in (("customer", customer_days), ("model", model_days)):
         for period, back in ((rm.WEEK, two_weeks), (rm.MONTH, lambda top: months_before(top, 2))):
             name = f"{level}_revenue_{'weekly' if period is rm.WEEK else 'monthly'}"
             if level == "customer" and period is rm.MONTH:
                 name = "customer_revenue_monthly_v1"
             specs[name] = (
                 f"{period.name}_start_date",
-                lambda level=level, period=period: rm.revenue_by_period(fact, level, period),
-                lambda stored, cutoff, level=level, period=period:
-                    refresh.refresh_revenue_mart(stored, fact, cutoff, level, period),
+                lambda days=days, level=level, period=period:
+                    rm.revenue_by_period(days, level, period, merged),
+                lambda stored, cutoff, days=days, level=level, period=period:
+                    refresh.refresh_revenue_mart(stored, days, cutoff, level, period, merged),
                 back,
                 rm._periodic_ddl(level, period) if name.endswith("_v1") else None)
     specs["customer_revenue_monthly"] = (
         "month_start_date",
-        lambda: rm.customer_revenue_monthly(fact),
+        lambda: rm.with_placeholder_tier(rm.revenue_by_period(customer_days, "customer", rm.MONTH, merged)),
         lambda stored, cutoff: rm.with_placeholder_tier(refresh.refresh_revenue_mart(
-            stored, fact, cutoff, "customer", rm.MONTH)),
+            stored, customer_days, cutoff, "customer", rm.MONTH, merged)),
         lambda top: months_before(top, 2),
         rm.CUSTOMER_REVENUE_MONTHLY)
-    for kind, stats_refresh, build in (
-            ("customer", refresh.refresh_customer_usage, um.customer_usage),
-            ("model", refresh.refresh_model_usage, um.model_usage)):
+    for kind, stats_refresh, build, stats in (
+            ("customer", refresh.refresh_customer_usage, um.customer_usage, day_tables.customer_usage_of_days),
+            ("model", refresh.refresh_model_usage, um.model_usage, day_tables.model_usage_of_days)):
         for period, back in ((um.USAGE_WEEK, lambda top: top - dt.timedelta(days=7)),
                              (um.USAGE_MONTH, lambda top: months_before(top, 1))):
             name = f"token_usage_{kind}_{'weekly' if period is um.USAGE_WEEK else 'monthly'}"
             specs[name] = (
                 f"{period.name}_start_date",
-                lambda build=build, period=period: build(minutes, period),
-                lambda stored, cutoff, f=stats_refresh, period=period:
-                    f(stored, minutes, cutoff, period),
+                lambda build=build, period=period, stats=stats: build(usage_days, period, stats),
+                lambda stored, cutoff, f=stats_refresh, period=period, stats=stats:
+                    f(stored, usage_days, cutoff, period, stats),
                 back, None)
     return specs
 
@@ -280,9 +284,18 @@ def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
             tables[name] = build.table(name)
     build.test("facts", tables, [n for n in FACT_PARENTS if n in written])
 
-    fact, minutes = (tables.get(name) for name in FACT_PARENTS)
+    if "revenue_daily_fact" in written and build.may_build("revenue_days", ["revenue_daily_fact"]):
+        folders = day_tables.refresh_revenue_days(
+            spark, tables["revenue_daily_fact"], out, LOOKBACK, late["revenue_daily_fact"])
+        written |= {f"revenue_days_{level}": path for level, path in folders.items()}
+    if "token_usage_minute_fact" in written and build.may_build("usage_days", ["token_usage_minute_fact"]):
+        written["usage_days"] = day_tables.refresh_usage_days(
+            spark, tables["token_usage_minute_fact"], out, LOOKBACK, late["token_usage_minute_fact"])
+
+    days = [build.table(name) if name in written else None
+            for name in ("revenue_days_customer", "revenue_days_model", "usage_days")]
     marts = []
-    for name, spec in periodic_marts(fact, minutes).items():
+    for name, spec in periodic_marts(*days).items():
         parent = "revenue_daily_fact" if "revenue" in name else "token_usage_minute_fact"
         if build.may_build(name, [parent]):
             refresh_periodic_mart(spark, f"{out}/{name}", late[parent], *spec)
@@ -292,7 +305,7 @@ def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
     for name, mart in (("customer_revenue_ytd", revenue_marts.customer_revenue_ytd),
                        ("model_revenue_ytd", revenue_marts.model_revenue_ytd)):
         if build.may_build(name, ["revenue_daily_fact"]):
-            write_table(mart(fact, as_of), f"{out}/{name}")
+            write_table(mart(tables["revenue_daily_fact"], as_of), f"{out}/{name}")
             written[name] = f"{out}/{name}"
     build.test("marts", tables, marts)
 
