@@ -8,6 +8,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterline.operators.incremental import in_partitions
+
 
 def compare_relations(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct projected rows found in only one build (set difference,
@@ -17,6 +19,32 @@ def compare_relations(a: DataFrame, b: DataFrame, cols: Sequence[str]) -> DataFr
             .unionByName(pb.subtract(pa).select(F.lit("b_only").alias("side"), *cols)))
 
 
+def _digests(build: DataFrame, cols: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
+    """Row count and 128 bits of hash sums per partition, whatever the order of rows."""
+    row = F.struct(*cols)
+    hashes = build.select(*partition_by, F.xxhash64(row).alias("_h0"), F.xxhash64(F.lit(1), row).alias("_h1"))
+    low, high = F.lit(0xFFFFFFFF), 32
+    return hashes.groupBy(*partition_by).agg(F.struct(
+        F.count(F.lit(1)), *[F.sum(half) for h in ("_h0", "_h1") for half in (
+            F.col(h).bitwiseAND(low), F.shiftrightunsigned(h, high))]).alias("digest"))
+
+
+def compare_stored_builds(a: DataFrame, b: DataFrame, cols: Sequence[str],
+                          partition_by: Sequence[str]) -> DataFrame:
+    """:func:`compare_relations` for two large stored tables that mostly agree.
+
+    Each partition is first reduced to a digest. Only partitions whose digests
+    differ are opened again and compared row by row; their values, one row per
+    partition, pass through the driver.
+    """
+    da, db = _digests(a, cols, partition_by), _digests(b, cols, partition_by)
+    # Digests that only one build has belong to partitions that differ.
+    differing = (da.unionByName(db).groupBy(*partition_by, "digest").count().where("count = 1")
+                 .select(*partition_by).distinct().collect())
+    changed = in_partitions(differing, partition_by)
+    return compare_relations(a.where(changed), b.where(changed), cols)
+
+
 def compare_columns(a: DataFrame, b: DataFrame, key: Sequence[str],
                     cols: Sequence[str]) -> DataFrame:
     """Per column: keyed rows that agree, disagree, or exist on one side.

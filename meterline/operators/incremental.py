@@ -16,7 +16,7 @@ from functools import reduce
 from operator import and_, or_
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -215,17 +215,21 @@ def _require_layout(spark: SparkSession, path: str, partition_by: Sequence[str])
         raise LayoutError(f"{path} is partitioned by {layout}, not by {list(partition_by)}")
 
 
+def in_partitions(values: Sequence[Row], partition_by: Sequence[str]) -> Column:
+    """Whether a row lies in one of the partitions with these ``values``."""
+    if len(partition_by) == 1:
+        column, found = F.col(partition_by[0]), [r[0] for r in values]
+        listed = column.isin([v for v in found if v is not None])
+        return listed | column.isNull() if None in found else listed
+    same = [reduce(and_, (F.col(c).eqNullSafe(F.lit(r[c])) for c in partition_by)) for r in values]
+    return reduce(or_, same, F.lit(False))
+
+
 def touched_partition_rows(stored: DataFrame, batch: DataFrame,
                            partition_by: Sequence[str]) -> DataFrame:
     """Stored rows of the partitions the batch touches. Their values, one row
     per partition, become literals, so that the scan opens no other file."""
-    touched = batch.select(*partition_by).distinct().collect()
-    if len(partition_by) == 1:
-        column, values = F.col(partition_by[0]), [r[0] for r in touched]
-        found = column.isin([v for v in values if v is not None])
-        return stored.where(found | column.isNull() if None in values else found)
-    same = [reduce(and_, (F.col(c).eqNullSafe(F.lit(r[c])) for c in partition_by)) for r in touched]
-    return stored.where(reduce(or_, same, F.lit(False)))
+    return stored.where(in_partitions(batch.select(*partition_by).distinct().collect(), partition_by))
 
 
 def apply_delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],

@@ -216,48 +216,43 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check],
                uniques: Sequence[UniqueCheck] = ()) -> DataFrame:
     """Failure counts and pass / warn / fail per check.
 
-    All predicate checks on one table are counted in a single aggregate of
-    ``count_if`` columns (one scan), then unpivoted to one row per check. All
-    relationships of a table are looked up from one count of its keys.
+    Predicates and relationships of one table are counted in a single pass: its
+    rows are added up per combination of referenced keys, each key is looked up
+    once, and one aggregate sums the failures, unpivoted to one row per check.
     """
-    by_model: dict[str, list[Check]] = {}
-    for c in checks:
-        by_model.setdefault(c.model, []).append(c)
     parts = []
-    for model, model_checks in by_model.items():
-        counts = tables[model].agg(*[
-            F.count_if(F.coalesce(c.violation, F.lit(False))).alias(f"c{i}")
-            for i, c in enumerate(model_checks)])
-        rows = [F.struct(F.lit(model).alias("model_name"), F.lit(c.name).alias("check_name"),
-                         F.lit(c.severity).alias("severity"), F.col(f"c{i}").alias("failures"),
-                         _grade(F.col(f"c{i}"), c.severity, c.warn_after, c.error_after)
-                         .alias("status"))
-                for i, c in enumerate(model_checks)]
-        parts.append(counts.select(F.explode(F.array(*rows)).alias("s")).select("s.*"))
-    child_cols: dict[str, list[str]] = {}
-    for r in relationships:
-        child_cols.setdefault(r.model, []).append(r.child_col)
-
-    def result(model: str, name: str, severity: str, failures: DataFrame) -> DataFrame:
-        return failures.select(
-            F.lit(model).alias("model_name"), F.lit(name).alias("check_name"),
-            F.lit(severity).alias("severity"), "failures",
-            _grade(F.col("failures"), severity).alias("status"))
-
-    for r in relationships:
-        # The same aggregate for every relationship of a table, so Spark
-        # shuffles its keys once; an outer join is never pushed below it.
-        keys = tables[r.model].groupBy(*child_cols[r.model]).agg(F.count(F.lit(1)).alias("_rows"))
-        known = r.parent.select(F.col(r.parent_col).alias("_parent")).distinct()
-        orphan = F.col(r.child_col).isNotNull() & F.col("_parent").isNull()
-        parts.append(result(r.model, r.name, r.severity, keys.join(
-            known, F.col(r.child_col) == F.col("_parent"), "left").agg(
-            F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("failures"))))
+    for model in dict.fromkeys(c.model for c in (*checks, *relationships)):
+        predicates = [c for c in checks if c.model == model]
+        lookups = [r for r in relationships if r.model == model]
+        failures = {f"c{i}": F.count_if(F.coalesce(c.violation, F.lit(False)))
+                    for i, c in enumerate(predicates)}
+        graded = [(c.name, c.severity, f"c{i}", c.warn_after, c.error_after) for i, c in enumerate(predicates)]
+        if lookups:
+            keys = list(dict.fromkeys(r.child_col for r in lookups))
+            rows = tables[model].groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+                F.count(F.lit(1)).alias("_rows"), *[c.alias(name) for name, c in failures.items()])
+            failures = {name: F.sum(name) for name in failures}
+            for i, r in enumerate(lookups):
+                known = r.parent.select(F.col(r.parent_col).alias(f"_parent{i}")).distinct()
+                rows = rows.join(known, F.col(f"_{r.child_col}") == F.col(f"_parent{i}"), "left")
+                orphan = F.col(f"_{r.child_col}").isNotNull() & F.col(f"_parent{i}").isNull()
+                failures[f"r{i}"] = F.sum(F.when(orphan, F.col("_rows")))
+                graded.append((r.name, r.severity, f"r{i}", None, None))
+        else:
+            rows = tables[model]
+        counts = rows.agg(*[F.coalesce(c, F.lit(0)).alias(name) for name, c in failures.items()])
+        parts.append(counts.select(F.inline(F.array(*[
+            F.struct(F.lit(model).alias("model_name"), F.lit(name).alias("check_name"),
+                     F.lit(severity).alias("severity"), F.col(at).alias("failures"),
+                     _grade(F.col(at), severity, warn_after, error_after).alias("status"))
+            for name, severity, at, warn_after, error_after in graded]))))
     for u in uniques:
         repeated = (check_unique(tables[u.model], u.columns[0]) if len(u.columns) == 1
                     else check_unique_combination(tables[u.model], u.columns))
-        parts.append(result(u.model, "unique_" + "_".join(u.columns), u.severity,
-                            repeated.agg(F.count(F.lit(1)).alias("failures"))))
+        parts.append(repeated.agg(F.count(F.lit(1)).alias("failures")).select(
+            F.lit(u.model).alias("model_name"), F.lit("unique_" + "_".join(u.columns)).alias("check_name"),
+            F.lit(u.severity).alias("severity"), "failures",
+            _grade(F.col("failures"), u.severity).alias("status")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

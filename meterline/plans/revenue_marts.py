@@ -155,15 +155,16 @@ def with_period_changes(grouped: DataFrame, level: str, period: Period) -> DataF
 
 
 def revenue_by_period(fact: DataFrame, level: str, period: Period,
-                      totals: Callable[..., DataFrame] = aggregate_by_period) -> DataFrame:
+                      totals: Callable[..., DataFrame] | None = None) -> DataFrame:
     """Periodic revenue mart by customer (``level='customer'``) or by model
-    and source region (``level='model'``). ``totals`` sums up the periods.
+    and source region (``level='model'``). ``totals`` sums up the
+    periods, by default from the fact.
 
     Averages, maxima and minima are over fact rows, not day totals. Prior
     values come from the series' previous period with data. Columns keep the
     types they were computed with, so that a contract can refuse a changed one.
     """
-    grouped = totals(fact, level, period)
+    grouped = (totals or aggregate_by_period)(fact, level, period)
     return with_period_changes(grouped, level, period).select(
         *schema_of(_periodic_ddl(level, period)).names)
 

@@ -4,6 +4,7 @@ spines and build comparisons."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from meterline.operators import compare
@@ -75,3 +76,19 @@ def test_compare_builds(spark):
     assert sides == [("a_only", "y", 2), ("b_only", "y", 5), ("b_only", "z", 4)]
     cols = compare.compare_columns(a, b, ["k"], ["v"]).first()
     assert (cols.matches, cols.mismatches, cols.a_only, cols.b_only) == (2, 1, 0, 1)
+
+
+def test_equal_partitions_of_two_builds_are_not_compared(spark, scratch):
+    ddl = "month int, k string, v int"
+    rows = [(m, k, m) for m in range(1, 7) for k in ("x", "y", None)]
+    changed = [r for r in rows if r != (3, "x", 3)] + [(4, "x", 9), (None, "z", 1)]
+    for name, build in (("a", rows), ("b", changed[::-1])):
+        spark.createDataFrame(build, ddl).write.partitionBy("month").parquet(f"{scratch}/{name}")
+    a, b = (spark.read.parquet(f"{scratch}/{name}") for name in "ab")
+    cols = ["month", "k", "v"]
+    out = compare.compare_stored_builds(a, b, cols, ["month"])
+    assert sorted(map(str, out.collect())) == sorted(map(str, compare.compare_relations(a, b, cols).collect()))
+    assert out.count() == 3
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[\(?month#\d+ IN \((3,4|4,3)\)", plan)
+    assert compare.compare_stored_builds(a, a, cols, ["month"]).count() == 0
