@@ -38,8 +38,9 @@ BEAM = 400
 # Lists are settled when a smaller share of their entries is new.
 SETTLED = 0.001
 SETTLED_ANSWERS = 0.005
-# Vectors that a task holds while others are compared with them.
-BLOCK = 8192
+# Bytes of vectors that a task holds while others are compared with them. The
+# fewer blocks there are, the fewer copies of a vector travel to them.
+BLOCK_BYTES = 32 << 20
 
 _NEAR = "array<struct<far:double,other:long>>"
 
@@ -200,7 +201,7 @@ class NeighbourGraph:
     def __init__(self, vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"):
         """Index every valid vector. Rows without an id, and vectors that are
         null, zero, of an unusual length or not finite throughout, are left
-        out. Other columns are not read."""
+        out. Rows may share an id. Other columns are not read."""
         rows = vectors.select(F.col(id_col).cast("long").alias("id"),
                               F.col(vector_col).cast("array<double>").alias("vector")).where("id is not null")
         sizes = rows.where("size(vector) > 0").groupBy(F.size("vector").alias("size")).count()
@@ -209,12 +210,13 @@ class NeighbourGraph:
         self.rows = stored(rows.mapInArrow(_valid_vectors(self.size), "id long, vector binary"), "vectors")
 
     def nodes(self, keep: int) -> DataFrame:
-        """Distinct vectors with the ``keep`` smallest ids that have each; the
-        smallest names the node."""
+        """Distinct vectors with the ``keep`` smallest ids that have each,
+        numbered by the smallest."""
         place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
         few = self.rows.distinct().withColumn("place", place).where(F.col("place") <= keep)
         ids = few.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
-        return stored(ids.select(F.col("ids")[0].alias("node"), "ids", "vector"), "vector-nodes")
+        return stored(ids.orderBy(F.col("ids")[0], "vector").select(
+            F.monotonically_increasing_id().alias("node"), "ids", "vector"), "vector-nodes")
 
     def _first_lists(self, nodes: DataFrame, count: int) -> DataFrame:
         """Neighbours within the leaves of random projection trees."""
@@ -249,11 +251,17 @@ class NeighbourGraph:
         known = F.concat(_others(), F.array("node"))
         requests = (met.join(lists, "node").join(nodes.select("node", "vector"), "node")
                     .select("node", "vector", F.array_except("met", known).alias("others")).where("size(others) > 0"))
-        blocks = -(-count // BLOCK)
+        blocks = max(1, -(-count * self.size * 8 // BLOCK_BYTES))
+        # Few blocks are held by several tasks each, which share the requests.
+        shares = max(1, -(-2 * nodes.sparkSession.sparkContext.defaultParallelism // blocks))
         schema = "block long, kind byte, node long, vector binary, others array<long>"
-        held = nodes.select(F.pmod("node", F.lit(blocks)).alias("block"), F.lit(0).cast("byte").alias("kind"), "node", "vector",
-                            F.expr("cast(array() as array<long>)").alias("others"))
-        scored = (held.union(requests.mapInArrow(_requests_by_block(blocks), schema)).repartition("block")
+        share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
+        held = nodes.select("*", share.alias("share")).select(
+            (F.pmod("node", F.lit(blocks)) * shares + F.col("share")).alias("block"), F.lit(0).cast("byte").alias("kind"),
+            "node", "vector", F.expr("cast(array() as array<long>)").alias("others"))
+        asked = requests.mapInArrow(_requests_by_block(blocks), schema).withColumn(
+            "block", F.col("block") * shares + F.pmod(F.xxhash64("node"), F.lit(shares)))
+        scored = (held.union(asked).repartition("block")
                   .sortWithinPartitions("block", "kind", "node")
                   .mapInArrow(_score_in_blocks(self.size, keep), f"node long, near {_NEAR}"))
         visited = fresh.select("node", F.concat("visited", "fresh").alias("visited"), _others().alias("before"))
@@ -283,7 +291,12 @@ class NeighbourGraph:
 
     def search(self, queries: Column, k: int = 20) -> DataFrame:
         """The ``k`` nearest other rows of every row that ``queries`` selects by
-        ``id``: (query_id, rank, vec_id, score), ties to the smaller id."""
+        ``id``: (query_id, rank, vec_id, score), ties to the smaller id.
+
+        Rows that share an id are asked and found as one, by the nearest of
+        their vectors; where they take several of the ``k`` places, fewer ids
+        are returned.
+        """
         nodes = self.nodes(k + 1)
         count = nodes.count()
         none = F.expr("cast(array() as array<long>)")
@@ -308,8 +321,10 @@ class NeighbourGraph:
                    .select("node", F.transform("ids", lambda i: F.struct(F.col("edge.far").alias("far"), i.alias("other"))).alias("near")))
         found = asked.select("query_id", "node").join(_nearest(members, k + 1), "node")
         best = F.slice(F.filter("near", lambda x: x["other"] != F.col("query_id")), 1, k)
-        return found.select("query_id", F.posexplode(best).alias("at", "edge")).select(
-            "query_id", (F.col("at") + 1).alias("rank"), F.col("edge.other").alias("vec_id"), (-F.col("edge.far")).alias("score"))
+        pairs = found.select("query_id", F.explode(best).alias("edge")).groupBy(
+            "query_id", F.col("edge.other").alias("vec_id")).agg((-F.min("edge.far")).alias("score"))
+        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return pairs.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _with_itself(size: int):

@@ -105,6 +105,15 @@ def test_neighbours_against_brute_force(spark):
     assert found["query_id"].nunique() == 20 and hits >= 0.9 * 200
 
 
+def test_rows_that_share_an_id_are_asked_and_found_as_one(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [0.9, 0.1]), (2, [0.2, 0.7]), (2, [0.5, 0.5]), (2, [0.2, 0.7]), (3, [-1.0, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = NeighbourGraph(frame).search(F.col("id") == 0, 5).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 0.9), (0, 2, 2, 0.7), (0, 3, 3, 0.0)]
+    nothing = NeighbourGraph(frame.where("vec_id > 9")).search(F.col("id") == 0, 5)
+    assert nothing.columns == ["query_id", "rank", "vec_id", "score"] and nothing.count() == 0
+
+
 def test_search_goes_on_until_neighbours_settle(spark, monkeypatch):
     """Small trees and steps stand for a table that is large beside them."""
     for name, value in {"TREES": 2, "LEAF": 40, "DESCENT_BREADTH": 3, "SEARCH_BREADTH": 4}.items():
