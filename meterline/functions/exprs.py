@@ -197,10 +197,3 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
 
 def schema_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
-
-
-def date_spine(spark, start: dt.date, end: dt.date, step: str = "1 day") -> DataFrame:
-    """One row per date from ``start`` to ``end`` inclusive, for filling gaps
-    in a series (``step`` is an interval such as '1 day' or '1 month')."""
-    return spark.range(1).select(F.explode(F.sequence(
-        date_lit(start), date_lit(end), F.expr(f"INTERVAL {step}"))).alias("date"))

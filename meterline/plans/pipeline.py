@@ -35,7 +35,7 @@ from meterline.operators.incremental import (
 )
 from meterline.plans import analyses, checks, day_tables, facts, refresh, revenue_marts, usage_marts
 from meterline.session import materialize
-from meterline.sources.bronze import Bronze
+from meterline.sources.bronze import Bronze, publish_view
 from meterline.sources.schemas import BRONZE_DDL
 
 LOOKBACK = dt.timedelta(days=7)
@@ -325,3 +325,20 @@ def daily_build(spark: SparkSession, root: str, out_dir: str, as_of,
             written["availability_history"] = write_version(state, avail_path)
 
     return analyses.table_row_counts({name: build.table(name) for name in written})
+
+
+def publish_views(spark: SparkSession, root: str, out_dir: str, as_of) -> list[str]:
+    """Open the cleaned tables and what daily builds stored below ``out_dir`` to
+    SQL in this session, each under its name; returns the names. Cleaned tables
+    stay unstored: a query reads the raw table through the view."""
+    bronze = Bronze(spark, root)
+    views = staging.stage_all(bronze, as_of, bronze.table("resource_model_instance_allocation"))
+    marts = periodic_marts(None, None, None)  # only their names
+    for name in (*FACT_PARENTS, *marts, "customer_revenue_ytd", "model_revenue_ytd"):
+        views[name] = read_table(spark, f"{out_dir}/{name}")
+    for name in HISTORY_PARENTS:
+        views[name] = read_history(spark, f"{out_dir}/{name}")
+    views = {name: rows for name, rows in views.items() if rows is not None}
+    for name, rows in views.items():
+        publish_view(rows, name)
+    return list(views)

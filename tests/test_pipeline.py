@@ -39,6 +39,13 @@ def test_second_build_equals_full_rebuild(spark, data_dir, scratch):
         stored = spark.read.parquet(f"{out}/{name}").select(*want.columns)
         assert _rows(stored) == _rows(want), name
 
+    views = pipeline.publish_views(spark, root, out, AS_OF)
+    assert {"stg_customer_details", "token_usage_minute_fact", "customer_history"} <= set(views)
+    for name in ("revenue_daily_fact", "customer_revenue_weekly", "availability_history"):
+        assert spark.sql(f"select count(*) from {name}").first()[0] == first[name]
+    for name in views:
+        spark.catalog.dropTempView(name)
+
 
 def test_failed_tests_stop_what_is_built_from_the_table(spark, scratch):
     # made-up test results: one failing table
