@@ -104,6 +104,14 @@ def test_partition_replace_touches_only_batch_partitions(spark, scratch):
     assert got == [("a", 1), ("b", 20), ("c", 30)]
 
 
+def test_a_first_batch_without_rows_leaves_the_table_open_to_later_ones(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "month int, k string")
+    path = f"{scratch}/t"
+    for batch in (rows.limit(0), rows, rows.where("month = 2")):
+        inc.apply_delete_insert(spark, path, batch, ["k"], ["month"])
+    assert sorted((r.month, r.k) for r in inc.read_table(spark, path).collect()) == [(1, "a"), (2, "b")]
+
+
 def test_new_columns_are_null_for_old_rows(spark, scratch):
     path = f"{scratch}/t"
     spark.createDataFrame([(1,)], "a int").write.parquet(path)
