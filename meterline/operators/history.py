@@ -50,6 +50,12 @@ AVAILABILITY_HISTORY = (
     "valid_to timestamp_ntz")
 
 
+def join_shuffled(left: DataFrame, right: DataFrame, on, how: str) -> DataFrame:
+    """Join two tables that both grow with the number of keys. A history is merged
+    once per load, and sending one side to all tasks each time would add up."""
+    return left.join(right.hint("merge"), on, how)
+
+
 def scd_id(keys: Sequence[str], at: str) -> Column:
     """A version id: hash of the key and the version's start time."""
     parts = [F.coalesce(F.col(k).cast("string"), F.lit("_null_")) for k in keys]
@@ -161,8 +167,8 @@ def apply_customer_extract(history: DataFrame | None, extract: DataFrame, day: d
     accounts = history.groupBy(F.col("account_id").alias("_account")).agg(
         F.max(F.greatest("valid_from", "valid_to")).alias("_boundary"),
         *(F.max(F.when(is_open, F.col(c))).alias(f"_open_{c}") for c in ("scd_id", "updated_at", "valid_from")))
-    state = presented.withColumn("_in_extract", F.lit(True)).join(
-        accounts, F.col("account_id").eqNullSafe(F.col("_account")), "full").withColumns({
+    same_account = F.col("account_id").eqNullSafe(F.col("_account"))
+    state = join_shuffled(presented.withColumn("_in_extract", F.lit(True)), accounts, same_account, "full").withColumns({
             "valid_from": F.greatest("date_updated", "_boundary"),
             "_opens": F.col("_in_extract").isNotNull() & (
                 F.col("_open_scd_id").isNull()
@@ -173,7 +179,7 @@ def apply_customer_extract(history: DataFrame | None, extract: DataFrame, day: d
     opened = state.where("_opens").withColumns({
         "updated_at": F.col("date_updated"), "opened_on": F.lit(day), "valid_to": F.lit(None).cast("timestamp_ntz"),
     }).withColumn("scd_id", scd_id(["account_id", "opened_on"], "valid_from"))
-    closed = history.join(ended, "scd_id", "left").withColumn("valid_to", F.coalesce("valid_to", "_until"))
+    closed = join_shuffled(history, ended, "scd_id", "left").withColumn("valid_to", F.coalesce("valid_to", "_until"))
     return conform(closed, CUSTOMER_HISTORY_OF_EXTRACTS).unionByName(conform(opened, CUSTOMER_HISTORY_OF_EXTRACTS))
 
 
@@ -245,11 +251,11 @@ def apply_checked_load(history: DataFrame | None, load: DataFrame, run_time: dt.
     p = presented.withColumn("_in_load", F.lit(True)).alias("p")
     same_key = reduce(and_, (F.col(f"o.{k}").eqNullSafe(F.col(f"p.{k}")) for k in keys))
     same = reduce(and_, (F.col(f"o.{c}").eqNullSafe(F.col(f"p.{c}")) for c in check_cols), F.lit(True))
-    both = o.join(p, same_key, "full")
+    both = join_shuffled(o, p, same_key, "full")
     known, in_load = F.col("o.scd_id").isNotNull(), F.col("p._in_load").isNotNull()
     to_close = both.where(known & (~in_load | ~same)).select("o.scd_id", F.lit(True).alias("_close"))
     to_open = both.where(in_load & (~known | ~same)).select("p.*")
-    closed = history.join(to_close, "scd_id", "left").withColumn(
+    closed = join_shuffled(history, to_close, "scd_id", "left").withColumn(
         "valid_to", F.when(F.col("_close"), at).otherwise(F.col("valid_to")))
     return conform(closed, ddl).unionByName(opened(to_open))
 
