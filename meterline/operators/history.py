@@ -107,12 +107,12 @@ def apply_customer_load(history: DataFrame | None, load: DataFrame) -> DataFrame
         return _close_by_updated(presented)
     open_v = history.where(F.col("valid_to").isNull()).select(
         "account_id", F.col("updated_at").alias("_open_updated"))
-    newer = (presented.join(open_v, on="account_id", how="left")
+    newer = (join_shuffled(presented, open_v, "account_id", "left")
              .where(F.col("_open_updated").isNull()
                     | (F.col("date_updated") > F.col("_open_updated")))
              .select(*CUSTOMER_TRACKED))
-    closed = (history.join(newer.select("account_id", F.col("date_updated").alias("_new_from")),
-                           on="account_id", how="left")
+    closed = (join_shuffled(history, newer.select("account_id", F.col("date_updated").alias("_new_from")),
+                            "account_id", "left")
               .withColumn("valid_to", F.when(F.col("valid_to").isNull() & F.col("_new_from").isNotNull(),
                                              F.col("_new_from")).otherwise(F.col("valid_to")))
               .drop("_new_from"))
@@ -145,8 +145,8 @@ def apply_customer_day(history: DataFrame | None, customers: DataFrame, day: dt.
     last = history.agg(F.max("opened_on")).first()[0]
     rows = customers if last is None else customers.where(F.col("loaded_at") >= ts_lit(last))
     known = history.select("scd_id", "opened_on", "closed_on")
-    return (apply_customer_load(history.drop("opened_on", "closed_on"), current_rows_up_to(rows, end))
-            .join(known, "scd_id", "left")
+    merged = apply_customer_load(history.drop("opened_on", "closed_on"), current_rows_up_to(rows, end))
+    return (join_shuffled(merged, known, "scd_id", "left")
             .withColumns({c: F.coalesce(F.col(c), value) for c, value in on_day.items()})
             .select(*history.columns))
 

@@ -215,6 +215,14 @@ def test_extracts_are_merged_without_sending_a_side_to_every_task(spark, scratch
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_daily_loads_are_merged_without_sending_a_side_to_every_task(spark, scratch, capsys):
+    rows = _customers(spark, [("A", "Acme", "SMB", dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2, 8))])
+    day = dt.date(2026, 1, 2)
+    history.apply_customer_day(None, rows, day).write.parquet(f"{scratch}/h")
+    history.apply_customer_day(spark.read.parquet(f"{scratch}/h"), rows, day).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_merge_opens_only_touched_partitions(spark, scratch):
     path, ddl = f"{scratch}/t", "day date, part string, v int"
     days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
