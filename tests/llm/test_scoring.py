@@ -60,6 +60,13 @@ def test_documents_unlike_trusted_text_are_dropped(spark):
     assert all(r.kept == (r.doc_id is None or r.doc_id < 40) for r in found)
 
 
+def test_every_trusted_document_counts(spark):
+    # When all documents are trusted, no n-gram is more common among trusted ones.
+    docs = spark.range(20_500).selectExpr("id AS doc_id", "concat('made up text of ten words for number ', id, ' and ', 7 * id) AS text")
+    rows = quality_rules.judge(docs, docs.select("doc_id"))
+    assert rows.where("score = 0 and threshold = 0 and kept").count() == 20_500
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
