@@ -56,7 +56,7 @@ def deduplicate(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(records: DataFrame, path: str, date: str = "2026-07-01T00:00:00Z") -> None:
-    """Write deduplicated pages as WARC 1.0 files with fresh headers."""
+    """Write deduplicated pages as gzipped WARC 1.0 files with fresh headers."""
     def header(name: str, value: Column | str) -> Column:
         return F.concat(F.lit(f"{name}: "), value if isinstance(value, Column) else F.lit(value), F.lit("\r\n"))
 
@@ -75,7 +75,7 @@ def write_archives(records: DataFrame, path: str, date: str = "2026-07-01T00:00:
         header("Content-Type", "application/http; msgtype=response"),
         header("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block)
     (records.select(record.alias("value")).write.option("lineSep", _END)
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path))
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:

@@ -15,6 +15,14 @@ from meterline.llm.url_templates import SITE_RULES, Rule, judge
 from meterline.llm.warc import deduplicate, read_archives, write_archives
 
 
+def test_archives_take_less_room_than_their_payloads(spark, scratch):
+    body = "<p>a made up page</p>" * 1000
+    pages = spark.createDataFrame([(1, "http://a.example/", body)], "page_id long, url string, html string")
+    write_archives(deduplicate(pages), f"{scratch}/warc")
+    files = spark.read.format("binaryFile").load(f"{scratch}/warc").collect()
+    assert 0 < sum(f.length for f in files) < len(body) / 10
+
+
 def test_archives_keep_each_payload_once(spark, scratch):
     bodies = {1: "same\r\n\r\nWARC/1.0\r\n", 2: "é", 3: "same\r\n\r\nWARC/1.0\r\n", 4: None, 5: "", 6: "same\r\n\r\nWARC/1.0\r\n"}
     pages = spark.createDataFrame([(i, "http://a.b/\nX: y" if i == 2 else None, html) for i, html in bodies.items()],
