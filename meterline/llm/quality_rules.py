@@ -164,9 +164,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_
     ids = trusted_ids.toDF("_trusted").where("_trusted is not null").distinct()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     is_trusted = F.col("doc_id") == F.col("_trusted")
-    # Ids are as many as documents, so none of them go to every task; nor need the texts be sorted.
-    marked = texts.join(ids.hint("shuffle_hash"), is_trusted, "left").select(
-        "text", F.col("_trusted").isNotNull().alias("trusted"))
+    marked = texts.join(ids, is_trusted, "left").select("text", F.col("_trusted").isNotNull().alias("trusted"))
     ratios = spark.sparkContext.broadcast(log_ratios(marked))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +186,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_
     failed = (F.col("n_words") < FEWEST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     scored = scored.withColumn("base_failed", failed)
-    scores = scored.where("not base_failed").join(ids.hint("shuffle_hash"), is_trusted, "left_semi").select("score")
+    scores = scored.where("not base_failed").join(ids, is_trusted, "left_semi").select("score")
     lowest = scores.orderBy("score").limit(math.ceil(tail * scores.count()))
     threshold = lowest.agg(F.max("score")).first()[0]
     threshold = F.lit(threshold).cast("double")
