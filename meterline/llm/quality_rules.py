@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.llm.key_marks import key_slot, marked
 from meterline.llm.storage import stored
 from meterline.llm.words import Fingerprints, byte_class, combine, mix, slices, text_buffer, word_hashes
 
@@ -148,6 +149,18 @@ def log_ratios(texts: DataFrame) -> np.ndarray | None:
     return np.log(trusted / corpus)
 
 
+def _with_trust(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Every text, and whether its ``doc_id`` is among the distinct ``_trusted``
+    ids. Only ids are shuffled, and the texts whose slot holds ids of both kinds."""
+    is_trusted, trusted = F.col("doc_id") == F.col("_trusted"), F.col("_trusted").isNotNull().alias("trusted")
+    known = stored(texts.select("doc_id").join(ids, is_trusted, "left")
+                   .select(key_slot("doc_id").alias("slot"), trusted), "quality-trust")
+    placed = texts.select("doc_id", "text", marked(known.where("trusted"), "doc_id").alias("trusted"),
+                          marked(known.where("not trusted"), "doc_id").alias("other"))
+    unsure = placed.where("trusted and other").select("doc_id", "text").join(ids, is_trusted, "left")
+    return placed.where("not (trusted and other)").select("text", "trusted").union(unsure.select("text", trusted))
+
+
 def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           tail: float = TRUSTED_TAIL) -> DataFrame:
     """One row per document: ``doc_id``, the base figures, ``base_failed``,
@@ -164,8 +177,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_
     ids = trusted_ids.toDF("_trusted").where("_trusted is not null").distinct()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     is_trusted = F.col("doc_id") == F.col("_trusted")
-    marked = texts.join(ids, is_trusted, "left").select("text", F.col("_trusted").isNotNull().alias("trusted"))
-    ratios = spark.sparkContext.broadcast(log_ratios(marked))
+    ratios = spark.sparkContext.broadcast(log_ratios(_with_trust(texts, ids)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ratios.value
