@@ -20,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.components import components
+from meterline.llm.key_marks import key_slot, marked
 from meterline.llm.storage import stored
 from meterline.llm.words import mix, shingle_sets, slices
 
@@ -146,8 +147,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, width: int,
     """Keep the pairs whose whole sets reach the similarity. The texts travel
     to the pairs, as they are smaller than the hashes of their shingles."""
     wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    # Stored first, so that its real size decides whether all texts are shuffled.
     chosen = stored(owners.join(wanted, "set_key"), "jaccard-chosen")
+    # Texts that no pair needs are left out before any are shuffled.
+    texts = texts.where(marked(chosen.select(key_slot("owner_id", "owner_key").alias("slot")), "doc_id", "text_key"))
     same = F.col("doc_id").eqNullSafe(F.col("owner_id")) & (F.col("text_key") == F.col("owner_key"))
     held = texts.join(chosen, same).select("set_key", "text").dropDuplicates(["set_key"])
     both = (pairs.join(held.select(F.col("set_key").alias("a"), F.col("text").alias("of_a")), "a")
@@ -219,12 +221,14 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80,
     sets = stored(filled.drop("doc_id", "text_key").dropDuplicates(["set_key"]), "jaccard-distinct")
     sketches = sets.select("set_key", "size", *_PARITY)
 
-    indexed = sets.select("set_key", F.posexplode("tokens").alias("position", "token"))
-    shared = indexed.groupBy("token").count().where("count > 1").select("token")
-    lists = stored(indexed.join(shared, "token"), "jaccard-lists")
-    first_in_list = lists.groupBy("token").agg(F.min_by("set_key", F.struct("position", "set_key")).alias("head"))
+    # A shingle's entries meet once, to be counted and to find the head of its list.
+    same_token = Window.partitionBy("token")
+    lists = stored(sets.select("set_key", F.posexplode("tokens").alias("position", "token"))
+                   .select("token", F.struct("position", "set_key").alias("entry"))
+                   .select("*", F.count("*").over(same_token).alias("entries"), F.min("entry").over(same_token).alias("head"))
+                   .where("entries > 1").select("token", "entry.*", F.col("head.set_key").alias("head")), "jaccard-lists")
 
-    heads = lists.join(first_in_list, "token").where("set_key <> head").select(
+    heads = lists.where("set_key <> head").select(
         F.least("set_key", "head").alias("a"), F.greatest("set_key", "head").alias("b")).distinct()
     first = stored(_plausible(heads, sketches, percent), "jaccard-heads")
     links = stored(_verified(first, texts, owners, width, percent), "jaccard-links")

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from meterline.llm import key_marks, quality_rules
+from meterline.llm import jaccard_join, key_marks, quality_rules
 
 
 @pytest.fixture
@@ -36,6 +36,19 @@ def test_texts_stay_in_place_when_trusted_ones_are_counted(spark, shuffled_bytes
     assert shuffled_bytes() < 1_000_000
 
 
+def test_only_texts_of_candidate_pairs_are_shuffled(spark, shuffled_bytes):
+    texts = long_texts(200)
+    texts[7] = (7, texts[3][1] + " end")
+    docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "xxhash64(text) as text_key")
+    owners = docs.selectExpr("doc_id + 1000 as set_key", "doc_id as owner_id", "text_key as owner_key")
+    sizes = {i: len({tuple(w[k:k + 3]) for k in range(len(w) - 2)}) for i, w in ((i, texts[i][1].split()) for i in (3, 7, 9))}
+    pairs = spark.createDataFrame([(1003, 1007, sizes[3], sizes[7]), (1003, 1009, sizes[3], sizes[9])],
+                                  "a long, b long, n long, m long")
+    found = jaccard_join._verified(pairs, docs, owners, 3, 90).collect()
+    assert [(r.a, r.b) for r in found] == [(1003, 1007)]
+    assert shuffled_bytes() < 1_000_000
+
+
 def test_ids_that_share_a_slot_are_told_apart(spark, monkeypatch):
     monkeypatch.setattr(key_marks, "SLOT_BITS", 15)
     docs = spark.range(20_000).selectExpr("if(id = 5, null, id) as doc_id", "string(id) as text")
