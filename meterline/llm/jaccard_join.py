@@ -111,6 +111,16 @@ def _describe_sets(width: int, percent: int, counters):
     return run
 
 
+def _key_of_text(width: int):
+    """Fingerprint of a text's shingle set."""
+    def find(found: pa.Array) -> pa.Array:
+        keys = [_set_keys(*shingle_sets(texts, width)) for _, texts in slices(found)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *keys]))
+
+    find.__annotations__ = {"found": pa.Array, "return": pa.Array}
+    return F.arrow_udf(find, "long")
+
+
 def _shared_shingles(width: int):
     """How many shingles the sets of two texts share."""
     def count(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -147,11 +157,13 @@ def _verified(pairs: DataFrame, texts: DataFrame, owners: DataFrame, width: int,
     """Keep the pairs whose whole sets reach the similarity. The texts travel
     to the pairs, as they are smaller than the hashes of their shingles."""
     wanted = pairs.select(F.col("a").alias("set_key")).union(pairs.select("b")).distinct()
-    chosen = stored(owners.join(wanted, "set_key"), "jaccard-chosen")
-    # Texts that no pair needs are left out before any are shuffled.
-    texts = texts.where(marked(chosen.select(key_slot("owner_id", "owner_key").alias("slot")), "doc_id", "text_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("owner_id")) & (F.col("text_key") == F.col("owner_key"))
-    held = texts.join(chosen, same).select("set_key", "text").dropDuplicates(["set_key"])
+    chosen = owners.join(wanted, "set_key").select(key_slot("owner_id", "owner_key").alias("slot"))
+    # Texts that no pair needs are left out before any are shuffled. The others go
+    # straight to their pairs, by a set key found anew; equal keys have equal sets.
+    # Never null, or the joins' null check would find the keys of all texts first.
+    set_key = F.coalesce(_key_of_text(width)("text"), F.lit(0))
+    held = (texts.where(marked(chosen, "doc_id", "text_key"))
+            .select(set_key.alias("set_key"), "text").dropDuplicates(["set_key"]))
     both = (pairs.join(held.select(F.col("set_key").alias("a"), F.col("text").alias("of_a")), "a")
             .join(held.select(F.col("set_key").alias("b"), F.col("text").alias("of_b")), "b")
             .select("a", "b", "n", "m", _shared_shingles(width)("of_a", "of_b").alias("shared")))

@@ -40,12 +40,14 @@ def test_only_texts_of_candidate_pairs_are_shuffled(spark, shuffled_bytes):
     texts = long_texts(200)
     texts[7] = (7, texts[3][1] + " end")
     docs = spark.createDataFrame(texts, "doc_id long, text string").selectExpr("*", "xxhash64(text) as text_key")
-    owners = docs.selectExpr("doc_id + 1000 as set_key", "doc_id as owner_id", "text_key as owner_key")
-    sizes = {i: len({tuple(w[k:k + 3]) for k in range(len(w) - 2)}) for i, w in ((i, texts[i][1].split()) for i in (3, 7, 9))}
-    pairs = spark.createDataFrame([(1003, 1007, sizes[3], sizes[7]), (1003, 1009, sizes[3], sizes[9])],
-                                  "a long, b long, n long, m long")
+    keyed = docs.select("*", jaccard_join._key_of_text(3)("text").alias("set_key"))
+    owners = keyed.selectExpr("set_key", "doc_id as owner_id", "text_key as owner_key")
+    sizes = {r.doc_id: (r.set_key, len({tuple(w[k:k + 3]) for k in range(len(w) - 2)}))
+             for r in keyed.where("doc_id in (3, 7, 9)").collect() for w in [r.text.split()]}
+    (near, n), (copy, m), (other, o) = sizes[3], sizes[7], sizes[9]
+    pairs = spark.createDataFrame([(near, copy, n, m), (near, other, n, o)], "a long, b long, n long, m long")
     found = jaccard_join._verified(pairs, docs, owners, 3, 90).collect()
-    assert [(r.a, r.b) for r in found] == [(1003, 1007)]
+    assert [(r.a, r.b) for r in found] == [(near, copy)]
     assert shuffled_bytes() < 1_000_000
 
 
