@@ -1,12 +1,13 @@
 """SentencePiece encoding as a lattice join, and decoding.
 
 A text is cut into words at its spaces and line breaks, which no piece spans.
-The distinct words of a batch of documents are relations of a lattice: every
-substring up to the longest piece's length is joined to the piece table, the
-matches are the edges of the word, and a fold over its end positions keeps the
-best-scored path to each (Viterbi). The tables are columns of arrays inside a
-task, so no word leaves it: a join over all occurrences of all words would move
-several times the corpus.
+The distinct words of a task are relations of a lattice: every substring up to
+the longest piece's length is joined to the piece table, the matches are the
+edges of the word, and a fold over its end positions keeps the best-scored path
+to each (Viterbi). The tables are columns of arrays inside a task, so no word
+leaves it: a join over all occurrences of all words would move several times the
+corpus. A task reads its texts in small slices and keeps the paths of the words
+it has met, so its memory does not grow with its texts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from meterline.llm.words import Fingerprints, slices, text_buffer
 
-# Bytes of text whose words are looked up together.
-DICTIONARY_BYTES = 4 << 20
+# A task forgets the words it has met once their paths have this many pieces.
+_KNOWN_PIECES = 1 << 19
 # Bytes of words whose lattice is laid out at once; it has an edge score for every
 # byte and piece length.
 _CHUNK = 1 << 16
@@ -38,6 +39,7 @@ class Pieces:
     for the model's word mark."""
 
     def __init__(self, strings: list[bytes], ids: list[int], scores: list[float], byte_ids: list[int]):
+        self._given = strings, ids, scores, byte_ids
         self.strings = dict(zip(ids, strings)) | {i: bytes([b]) for b, i in enumerate(byte_ids)}
         data = np.frombuffer(b"".join(strings), np.uint8)
         ends = np.cumsum([len(s) for s in strings])
@@ -56,6 +58,10 @@ class Pieces:
         self.byte_ids = np.array(byte_ids, np.int32)
         self.unknown = min(scores) - _UNKNOWN_PENALTY
 
+    def __reduce__(self):
+        # The tables are many times larger than what they are made from.
+        return Pieces, self._given
+
     @classmethod
     def load(cls, path: str) -> Pieces:
         """Read a model file that has a piece for every byte."""
@@ -147,50 +153,70 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, begins, hashes, np.searchsorted(offsets, begins, side="right") - 1
 
 
-def encode_texts(texts: pa.Array, pieces: Pieces) -> pa.Array:
+class KnownWords:
+    """Piece ids of the words met so far, by the words' hashes."""
+
+    def __init__(self, pieces: Pieces):
+        self.pieces = pieces
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes = np.zeros(0, np.uint64)
+        self._starts, self._counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._ids = np.zeros(0, np.int32)
+
+    def _learn(self, data: np.ndarray, begins: np.ndarray, lengths: np.ndarray, hashes: np.ndarray) -> None:
+        """Encode new words, given by ascending hashes."""
+        order = np.argsort(-lengths, kind="stable")
+        begins, lengths = begins[order], lengths[order]
+        chunk = (np.cumsum(lengths) - lengths) // _CHUNK
+        ids, counts = [self._ids], []
+        for begin, end in zip(*(np.searchsorted(chunk, np.unique(chunk), side) for side in ("left", "right"))):
+            size = lengths[begin:end]
+            at = np.repeat(begins[begin:end] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            found, number = best_paths(data[at], size, self.pieces)
+            ids.append(found)
+            counts.append(number)
+        counts = np.concatenate(counts)
+        starts = len(self._ids) + np.cumsum(counts) - counts
+        place = np.argsort(order)
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._starts = np.insert(self._starts, at, starts[place])
+        self._counts = np.insert(self._counts, at, counts[place])
+        self._ids = np.concatenate(ids)
+
+    def ids(self, data: np.ndarray, begins: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of the words that ``data`` consists of, and their number
+        per word."""
+        if len(self._ids) > _KNOWN_PIECES:
+            self._forget()
+        distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        new = ~np.isin(distinct, self._hashes, assume_unique=True)
+        if new.any():
+            lengths = np.diff(np.append(begins, len(data)))
+            self._learn(data, begins[first[new]], lengths[first[new]], distinct[new])
+        at = np.searchsorted(self._hashes, distinct)[which]
+        number = self._counts[at]
+        return self._ids[np.repeat(self._starts[at] - np.cumsum(number) + number, number) + np.arange(number.sum())], number
+
+
+def encode_texts(texts: pa.Array, known: KnownWords) -> pa.Array:
     """Piece ids of every text; null for a null text."""
     marked = pc.if_else(pc.equal(pc.binary_length(texts), 0), texts, pc.binary_join_element_wise(" ", texts, ""))
-    hashes, rows, sources, held, offset = [], [], [], [], 0
-    for start, part in slices(marked):
-        data, begins, found, row = _words(part)
-        hashes.append(found)
-        rows.append(start + row)
-        sources.append(np.stack([begins + offset, np.diff(np.append(begins, len(data)))], 1))
-        held.append(data)
-        offset += len(data)
-    if not offset:
-        return pa.ListArray.from_arrays(pa.array(np.zeros(len(texts) + 1, np.int32)), pa.array([], pa.int32()),
-                                        mask=texts.is_null())
-    data, rows, sources = np.concatenate(held), np.concatenate(rows), np.concatenate(sources)
-    _, first, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    begins, lengths = sources[first].T
-    order = np.argsort(-lengths, kind="stable")
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    begins, lengths = begins[order], lengths[order]
-    chunk = (np.cumsum(lengths) - lengths) // _CHUNK
-    tokens, counts = [], []
-    for begin, end in zip(*(np.searchsorted(chunk, np.unique(chunk), side) for side in ("left", "right"))):
-        size = lengths[begin:end]
-        at = np.repeat(begins[begin:end] - np.cumsum(size) + size, size) + np.arange(size.sum())
-        found, number = best_paths(data[at], size, pieces)
-        tokens.append(found)
-        counts.append(number)
-    tokens, counts = np.concatenate(tokens), np.concatenate(counts)
-    starts, which = np.cumsum(counts) - counts, place[which]
-    number = counts[which]
-    ids = tokens[np.repeat(starts[which] - np.cumsum(number) + number, number) + np.arange(number.sum())]
+    data, begins, hashes, rows = _words(marked)
+    ids, number = known.ids(data, begins, hashes)
     ends = np.append(0, np.cumsum(np.bincount(rows, number, minlength=len(texts)).astype(np.int64)))
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids), mask=texts.is_null())
 
 
 def _encode(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = cloudpickle.loads(shared.value)
+        known = KnownWords(cloudpickle.loads(shared.value))
         for batch in batches:
-            for start, texts in slices(batch.column(1), DICTIONARY_BYTES):
+            for start, texts in slices(batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)), encode_texts(texts, pieces)], ["doc_id", "ids"])
+                    [batch.column(0).slice(start, len(texts)), encode_texts(texts, known)], ["doc_id", "ids"])
     return run
 
 

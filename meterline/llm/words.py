@@ -43,18 +43,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, count: int) -> np.ndarray:
     out = np.full(count, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
-
-
-_POWER_CACHE: dict[int, np.ndarray] = {}
-
-
-def _cached_powers(base: int, count: int) -> np.ndarray:
-    held = _POWER_CACHE.get(base)
-    if held is None or len(held) < count:
-        held = _POWER_CACHE[base] = _powers(base, max(count, SLICE_BYTES + 1))
-    return held[:count]
+    out[:1] = 1
+    return np.multiply.accumulate(out, out=out)
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +80,8 @@ class Fingerprints:
     def __init__(self, data: np.ndarray, codes: np.ndarray | None = None):
         codes = _BYTE_CODES if codes is None else codes
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(codes[data] * _cached_powers(_BASE, len(data)), out=self._sums[1:])
-        self._inverse = _cached_powers(_INVERSE, len(data) + 1)
+        np.cumsum(codes[data] * _powers(_BASE, len(data)), out=self._sums[1:])
+        self._inverse = _powers(_INVERSE, len(data) + 1)
 
     def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[begins]) * self._inverse[begins])

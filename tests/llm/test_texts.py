@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from types import SimpleNamespace
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from meterline.llm import language_id
 from meterline.llm.decontamination import find_contamination
-from meterline.llm.sentencepiece_lattice import Pieces, decode, default_model, encode
+from meterline.llm.sentencepiece_lattice import Pieces, _encode, decode, default_model, encode
 
 
 def test_held_out_languages(spark, data_dir):
@@ -49,6 +53,22 @@ def test_encoding_is_reversible_and_optimal(spark):
         assert abs(total - best_score(" " + texts[i], strings, pieces.unknown)) < 1e-6
 
 
+def test_encoding_many_texts_takes_little_memory():
+    chance = random.Random(5)
+    words = ["".join(chance.choices("abcdefghij", k=chance.randint(2, 8))) for _ in range(20000)]
+    texts = [" ".join(chance.choices(words, k=500)) for _ in range(2000)]
+    batch = pa.record_batch({"doc_id": range(2000), "text": texts})
+    encode_batches = _encode(SimpleNamespace(value=cloudpickle.dumps(Pieces.load(default_model()))))
+    # Neither the model nor what was computed from it travels whole with the function.
+    assert len(cloudpickle.dumps(encode_batches)) < 2 << 20
+    tracemalloc.start()
+    try:
+        assert sum(len(found) for found in encode_batches(iter([batch]))) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 60 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_edited_passages_are_found(spark):
     chance = random.Random(3)
     text = lambda n: " ".join("".join(chance.choices("abcdefghij", k=chance.randint(2, 8))) for _ in range(n))
